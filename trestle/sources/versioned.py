@@ -1,0 +1,84 @@
+"""A table stored as immutable versions plus an append-only commit log.
+
+Spark's Parquet writer has no transactional MERGE.  Incremental jobs (batch by
+batch refreshes and streaming upserts) therefore write each new state of a
+keyed table to a fresh folder, then append one small commit record naming it.
+Readers follow the latest commit, so a stop at any point leaves the previous
+committed state intact, and a batch whose commit already exists is skipped, so
+replays change nothing.
+
+Layout under ``root``::
+
+    versions/<batch>-<random>/   Parquet files of one committed state
+    _commits/                    JSON records: batch, path, progress fields
+
+Both are written with Spark's own writers and committers, so the layout works
+on any Hadoop-compatible shared file system or object store.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("batch", T.LongType(), False),
+        T.StructField("path", T.StringType(), False),
+        T.StructField("watermark", T.StringType(), True),
+    ]
+)
+
+
+@dataclass(frozen=True)
+class Commit:
+    batch: int
+    path: str
+    watermark: str | None
+
+
+class VersionedTable:
+    """Immutable versions of one table, advanced by numbered batches."""
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fmt = fmt
+
+    @property
+    def _commit_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def last_commit(self) -> Commit | None:
+        """The newest commit record (the log holds one tiny row per batch)."""
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commit_dir)
+            newest = log.orderBy(log.batch.desc()).limit(1).collect()
+        except AnalysisException:
+            return None
+        if not newest:
+            return None
+        row = newest[0]
+        return Commit(row.batch, row.path, row.watermark)
+
+    def current(self) -> DataFrame | None:
+        commit = self.last_commit()
+        if commit is None:
+            return None
+        return self.spark.read.format(self.fmt).load(commit.path)
+
+    def is_committed(self, batch: int) -> bool:
+        commit = self.last_commit()
+        return commit is not None and commit.batch >= batch
+
+    def commit(self, df: DataFrame, batch: int, watermark: str | None = None) -> Commit:
+        """Write ``df`` as the state after ``batch`` and record the commit."""
+        path = f"{self.root}/versions/{batch:010d}-{uuid.uuid4().hex}"
+        df.write.format(self.fmt).mode("errorifexists").save(path)
+        record = self.spark.createDataFrame([(batch, path, watermark)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self._commit_dir)
+        return Commit(batch, path, watermark)
