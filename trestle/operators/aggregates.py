@@ -24,7 +24,7 @@ def exact_sum(c: Column | str) -> Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast("long")
 
 
-def _yearly_inspections(count: Column, months: Column) -> Column:
+def yearly_inspections(count: Column, months: Column) -> Column:
     """12 / months inspections a year for each of ``count`` bridges, as a decimal."""
     return count.cast("decimal(20,0)") * F.lit(12) / months.cast("decimal(10,0)")
 
@@ -46,7 +46,7 @@ def inspection_load(df: DataFrame, group: Sequence[str], months: str, per_inspec
 
 def load_from_intervals(per_interval: DataFrame, group: Sequence[str], per_inspector: int) -> DataFrame:
     """Second step of ``inspection_load`` over (group, __months, __n) rows."""
-    load = F.sum(F.when(F.col("__months").isNotNull(), _yearly_inspections(F.col("__n"), F.col("__months"))))
+    load = F.sum(F.when(F.col("__months").isNotNull(), yearly_inspections(F.col("__n"), F.col("__months"))))
     out = per_interval.groupBy(*group).agg(
         F.sum("__n").cast("long").alias("bridges"),
         F.coalesce(load, F.lit(0).cast("decimal(38,18)")).alias("__load"),

@@ -104,7 +104,7 @@ def state_names(states: DataFrame) -> DataFrame:
 # --- Reference SQL (DuckDB dialect) stating what silver, gold and current gold hold.
 
 
-def _lenient_sql(x: str) -> str:
+def lenient_sql(x: str) -> str:
     """SQL for the lenient integer rule applied to text expression ``x``."""
     return (
         f"CASE WHEN regexp_matches({x}, '^\\s*[+-]?[0-9]+(\\.[0-9]*)?\\s*$') "
@@ -122,9 +122,9 @@ def _silver_select(source: str) -> str:
         "daily_traffic future_traffic traffic_year truck_traffic design_code spans operating_rating "
         "inventory_rating structural_eval superstructure substructure remarks submitted_at received_at"
     ).split():
-        cols.append(f"coalesce({_lenient_sql(c)}, 0) AS {c}" if c in measures else c)
-    cols.append(f"coalesce({_lenient_sql('right(CAST(inspection_date AS VARCHAR), 2)')}, 0) AS inspection_yy")
-    cols.append(f"CAST(coalesce({_lenient_sql('cost')}, 0) AS BIGINT) * {spec.COST_FACTOR} AS cost_local")
+        cols.append(f"coalesce({lenient_sql(c)}, 0) AS {c}" if c in measures else c)
+    cols.append(f"coalesce({lenient_sql('right(CAST(inspection_date AS VARCHAR), 2)')}, 0) AS inspection_yy")
+    cols.append(f"CAST(coalesce({lenient_sql('cost')}, 0) AS BIGINT) * {spec.COST_FACTOR} AS cost_local")
     return "SELECT " + ", ".join(cols) + f" FROM {source}"
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trestle.operators.aggregates import risk_statistics
-from trestle.plans.layers import build_gold, current_gold, state_names
+from trestle.plans.layers import WITH_CURRENT, WITH_GOLD, build_gold, current_gold, state_names
 from trestle.sources.tables import read_table
 
 
@@ -82,15 +82,19 @@ def risk_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return risk_distribution_of(current_gold(spark, source_dir))
 
 
-RANKING = (F.col("risk").desc(), F.col("cost_local").desc(), F.col("bridge_id").asc())
+def ranking() -> list:
+    """Highest risk first, then highest cost, then lowest bridge id."""
+    return [F.col("risk").desc(), F.col("cost_local").desc(), F.col("bridge_id").asc()]
+
+
 RANKED_COLUMNS = ("rank", "bridge_id", "structure_number", "state_code", "material_name", "risk", "cost_local")
 
 
 def riskiest_bridges_of(current: DataFrame, k: int = 100) -> DataFrame:
     scored = current.where(F.col("risk").isNotNull())
     # Per-partition top-k then a merge of k rows per partition (TakeOrderedAndProject).
-    top = scored.orderBy(*RANKING).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*RANKING)))
+    top = scored.orderBy(*ranking()).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*ranking())))
     return ranked.select(*RANKED_COLUMNS)
 
 
@@ -101,7 +105,7 @@ def riskiest_bridges(spark: SparkSession, source_dir: str, k: int = 100) -> Data
 
 def riskiest_per_state_of(current: DataFrame, k: int = 10) -> DataFrame:
     scored = current.where(F.col("risk").isNotNull())
-    w = Window.partitionBy("state_code").orderBy(*RANKING)
+    w = Window.partitionBy("state_code").orderBy(*ranking())
     # row_number() <= k lets Spark insert a partial per-partition group limit
     # before the shuffle, so a large state ships only k candidates per task.
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -111,3 +115,35 @@ def riskiest_per_state_of(current: DataFrame, k: int = 10) -> DataFrame:
 def riskiest_per_state(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k highest-risk current bridges within each state."""
     return riskiest_per_state_of(current_gold(spark, source_dir), k)
+
+
+# Reference SQL (DuckDB dialect) for the questions above.
+_STATS_SQL = "count(*) AS bridges, count(risk) AS scored, avg(risk) AS avg_risk, max(risk) AS max_risk"
+RISK_BY_MATERIAL_SQL = WITH_GOLD + f"SELECT material_name, {_STATS_SQL} FROM gold GROUP BY 1"
+RISK_BY_AGE_SQL = (
+    WITH_GOLD + "SELECT CASE WHEN year_built > 0 THEN CAST(floor(year_built / 10) * 10 AS INTEGER) END AS decade, "
+    f"{_STATS_SQL} FROM gold GROUP BY 1"
+)
+RISK_BY_INSPECTION_INTERVAL_SQL = (
+    WITH_GOLD + "SELECT CASE WHEN inspection_months <> 0 THEN inspection_months END AS inspection_months, "
+    f"{_STATS_SQL} FROM gold GROUP BY 1"
+)
+RISK_BY_STATE_SQL = (
+    WITH_CURRENT + ", names AS (SELECT code, min(name) AS name FROM state_codes GROUP BY code) "
+    f"SELECT state_code, n.name AS state_name, {_STATS_SQL} FROM cur LEFT JOIN names n ON cur.state_code = n.code "
+    "GROUP BY state_code, n.name"
+)
+RISK_BY_OWNER_SQL = WITH_CURRENT + f"SELECT owner_code, owner_name, {_STATS_SQL} FROM cur GROUP BY 1, 2"
+RISK_DISTRIBUTION_SQL = (
+    WITH_CURRENT + "SELECT risk, count(*) AS bridges, count(*) / sum(count(*)) OVER () AS share FROM cur GROUP BY 1"
+)
+_RANK_SQL = "row_number() OVER ({part}ORDER BY risk DESC, cost_local DESC, bridge_id)"
+RISKIEST_BRIDGES_SQL = (
+    WITH_CURRENT + f"SELECT CAST({_RANK_SQL.format(part='')} AS INTEGER) AS rank, bridge_id, structure_number, "
+    "state_code, material_name, risk, cost_local FROM cur WHERE risk IS NOT NULL QUALIFY rank <= 100"
+)
+RISKIEST_PER_STATE_SQL = (
+    WITH_CURRENT + f"SELECT CAST({_RANK_SQL.format(part='PARTITION BY state_code ')} AS INTEGER) AS rank, "
+    "bridge_id, structure_number, state_code, material_name, risk, cost_local FROM cur WHERE risk IS NOT NULL "
+    "QUALIFY rank <= 10"
+)
