@@ -1,0 +1,46 @@
+"""Keyed merges of incoming rows into a current table (copy-on-write upserts).
+
+Spark without a transactional table format has no MERGE; these functions
+compute the next state of a keyed table as one aggregation over the union of
+the current state and the incoming rows.  The aggregation keeps one row per
+key chosen by a total order, so it is idempotent (merging the same rows twice
+changes nothing) and independent of arrival order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trestle.operators.columns import quoted
+from trestle.operators.records import earliest_records, latest_records
+
+
+def merge_latest(current: DataFrame | None, incoming: DataFrame, key: str, order: str) -> DataFrame:
+    """Keep, per key, the row with the greatest ``order`` (newer replaces older)."""
+    both = incoming if current is None else current.unionByName(incoming)
+    return latest_records(both, key, order)
+
+
+def merge_earliest(current: DataFrame | None, incoming: DataFrame, key: str, order: str) -> DataFrame:
+    """Keep, per key, the row with the smallest ``order`` (an earlier row replaces a later one)."""
+    both = incoming if current is None else current.unionByName(incoming)
+    return earliest_records(both, key, order)
+
+
+def merge_replace(current: DataFrame | None, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Incoming rows replace current rows with the same key; other rows stay."""
+    cols = incoming.columns
+    tagged_new = incoming.withColumn("__rank", F.lit(1))
+    if current is None:
+        return incoming
+    both = current.select(*[quoted(c) for c in cols]).withColumn("__rank", F.lit(0)).unionByName(tagged_new)
+    others = [c for c in cols if c not in keys]
+    best = both.groupBy(*[quoted(k) for k in keys]).agg(
+        F.max(F.struct(F.col("__rank"), *[quoted(c) for c in others])).alias("__best")
+    )
+    return best.select(*[quoted(k) for k in keys], *[F.col(f"__best.{c}").alias(c) for c in others]).select(
+        *[quoted(c) for c in cols]
+    )
