@@ -88,6 +88,40 @@ def cast_integers(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*[convert(c) if c in targets else quoted(c) for c in df.columns])
 
 
+def cleaned_integer(df: DataFrame, name: str, fill: int | None = 0) -> Column:
+    """Expression for column ``name`` cast leniently to int and, unless ``fill`` is None, NULL-filled."""
+    t = dict(df.dtypes)[name]
+    value = lenient_int(name) if t == "string" else quoted(name) if t == "int" else quoted(name).try_cast("int")
+    return value if fill is None else F.coalesce(value, F.lit(fill))
+
+
+def clean_projection(
+    df: DataFrame,
+    drop: Sequence[str] = (),
+    integers: Sequence[str] = (),
+    fill: int | None = 0,
+) -> list[Column]:
+    """One projection doing ``drop_columns``, ``cast_integers`` and ``fill_nulls`` at once.
+
+    A single ``select`` is analyzed once, however many columns it cleans.
+    """
+    report_absent(df, drop, "drop")
+    report_absent(df, integers, "integer cast")
+    unwanted, targets = set(drop), set(integers)
+    types = dict(df.dtypes)
+
+    def cleaned(c: str) -> Column:
+        t = types[c]
+        value = lenient_int(c) if t == "string" else quoted(c) if t == "int" else quoted(c).try_cast("int")
+        return value if fill is None else F.coalesce(value, F.lit(fill))
+
+    return [
+        cleaned(c).alias(c) if c in targets else quoted(c)
+        for c in df.columns
+        if c not in unwanted
+    ]
+
+
 def fill_nulls(df: DataFrame, names: Sequence[str], value: int = 0) -> DataFrame:
     """Replace NULL by ``value`` in the named columns that exist."""
     targets = set(names)

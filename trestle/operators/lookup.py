@@ -22,9 +22,23 @@ DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return broadcast_all_if_small([df], max_rows)[0]
+
+
+def broadcast_all_if_small(tables: Sequence[DataFrame], max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> list[DataFrame]:
+    """Check the row counts of several small tables in one job; broadcast those within bound.
+
+    Each count stops at ``max_rows + 1`` rows, so the check is cheap even when
+    a table turns out large; such a table is left to a shuffle join.
+    """
+    if not tables:
+        return []
+    counts = None
+    for i, t in enumerate(tables):
+        c = t.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        counts = c if counts is None else counts.unionByName(c)
+    sizes = {r.i: r.n for r in counts.collect()}
+    return [F.broadcast(t) if sizes[i] <= max_rows else t for i, t in enumerate(tables)]
 
 
 @dataclass(frozen=True)
@@ -66,14 +80,13 @@ def enrich(
     """
     out = df
     fact_types = dict(df.dtypes)
-    for lk in lookups:
+    sides = [
+        lk.table.select(F.col(lk.key).alias(f"__{lk.name}_key"), *[F.col(s).alias(d) for s, d in lk.columns.items()])
+        for lk in lookups
+    ]
+    for lk, side in zip(lookups, broadcast_all_if_small(sides, max_broadcast_rows)):
         key_alias = f"__{lk.name}_key"
         table_types = dict(lk.table.dtypes)
-        side = lk.table.select(
-            F.col(lk.key).alias(key_alias),
-            *[F.col(src).alias(dst) for src, dst in lk.columns.items()],
-        )
-        side = broadcast_if_small(side, max_broadcast_rows)
         fact_col, key_col = _comparable(
             fact_types[lk.fact_key], table_types[lk.key], out[lk.fact_key], side[key_alias]
         )

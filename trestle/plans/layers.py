@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trestle.functions.scoring import additive_score, last_two_characters, local_cost
-from trestle.operators.columns import cast_integers, drop_columns, fill_nulls
+from trestle.functions.lenient import lenient_int
+from trestle.operators.columns import clean_projection, cleaned_integer
 from trestle.operators.lookup import Lookup, enrich
 from trestle.operators.records import latest_records
 from trestle.plans import spec
@@ -25,13 +26,16 @@ from trestle.sources.tables import read_table
 
 
 def silver_of(inventory: DataFrame) -> DataFrame:
-    """Clean and type raw submissions into silver rows (one per input row)."""
-    df = drop_columns(inventory, spec.SILVER_DROPPED)
-    df = df.withColumn("inspection_yy", last_two_characters("inspection_date"))
-    measures = [*spec.INTEGER_MEASURES, "inspection_yy"]
-    df = cast_integers(df, measures)
-    df = fill_nulls(df, measures, 0)
-    return df.withColumn("cost_local", local_cost("cost", spec.COST_FACTOR))
+    """Clean and type raw submissions into silver rows (one per input row).
+
+    Drops the noisy columns, casts the text measures leniently to zero-filled
+    integers, and derives the two-digit inspection year and the local cost,
+    all in one projection that stays inside whole-stage code generation.
+    """
+    cols = clean_projection(inventory, spec.SILVER_DROPPED, spec.INTEGER_MEASURES, fill=0)
+    year = F.coalesce(lenient_int(last_two_characters("inspection_date")), F.lit(0)).alias("inspection_yy")
+    cost = local_cost(cleaned_integer(inventory, "cost", 0), spec.COST_FACTOR).alias("cost_local")
+    return inventory.select(*cols, year, cost)
 
 
 def gold_lookups(code_tables: Mapping[str, DataFrame]) -> list[Lookup]:
@@ -57,7 +61,7 @@ def read_code_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFram
 
 
 def inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, spec.INVENTORY)
+    return read_table(spark, source_dir, spec.INVENTORY, spread=True)
 
 
 def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,12 +11,29 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, source_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Scan ``<source_dir>/<name>.parquet`` (a file or a folder of files).
 
     The scan is lazy; Catalyst prunes columns and pushes filters into it.
+    With ``spread``, a scan that yields fewer splits than the cluster has
+    cores is spread over all cores first (see ``spread_narrow``).
     """
-    return spark.read.parquet(table_path(source_dir, name))
+    df = spark.read.parquet(table_path(source_dir, name))
+    return spread_narrow(df) if spread else df
+
+
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer splits.
+
+    Parquet splits follow row groups, so a small table written as one row
+    group is read by one task, and CPU-heavy parsing after it would run on a
+    single core.  Large inputs have far more splits than cores and pass
+    through untouched, so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_tables(spark: SparkSession, source_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
