@@ -1,15 +1,15 @@
 """Table profiling operators: summaries, correlations, category counts, rules.
 
-Each profile is a single aggregation pass (wide, with partial aggregation)
-followed by a reshape of its one result row into one row per column or per
-pair; no per-column jobs and no rows pulled to the driver.
+Each profile is a single pass over the table (a wide aggregation, or per-task
+numpy moments for correlations) followed by a reshape into one row per column
+or per pair; no per-column jobs and no rows pulled to the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trestle.operators.columns import quoted
@@ -55,51 +55,137 @@ def describe_columns(df: DataFrame, names: Sequence[str] | None = None) -> DataF
     return _unpivot(row, structs)
 
 
+PAIR_MOMENTS_SCHEMA = (
+    "i int, j int, n long, mx double, my double, cxx double, cyy double, cxy double, "
+    "xlo double, xhi double, ylo double, yhi double"
+)
+
+
+def _partial_moments(width: int):
+    """Per-task reducer: centred moments of every column pair over its rows.
+
+    Self-contained (helpers nested, imports inside) so that Python workers
+    need nothing but numpy and pandas.
+    """
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        keys = ("n", "mx", "my", "cxx", "cyy", "cxy", "xlo", "xhi", "ylo", "yhi")
+
+        def merge(a, b):
+            # Pairwise update of Chan et al., vectorized over pairs.
+            n = a["n"] + b["n"]
+            safe = np.where(n > 0, n, 1)
+            dx = b["mx"] - a["mx"]
+            dy = b["my"] - a["my"]
+            w = a["n"] * b["n"] / safe
+            return {
+                "n": n,
+                "mx": a["mx"] + dx * b["n"] / safe,
+                "my": a["my"] + dy * b["n"] / safe,
+                "cxx": a["cxx"] + b["cxx"] + dx * dx * w,
+                "cyy": a["cyy"] + b["cyy"] + dy * dy * w,
+                "cxy": a["cxy"] + b["cxy"] + dx * dy * w,
+                "xlo": np.fmin(a["xlo"], b["xlo"]),
+                "xhi": np.fmax(a["xhi"], b["xhi"]),
+                "ylo": np.fmin(a["ylo"], b["ylo"]),
+                "yhi": np.fmax(a["yhi"], b["yhi"]),
+            }
+
+        def moments(x, ii, jj):
+            present = ~np.isnan(x)
+            out = {key: np.zeros(len(ii)) for key in keys}
+            for j in np.unique(jj):
+                at = np.flatnonzero(jj == j)
+                xs = x[:, ii[at]]
+                y = x[:, [j]]
+                both = present[:, ii[at]] & present[:, [j]]
+                n = both.sum(axis=0)
+                safe = np.where(n > 0, n, 1)
+                mx = np.where(both, xs, 0.0).sum(axis=0) / safe
+                my = np.where(both, y, 0.0).sum(axis=0) / safe
+                xc = np.where(both, xs - mx, 0.0)
+                yc = np.where(both, y - my, 0.0)
+                out["n"][at] = n
+                out["mx"][at] = mx
+                out["my"][at] = my
+                out["cxx"][at] = (xc * xc).sum(axis=0)
+                out["cyy"][at] = (yc * yc).sum(axis=0)
+                out["cxy"][at] = (xc * yc).sum(axis=0)
+                out["xlo"][at] = np.where(both, xs, np.inf).min(axis=0, initial=np.inf)
+                out["xhi"][at] = np.where(both, xs, -np.inf).max(axis=0, initial=-np.inf)
+                out["ylo"][at] = np.where(both, y, np.inf).min(axis=0, initial=np.inf)
+                out["yhi"][at] = np.where(both, y, -np.inf).max(axis=0, initial=-np.inf)
+            return out
+
+        ii, jj = np.triu_indices(width)
+        acc = None
+        for pdf in batches:
+            m = moments(pdf.to_numpy(dtype="float64", na_value=np.nan), ii, jj)
+            acc = m if acc is None else merge(acc, m)
+        if acc is not None:
+            frame = pd.DataFrame({"i": ii.astype("int32"), "j": jj.astype("int32"), **acc})
+            yield frame.astype({"n": "int64"})
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both are present.
 
-    One triangle of pairs is aggregated and mirrored.  A pair is NULL when
-    fewer than two rows qualify or either column holds one value over them;
-    the single-value test uses exact min/max, because floating-point moment
-    sums of a constant column need not be exactly zero.  Results are clamped
-    to [-1, 1] and the diagonal is exactly 1 where defined.
+    Each task reduces its rows to centred moments per column pair with numpy
+    (one small row per pair, merged across Arrow batches with the pairwise
+    update of Chan et al.), so the shuffle carries pairs x tasks rows,
+    whatever the table size.  Spark then combines the partitions exactly the
+    same way: pooled means first, then within-partition moments plus the
+    spread of the partition means around them.  Centring keeps large
+    magnitudes (years, costs) from cancelling.  A pair is NULL when fewer than
+    two rows qualify or either column holds one value over them (an exact
+    min/max test); results are clamped to [-1, 1] and the diagonal is 1.
     """
-    aggs = []
-    pairs = []
-    for i, x in enumerate(names):
-        for j in range(i, len(names)):
-            y = names[j]
-            both = quoted(x).isNotNull() & quoted(y).isNotNull()
-            xv = F.when(both, quoted(x))
-            yv = F.when(both, quoted(y))
-            k = len(pairs)
-            pairs.append((x, y))
-            aggs += [
-                F.count_if(both).alias(f"n{k}"),
-                F.min(xv).alias(f"xl{k}"),
-                F.max(xv).alias(f"xh{k}"),
-                F.min(yv).alias(f"yl{k}"),
-                F.max(yv).alias(f"yh{k}"),
-            ]
-            if x != y:
-                aggs += [
-                    F.regr_sxy(quoted(y), quoted(x)).alias(f"sxy{k}"),
-                    F.regr_sxx(quoted(y), quoted(x)).alias(f"sxx{k}"),
-                    F.regr_syy(quoted(y), quoted(x)).alias(f"syy{k}"),
-                ]
-    row = df.agg(*aggs)
-    structs = []
-    for k, (x, y) in enumerate(pairs):
-        defined = (F.col(f"n{k}") >= 2) & (F.col(f"xl{k}") < F.col(f"xh{k}")) & (F.col(f"yl{k}") < F.col(f"yh{k}"))
-        if x == y:
-            value = F.when(defined, F.lit(1.0))
-        else:
-            raw = F.try_divide(F.col(f"sxy{k}"), F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}")))
-            value = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-        structs.append(F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"), F.col(f"n{k}").alias("n"), value.alias("corr")))
-        if x != y:
-            structs.append(F.struct(F.lit(y).alias("col_x"), F.lit(x).alias("col_y"), F.col(f"n{k}").alias("n"), value.alias("corr")))
-    return _unpivot(row, structs)
+    width = len(names)
+    values = df.select(*[quoted(c).cast("double").alias(f"c{k}") for k, c in enumerate(names)])
+    parts = values.mapInPandas(_partial_moments(width), PAIR_MOMENTS_SCHEMA).where(F.col("n") > 0)
+    pair = Window.partitionBy("i", "j")
+    total_n = F.sum("n").over(pair)
+    pooled = parts.select(
+        "*",
+        total_n.alias("tn"),
+        (F.sum(F.col("n") * F.col("mx")).over(pair) / total_n).alias("tmx"),
+        (F.sum(F.col("n") * F.col("my")).over(pair) / total_n).alias("tmy"),
+    )
+    dx, dy = F.col("mx") - F.col("tmx"), F.col("my") - F.col("tmy")
+    stats = pooled.groupBy("i", "j").agg(
+        F.first("tn").alias("n"),
+        F.sum(F.col("cxx") + F.col("n") * dx * dx).alias("sxx"),
+        F.sum(F.col("cyy") + F.col("n") * dy * dy).alias("syy"),
+        F.sum(F.col("cxy") + F.col("n") * dx * dy).alias("sxy"),
+        F.min("xlo").alias("xlo"),
+        F.max("xhi").alias("xhi"),
+        F.min("ylo").alias("ylo"),
+        F.max("yhi").alias("yhi"),
+    )
+    # Every pair is listed, even one with no rows in any partition.
+    grid = values.sparkSession.range(width).select(F.col("id").cast("int").alias("i"))
+    all_pairs = grid.select("i", F.explode(F.sequence(F.col("i"), F.lit(width - 1))).alias("j"))
+    full = all_pairs.join(F.broadcast(stats), ["i", "j"], "left")
+    defined = (F.col("n") >= 2) & (F.col("xlo") < F.col("xhi")) & (F.col("ylo") < F.col("yhi"))
+    raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    corr = F.when(
+        defined, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    )
+    tri = full.select("i", "j", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), corr.alias("corr"))
+    mirrored = tri.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "n", "corr")
+    both = tri.unionByName(mirrored)
+    label = F.array(*[F.lit(c) for c in names])
+    return both.select(
+        F.element_at(label, F.col("i") + 1).alias("col_x"),
+        F.element_at(label, F.col("j") + 1).alias("col_y"),
+        "n",
+        "corr",
+    )
 
 
 def category_counts(df: DataFrame, name: str, dropna: bool = True) -> DataFrame:

@@ -17,6 +17,7 @@ from trestle.functions.calendar import inspection_full_year
 from trestle.operators.aggregates import exact_sum
 from trestle.operators.ordering import running_total
 from trestle.plans.layers import WITH_CURRENT, WITH_GOLD, build_gold, current_gold, state_names
+from trestle.session import reliable_checkpoint
 from trestle.sources.tables import read_table
 
 COST = "cost_local"
@@ -148,12 +149,13 @@ INVESTMENT_BY_INSPECTION_YEAR_SQL = (
 
 def budget_priority_list_of(current: DataFrame, budget_share: float = 0.1) -> DataFrame:
     c = F.col(COST)
-    positive_total = current.agg(exact_sum(F.when(c > 0, c)).alias("t")).first()["t"]
+    # The four needed columns of the positive-cost bridges, materialized once
+    # on shared storage: both the budget total and the ranking read them.
+    positive = reliable_checkpoint(current.where(c > 0).select("bridge_id", "state_code", "risk", COST))
+    positive_total = positive.agg(exact_sum(c).alias("t")).first()["t"]
     # Exact rational product, so the floor matches decimal arithmetic.
     budget = math.floor(Fraction(str(budget_share)) * int(positive_total or 0))
-    candidates = current.where(F.col("risk").isNotNull() & (c > 0)).select(
-        "bridge_id", "state_code", "risk", COST
-    )
+    candidates = positive.where(F.col("risk").isNotNull())
     ranked = running_total(
         candidates,
         order=[F.col("risk").desc(), F.col(COST).asc(), F.col("bridge_id").asc()],
