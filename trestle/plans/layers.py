@@ -156,3 +156,6 @@ CURRENT_GOLD_SQL = _gold_select(_silver_select(f"({CURRENT_RECORDS_SQL})"))
 # Common table expressions for questions asked of gold or of current gold.
 WITH_GOLD = f"WITH gold AS ({GOLD_SQL}) "
 WITH_CURRENT = f"WITH cur AS ({CURRENT_GOLD_SQL}) "
+ENRICH_STATE_NAMES_SQL = (
+    WITH_GOLD + "SELECT gold.*, st.name AS state_name FROM gold LEFT JOIN state_codes st ON gold.state_code = st.code"
+)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from trestle.operators.upsert import merge_earliest, merge_latest, merge_replace
 from trestle.plans import spec
-from trestle.plans.layers import gold_of, silver_of
+from trestle.plans.layers import GOLD_SQL, gold_of, silver_of
 from trestle.plans.refresh import gold_code_tables
 from trestle.session import new_shared_folder
 from trestle.sources.tables import table_path
@@ -156,3 +156,21 @@ def stream_risk_alerts(spark: SparkSession, source_dir: str, root: str | None =
     """One alert per bridge at its earliest high-risk submission, from a stream of submissions."""
     return stream_risk_alerts_at(spark, source_dir, root or new_shared_folder(spark, "stream-alerts"), high_risk)
 
+
+
+# Reference SQL (DuckDB dialect): what each stream holds once drained.
+STREAM_DAILY_SUBMISSIONS_SQL = (
+    "SELECT date_trunc('day', submitted_at) AS window_start, "
+    "date_trunc('day', submitted_at) + INTERVAL 1 DAY AS window_end, state_code, count(*) AS submissions "
+    "FROM bridge_inventory GROUP BY 1, 2, 3"
+)
+
+
+def _alerts_sql() -> str:
+    return (
+        f"WITH gold AS ({GOLD_SQL}) SELECT bridge_id, submitted_at, state_code, risk FROM gold WHERE risk >= 12 "
+        "QUALIFY row_number() OVER (PARTITION BY bridge_id ORDER BY submitted_at) = 1"
+    )
+
+
+STREAM_RISK_ALERTS_SQL = _alerts_sql()
