@@ -124,18 +124,24 @@ class RepeatedCodeError(ValueError):
 def assert_unique_codes(tables: Mapping[str, DataFrame], key: str = "code") -> None:
     """Fail, naming the table and code, when any code repeats in a table.
 
-    Each check is an aggregation over a code table that returns at most one
-    row to the driver.
+    One job checks every table: per table, codes are counted (combined
+    map-side) and at most one repeated code per table reaches the driver.
     """
+    found = None
     for name, table in tables.items():
         repeated = (
             table.where(F.col(key).isNotNull())
-            .groupBy(key)
+            .groupBy(F.col(key).cast("string").alias("code"))
             .count()
             .where(F.col("count") > 1)
-            .select(F.col(key).cast("string").alias("code"))
-            .limit(1)
-            .collect()
+            .agg(F.min("code").alias("code"))
+            .where(F.col("code").isNotNull())
+            .select(F.lit(name).alias("lookup"), "code")
         )
-        if repeated:
-            raise RepeatedCodeError(f"code {repeated[0].code!r} repeats in code table {name!r}")
+        found = repeated if found is None else found.unionByName(repeated)
+    if found is None:
+        return
+    hits = found.collect()
+    if hits:
+        first = sorted(hits)[0]
+        raise RepeatedCodeError(f"code {first.code!r} repeats in code table {first.lookup!r}")

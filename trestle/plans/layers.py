@@ -56,8 +56,10 @@ def current_records_of(inventory: DataFrame) -> DataFrame:
     return latest_records(inventory, spec.KEY, spec.EVENT_TIME)
 
 
-def read_code_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, source_dir, name) for name in spec.CODE_TABLES}
+def read_code_tables(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
+    """The code tables by name (the five gold lookups unless ``names`` says otherwise)."""
+    wanted = names or [s.table for s in spec.GOLD_LOOKUPS.values()]
+    return {name: read_table(spark, source_dir, name) for name in wanted}
 
 
 def inventory(spark: SparkSession, source_dir: str) -> DataFrame:

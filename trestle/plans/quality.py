@@ -128,7 +128,8 @@ def lookup_miss_report_of(silver: DataFrame, code_tables: dict[str, DataFrame])
 
 def lookup_miss_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per code table, the fact code values without a match and their row counts."""
-    return lookup_miss_report_of(silver_of(inventory(spark, source_dir)), read_code_tables(spark, source_dir))
+    tables = read_code_tables(spark, source_dir, spec.CODE_TABLES)
+    return lookup_miss_report_of(silver_of(inventory(spark, source_dir)), tables)
 
 
 def _lookup_miss_sql() -> str:

@@ -128,15 +128,17 @@ def incremental_gold_refresh_at(
     inv = inventory(spark, source_dir)
     store = VersionedTable(spark, f"{root.rstrip('/')}/current_gold")
     done = 0
+    last = store.last_commit()
+    current = store.read(last)
     for batch, rows, upper in arrival_batches(inv, bounds if bounds is not None else arrival_bounds(inv, period)):
-        if store.is_committed(batch):
+        if last is not None and batch <= last.batch:
             continue
         if stop_after is not None and done >= stop_after:
             break
         fresh = gold_of(silver_of(latest_records(rows, spec.KEY, spec.EVENT_TIME)), tables)
-        store.commit(merge_latest(store.current(), fresh, spec.KEY, spec.EVENT_TIME), batch, upper)
+        last = store.commit(merge_latest(current, fresh, spec.KEY, spec.EVENT_TIME), batch, upper)
+        current = store.read(last)
         done += 1
-    current = store.current()
     if current is None:
         return gold_of(silver_of(inv.where(F.lit(False))), tables)
     return current

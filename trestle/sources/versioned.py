@@ -65,12 +65,15 @@ class VersionedTable:
         row = newest[0]
         return Commit(row.batch, row.path, row.watermark)
 
-    def current(self) -> DataFrame | None:
-        commit = self.last_commit()
+    def read(self, commit: Commit | None) -> DataFrame | None:
+        """The table as of ``commit`` (None before the first commit)."""
         if commit is None:
             return None
         return self.spark.read.format(self.fmt).load(commit.path)
 
+    def current(self) -> DataFrame | None:
+        return self.read(self.last_commit())
+
     def is_committed(self, batch: int) -> bool:
         commit = self.last_commit()
         return commit is not None and commit.batch >= batch

@@ -62,9 +62,10 @@ def _run(query_builder, checkpoint: str) -> None:
 
 def _keyed_sink(store: VersionedTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if store.is_committed(batch_id):
+        last = store.last_commit()
+        if last is not None and last.batch >= batch_id:
             return
-        store.commit(merge(store.current(), batch), batch_id)
+        store.commit(merge(store.read(last), batch), batch_id)
 
     return sink
 
