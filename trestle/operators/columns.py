@@ -56,15 +56,17 @@ def sanitize_names(df: DataFrame, characters: str = UNSAFE_NAME_CHARACTERS) -> D
     """Replace each unsafe character in column names by ``_``.
 
     Raises ``ValueError`` naming the columns when two names collide after
-    sanitizing, instead of silently producing duplicate columns.
+    sanitizing (compared without case, as Spark resolves names), instead of
+    silently producing ambiguous columns.
     """
     table = str.maketrans({ch: "_" for ch in characters})
     new_names = [c.translate(table) for c in df.columns]
     seen: dict[str, str] = {}
     for old, new in zip(df.columns, new_names):
-        if new in seen:
-            raise ValueError(f"columns {seen[new]!r} and {old!r} both become {new!r}")
-        seen[new] = old
+        key = new.casefold()
+        if key in seen:
+            raise ValueError(f"columns {seen[key]!r} and {old!r} collide as {new!r}")
+        seen[key] = old
     return df.toDF(*new_names)
 
 

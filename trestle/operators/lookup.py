@@ -71,13 +71,17 @@ def enrich(
     df: DataFrame,
     lookups: Sequence[Lookup],
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    validate: bool = False,
 ) -> DataFrame:
     """Left-join every lookup in turn (a star join keyed from the fact table).
 
     A NULL or unknown key keeps the fact row with NULL lookup columns; a code
-    repeated in a lookup repeats the fact row, as a plain left join does (use
-    ``assert_unique_codes`` first where that must not happen).
+    repeated in a lookup repeats the fact row, as a plain left join does.
+    With ``validate`` the lookups are checked first and a repeated code raises
+    ``RepeatedCodeError`` before any row is joined.
     """
+    if validate:
+        assert_unique_codes({lk.name: lk.table.withColumnRenamed(lk.key, "code") for lk in lookups})
     out = df
     fact_types = dict(df.dtypes)
     sides = [
