@@ -102,13 +102,16 @@ def clean_projection(
     drop: Sequence[str] = (),
     integers: Sequence[str] = (),
     fill: int | None = 0,
+    report: bool = True,
 ) -> list[Column]:
     """One projection doing ``drop_columns``, ``cast_integers`` and ``fill_nulls`` at once.
 
     A single ``select`` is analyzed once, however many columns it cleans.
+    Absent names are reported unless ``report`` is off (for pruned inputs).
     """
-    report_absent(df, drop, "drop")
-    report_absent(df, integers, "integer cast")
+    if report:
+        report_absent(df, drop, "drop")
+        report_absent(df, integers, "integer cast")
     unwanted, targets = set(drop), set(integers)
     types = dict(df.dtypes)
 

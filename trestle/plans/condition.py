@@ -14,6 +14,7 @@ from trestle.plans import spec
 from trestle.sources.tables import read_table
 from trestle.plans.inspection import DEFAULT_AS_OF, overdue_flag, with_due_dates
 from trestle.plans.layers import (
+    GOLD_INPUTS,
     WITH_CURRENT,
     WITH_GOLD,
     build_gold,
@@ -38,10 +39,15 @@ def with_ratings(records: DataFrame) -> DataFrame:
     )
 
 
-def rated_current_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current gold with the ratings of the same current records kept as text digits."""
-    current = with_ratings(current_records_of(inventory(spark, source_dir)))
-    return gold_of(silver_of(current), read_code_tables(spark, source_dir))
+def rated_current_gold(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current gold plus the known ratings of the same current records.
+
+    ``columns`` names the raw columns needed beyond gold's inputs and the two
+    ratings; None keeps every column.
+    """
+    needed = None if columns is None else [*GOLD_INPUTS, "superstructure", "substructure", *columns]
+    current = with_ratings(current_records_of(inventory(spark, source_dir), needed))
+    return gold_of(silver_of(current, report=columns is None), read_code_tables(spark, source_dir))
 
 
 def poor_condition_bridges_of(current: DataFrame, poor_at: int = POOR_AT) -> DataFrame:
@@ -57,7 +63,9 @@ def poor_condition_bridges_of(current: DataFrame, poor_at: int = POOR_AT) -> Dat
 
 def poor_condition_bridges(spark: SparkSession, source_dir: str, poor_at: int = POOR_AT) -> DataFrame:
     """Current bridges whose superstructure or substructure is rated ``poor_at`` or worse."""
-    return poor_condition_bridges_of(current_records_of(inventory(spark, source_dir)), poor_at)
+    return poor_condition_bridges_of(
+        current_records_of(inventory(spark, source_dir), ["state_code", "superstructure", "substructure"]), poor_at
+    )
 
 
 def _rating_sql(c: str) -> str:
@@ -86,7 +94,7 @@ def condition_by_material_of(rated_gold: DataFrame, poor_at: int = POOR_AT) -> D
 
 def condition_by_material(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per material: bridges, rated bridges, poor ones, poor share and mean superstructure rating."""
-    return condition_by_material_of(rated_current_gold(spark, source_dir))
+    return condition_by_material_of(rated_current_gold(spark, source_dir, []))
 
 
 CONDITION_BY_MATERIAL_SQL = (
@@ -163,9 +171,11 @@ def deterioration_rate_by_material_of(rated_gold_raw: DataFrame) -> DataFrame:
 
 def deterioration_rate_by_material(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares fall of superstructure condition per year of age, per material."""
-    current = with_ratings(current_records_of(inventory(spark, source_dir)))
+    needed = [*GOLD_INPUTS, "superstructure", "substructure", "year_built"]
+    current = with_ratings(current_records_of(inventory(spark, source_dir), needed))
     current = current.withColumn("__built", lenient_int("year_built"))
-    return deterioration_rate_by_material_of(gold_of(silver_of(current), read_code_tables(spark, source_dir)))
+    tables = read_code_tables(spark, source_dir)
+    return deterioration_rate_by_material_of(gold_of(silver_of(current, report=False), tables))
 
 
 def maintenance_backlog_of(current: DataFrame, as_of_year: int = 2025, min_years: int = 50) -> DataFrame:
@@ -183,7 +193,7 @@ def maintenance_backlog(
     spark: SparkSession, source_dir: str, as_of_year: int = 2025, min_years: int = 50
 ) -> DataFrame:
     """Current bridges with no construction or reconstruction work for ``min_years`` years."""
-    return maintenance_backlog_of(current_gold(spark, source_dir), as_of_year, min_years)
+    return maintenance_backlog_of(current_gold(spark, source_dir, ["state_code", "year_built", "maintenance_year"]), as_of_year, min_years)
 
 
 MAINTENANCE_BACKLOG_SQL = (
@@ -208,7 +218,7 @@ def traffic_growth_by_state_of(current: DataFrame) -> DataFrame:
 
 def traffic_growth_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast growth of daily traffic per state, from current and future traffic."""
-    return traffic_growth_by_state_of(current_gold(spark, source_dir))
+    return traffic_growth_by_state_of(current_gold(spark, source_dir, ["state_code", "daily_traffic", "future_traffic"]))
 
 
 TRAFFIC_GROWTH_BY_STATE_SQL = (
@@ -279,4 +289,7 @@ def state_scorecard_of(
 
 def state_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row of key figures per state for current bridges."""
-    return state_scorecard_of(rated_current_gold(spark, source_dir), read_table(spark, source_dir, "state_codes"))
+    return state_scorecard_of(
+        rated_current_gold(spark, source_dir, ["state_code", "inspection_months"]),
+        read_table(spark, source_dir, "state_codes"),
+    )

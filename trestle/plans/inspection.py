@@ -91,7 +91,7 @@ def inspector_demand_by_state_of(current: DataFrame, per_inspector: int = 400) -
 
 def inspector_demand_by_state(spark: SparkSession, source_dir: str, per_inspector: int = 400) -> DataFrame:
     """Inspections a year and inspectors needed per state, for current bridges."""
-    return inspector_demand_by_state_of(current_gold(spark, source_dir), per_inspector)
+    return inspector_demand_by_state_of(current_gold(spark, source_dir, ["state_code", "inspection_months"]), per_inspector)
 
 
 INSPECTOR_DEMAND_BY_STATE_SQL = (
@@ -128,7 +128,7 @@ def overdue_inspections_of(current: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -
 
 def overdue_inspections(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Current bridges whose next inspection fell due before ``as_of``."""
-    return overdue_inspections_of(current_gold(spark, source_dir), as_of)
+    return overdue_inspections_of(current_gold(spark, source_dir, ["state_code", "inspection_months"]), as_of)
 
 
 def _last_sql(as_of: dt.date) -> str:
@@ -177,7 +177,7 @@ def inspections_due_by_month(
     spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, months: int = 24
 ) -> DataFrame:
     """Number of current bridges falling due in each of the next ``months`` months."""
-    return inspections_due_by_month_of(current_gold(spark, source_dir), as_of, months)
+    return inspections_due_by_month_of(current_gold(spark, source_dir, ["inspection_months"]), as_of, months)
 
 
 INSPECTIONS_DUE_BY_MONTH_SQL = (

@@ -83,7 +83,7 @@ def investment_by_owner_of(current: DataFrame) -> DataFrame:
 
 def investment_by_owner(spark: SparkSession, source_dir: str) -> DataFrame:
     """Investment per owner for current bridges, with and without negative costs."""
-    return investment_by_owner_of(current_gold(spark, source_dir))
+    return investment_by_owner_of(current_gold(spark, source_dir, []))
 
 
 INVESTMENT_BY_OWNER_SQL = (
@@ -103,7 +103,7 @@ def investment_rollup_of(current: DataFrame) -> DataFrame:
 
 def investment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Investment by (state, owner), by state and in total, in one grouping-sets pass."""
-    return investment_rollup_of(current_gold(spark, source_dir))
+    return investment_rollup_of(current_gold(spark, source_dir, ["state_code"]))
 
 
 INVESTMENT_ROLLUP_SQL = (
@@ -128,7 +128,7 @@ def investment_by_inspection_year_of(
 
 def investment_by_inspection_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pivot: one row per state, one investment column per year of last inspection."""
-    return investment_by_inspection_year_of(current_gold(spark, source_dir))
+    return investment_by_inspection_year_of(current_gold(spark, source_dir, ["state_code"]))
 
 
 def _year_sql() -> str:
@@ -172,7 +172,7 @@ def budget_priority_list_of(current: DataFrame, budget_share: float = 0.1) -> Da
 
 def budget_priority_list(spark: SparkSession, source_dir: str, budget_share: float = 0.1) -> DataFrame:
     """Highest-risk current bridges funded in priority order until the budget runs out."""
-    return budget_priority_list_of(current_gold(spark, source_dir), budget_share)
+    return budget_priority_list_of(current_gold(spark, source_dir, ["state_code"]), budget_share)
 
 
 BUDGET_PRIORITY_LIST_SQL = (

@@ -11,7 +11,7 @@ used by the questions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +25,19 @@ from trestle.plans import spec
 from trestle.sources.tables import read_table
 
 
-def silver_of(inventory: DataFrame) -> DataFrame:
+# Raw columns that gold's derived columns are computed from.
+GOLD_INPUTS = ("owner_code", "historic_code", "fracture_code", "material_code", "restriction_code",
+               "inspection_date", "cost")
+
+
+def silver_of(inventory: DataFrame, report: bool = True) -> DataFrame:
     """Clean and type raw submissions into silver rows (one per input row).
 
     Drops the noisy columns, casts the text measures leniently to zero-filled
     integers, and derives the two-digit inspection year and the local cost,
     all in one projection that stays inside whole-stage code generation.
     """
-    cols = clean_projection(inventory, spec.SILVER_DROPPED, spec.INTEGER_MEASURES, fill=0)
+    cols = clean_projection(inventory, spec.SILVER_DROPPED, spec.INTEGER_MEASURES, fill=0, report=report)
     year = F.coalesce(lenient_int(last_two_characters("inspection_date")), F.lit(0)).alias("inspection_yy")
     cost = local_cost(cleaned_integer(inventory, "cost", 0), spec.COST_FACTOR).alias("cost_local")
     return inventory.select(*cols, year, cost)
@@ -51,8 +56,16 @@ def gold_of(silver: DataFrame, code_tables: Mapping[str, DataFrame]) -> DataFram
     return enriched.withColumn("risk", additive_score(spec.RISK_TERMS))
 
 
-def current_records_of(inventory: DataFrame) -> DataFrame:
-    """Each bridge's submission with the greatest ``submitted_at``."""
+def current_records_of(inventory: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each bridge's submission with the greatest ``submitted_at``.
+
+    With ``columns``, only those columns (plus key and submission time) are
+    carried through the aggregation, so the scan reads only them: Spark cannot
+    prune fields packed inside the aggregated struct by itself.
+    """
+    if columns is not None:
+        keep = [spec.KEY, spec.EVENT_TIME, *[c for c in columns if c not in (spec.KEY, spec.EVENT_TIME)]]
+        inventory = inventory.select(*dict.fromkeys(keep))
     return latest_records(inventory, spec.KEY, spec.EVENT_TIME)
 
 
@@ -81,14 +94,17 @@ def latest_bridge_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_records_of(inventory(spark, source_dir))
 
 
-def current_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+def current_gold(spark: SparkSession, source_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Gold of each bridge's current record: one row per bridge.
 
     De-duplicating before cleaning means the lenient casts and lookups run
-    once per bridge rather than once per submission.
+    once per bridge rather than once per submission.  ``columns`` names the
+    raw columns a question needs beyond gold's own inputs; the others are
+    then never read.
     """
-    current = current_records_of(inventory(spark, source_dir))
-    return gold_of(silver_of(current), read_code_tables(spark, source_dir))
+    needed = None if columns is None else [*GOLD_INPUTS, *columns]
+    current = current_records_of(inventory(spark, source_dir), needed)
+    return gold_of(silver_of(current, report=columns is None), read_code_tables(spark, source_dir))
 
 
 def with_state_names(df: DataFrame, states: DataFrame) -> DataFrame:

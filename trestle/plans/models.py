@@ -75,7 +75,8 @@ def bridge_segments_of(current: DataFrame, k: int = 6) -> DataFrame:
 
 def bridge_segments(spark: SparkSession, source_dir: str, k: int = 6) -> DataFrame:
     """Segments of current bridges with similar age, traffic, size and risk (k-means)."""
-    return bridge_segments_of(current_gold(spark, source_dir), k)
+    needed = ["state_code", "year_built", "daily_traffic", "lanes", "spans"]
+    return bridge_segments_of(current_gold(spark, source_dir, needed), k)
 
 
 def poor_condition_model_of(rated_gold: DataFrame) -> DataFrame:
@@ -123,7 +124,9 @@ def poor_condition_model(spark: SparkSession, source_dir: str) -> DataFrame:
     ``poor`` is the recorded label (NULL when unrated); ``held_out`` marks
     bridges kept out of training for evaluation.
     """
-    return poor_condition_model_of(rated_current_gold(spark, source_dir))
+    return poor_condition_model_of(
+        rated_current_gold(spark, source_dir, ["state_code", "year_built", "daily_traffic", "design_code", "spans"])
+    )
 
 
 # Score terms whose codes get a fitted weight, with the gold column holding the code.
@@ -182,7 +185,7 @@ def risk_weight_calibration_of(current: DataFrame) -> DataFrame:
 
 def risk_weight_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Code weights fitted so that the additive score tracks structural evaluations."""
-    return risk_weight_calibration_of(current_gold(spark, source_dir))
+    return risk_weight_calibration_of(current_gold(spark, source_dir, ["structural_eval"]))
 
 
 def traffic_forecast_model_of(current: DataFrame) -> DataFrame:
@@ -223,4 +226,5 @@ def traffic_forecast_model_of(current: DataFrame) -> DataFrame:
 
 def traffic_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Future daily traffic learned from current traffic; forecasts fill the unknown values."""
-    return traffic_forecast_model_of(current_gold(spark, source_dir))
+    needed = ["state_code", "daily_traffic", "future_traffic", "traffic_year", "lanes", "truck_traffic"]
+    return traffic_forecast_model_of(current_gold(spark, source_dir, needed))

@@ -58,7 +58,7 @@ def risk_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     States are aggregated first and named afterwards, so the name lookup joins
     one row per state, whatever the size of the inventory.
     """
-    return risk_by_state_of(current_gold(spark, source_dir), read_table(spark, source_dir, "state_codes"))
+    return risk_by_state_of(current_gold(spark, source_dir, ["state_code"]), read_table(spark, source_dir, "state_codes"))
 
 
 def risk_by_owner_of(current: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def risk_by_owner_of(current: DataFrame) -> DataFrame:
 
 def risk_by_owner(spark: SparkSession, source_dir: str) -> DataFrame:
     """Risk statistics of current bridges per owner code and name."""
-    return risk_by_owner_of(current_gold(spark, source_dir))
+    return risk_by_owner_of(current_gold(spark, source_dir, []))
 
 
 def risk_distribution_of(current: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def risk_distribution_of(current: DataFrame) -> DataFrame:
 
 def risk_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count and share of current bridges per risk value (NULL = unscored)."""
-    return risk_distribution_of(current_gold(spark, source_dir))
+    return risk_distribution_of(current_gold(spark, source_dir, []))
 
 
 def ranking() -> list:
@@ -100,7 +100,7 @@ def riskiest_bridges_of(current: DataFrame, k: int = 100) -> DataFrame:
 
 def riskiest_bridges(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
     """The k current bridges with the highest risk (ties: cost, then id)."""
-    return riskiest_bridges_of(current_gold(spark, source_dir), k)
+    return riskiest_bridges_of(current_gold(spark, source_dir, ["structure_number", "state_code"]), k)
 
 
 def riskiest_per_state_of(current: DataFrame, k: int = 10) -> DataFrame:
@@ -114,7 +114,7 @@ def riskiest_per_state_of(current: DataFrame, k: int = 10) -> DataFrame:
 
 def riskiest_per_state(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k highest-risk current bridges within each state."""
-    return riskiest_per_state_of(current_gold(spark, source_dir), k)
+    return riskiest_per_state_of(current_gold(spark, source_dir, ["structure_number", "state_code"]), k)
 
 
 # Reference SQL (DuckDB dialect) for the questions above.

@@ -51,7 +51,7 @@ def approx_cost_quantiles_of(current: DataFrame, accuracy: int = 10_000) -> Data
 
 def approx_cost_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of positive cost per state."""
-    return approx_cost_quantiles_of(current_gold(spark, source_dir))
+    return approx_cost_quantiles_of(current_gold(spark, source_dir, ["state_code"]))
 
 
 def sample_draw(key: str, seed: int) -> F.Column:
@@ -65,4 +65,4 @@ def audit_sample_of(current: DataFrame, fraction: float = 0.01, seed: int = 7) -
 
 def audit_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Repeatable random sample of current bridges (each drawn with probability ``fraction``)."""
-    return audit_sample_of(current_records_of(inventory(spark, source_dir)), fraction, seed)
+    return audit_sample_of(current_records_of(inventory(spark, source_dir), ["state_code", "structure_number"]), fraction, seed)
