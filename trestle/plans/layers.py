@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trestle.functions.scoring import additive_score, last_two_characters, local_cost
 from trestle.functions.lenient import lenient_int
 from trestle.operators.columns import clean_projection, cleaned_integer
-from trestle.operators.lookup import Lookup, enrich
+from trestle.operators.lookup import Lookup, assert_unique_codes, enrich
 from trestle.operators.records import latest_records
 from trestle.plans import spec
 from trestle.sources.tables import read_table
@@ -75,6 +75,17 @@ def read_code_tables(spark: SparkSession, source_dir: str, names=None) -> dict[s
     return {name: read_table(spark, source_dir, name) for name in wanted}
 
 
+def validated_code_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The gold code tables, after checking (in one job) that no code repeats.
+
+    Current gold holds one row per bridge; a repeated code would multiply
+    bridges, so it fails with ``RepeatedCodeError`` instead.
+    """
+    tables = read_code_tables(spark, source_dir)
+    assert_unique_codes(tables)
+    return tables
+
+
 def inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, spec.INVENTORY, spread=True)
 
@@ -104,7 +115,7 @@ def current_gold(spark: SparkSession, source_dir: str, columns: Sequence[str] |
     """
     needed = None if columns is None else [*GOLD_INPUTS, *columns]
     current = current_records_of(inventory(spark, source_dir), needed)
-    return gold_of(silver_of(current, report=columns is None), read_code_tables(spark, source_dir))
+    return gold_of(silver_of(current, report=columns is None), validated_code_tables(spark, source_dir))
 
 
 def with_state_names(df: DataFrame, states: DataFrame) -> DataFrame:

@@ -11,11 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trestle.operators.lookup import assert_unique_codes
 from trestle.operators.records import latest_records
 from trestle.operators.upsert import merge_latest
 from trestle.plans import spec
-from trestle.plans.layers import build_gold, gold_of, inventory, read_code_tables, silver_of
+from trestle.plans.layers import build_gold, gold_of, inventory, silver_of, validated_code_tables
 from trestle.session import new_shared_folder
 from trestle.sources.layers import layer_manifest as manifest_of
 from trestle.sources.layers import publish_table, read_layer, write_layer
@@ -24,10 +23,7 @@ from trestle.sources.versioned import VersionedTable
 
 def gold_code_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The five code tables gold joins, checked for repeated codes first."""
-    tables = read_code_tables(spark, source_dir)
-    joined = {s.table: tables[s.table] for s in spec.GOLD_LOOKUPS.values()}
-    assert_unique_codes(joined)
-    return tables
+    return validated_code_tables(spark, source_dir)
 
 
 def refresh_layers_at(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet") -> DataFrame:
