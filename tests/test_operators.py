@@ -181,3 +181,16 @@ def test_category_counts_and_record_history(spark):
     assert distinct_records(df).count() == 3
     latest = {r.id: r.m for r in latest_records(df, "id", "t").collect()}
     assert latest == {1: "timber", 2: None}
+
+
+def test_ranged_pairs_split_a_hot_key(spark):
+    from trestle.operators.records import ranged_pairs, successive_pairs, window_pairs
+
+    # Made-up history: key 1 holds most rows, the others a few each.
+    rows = [(1, i, i % 7) for i in range(3000)] + [(k, t, k + t) for k in range(2, 40) for t in range(3)]
+    df = spark.createDataFrame(rows, "k int, t int, v int").repartition(5)
+    expected = sorted(tuple(r) for r in window_pairs(df, "k", ["t", "v"]).collect())
+    assert len(expected) == 2999 + 38 * 2
+    assert sorted(tuple(r) for r in ranged_pairs(df, "k", ["t", "v"], partitions=7).collect()) == expected
+    chosen = successive_pairs(df, "k", "t", ["v"], max_key_rows=100)
+    assert sorted(tuple(r) for r in chosen.collect()) == expected

@@ -215,3 +215,18 @@ def test_approximations_and_sample(spark, sf001, raw_pd):
     for s, n in per_state.items():
         k = sampled.get(s, 0)
         assert abs(k - n * 0.1) <= 4 * math.sqrt(n * 0.1 * 0.9) + 1
+
+
+def test_split_layout_gives_the_same_history(spark, sf001):
+    from collections import Counter
+
+    inv = layers.inventory(spark, sf001)
+    def bag(df):
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
+
+    window = bag(history.submission_changes_of(inv))
+    split = bag(history.submission_changes_of(inv, max_key_rows=0))
+    assert split == window and sum(window.values()) > 0
+    drops_w = Counter(tuple(r) for r in condition.condition_drops_of(inv).collect())
+    drops_s = Counter(tuple(r) for r in condition.condition_drops_of(inv, max_key_rows=0).collect())
+    assert drops_s == drops_w

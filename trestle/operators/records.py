@@ -9,10 +9,10 @@ Scale notes:
 * ``distinct_records`` and ``latest_records`` are aggregations with map-side
   partial aggregation, so repeated copies and hot keys collapse inside each
   map task before the shuffle; no key ever sends all its rows to one task.
-* ``successive_pairs`` needs each key's distinct records in order, which is a
-  window partitioned by the key.  It runs after de-duplication, so a key's
-  partition holds only its distinct submissions, and Spark's window buffer
-  spills to disk when a key is large.
+* ``successive_pairs`` needs each key's distinct records in order.  It runs
+  after de-duplication and measures the largest key first: ordinary keys use
+  a window partitioned by key; when a key could exceed a row budget, a
+  range-partitioned, numbered layout splits it over many tasks instead.
 """
 
 from __future__ import annotations
@@ -53,22 +53,87 @@ def earliest_records(df: DataFrame, key: str | Sequence[str], order: str) -> Dat
     return best.select(*[quoted(k) for k in keys], "__best.*").select(*[quoted(c) for c in df.columns])
 
 
-def successive_pairs(df: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
+# A key with more rows than this is split across tasks by ``successive_pairs``.
+DEFAULT_MAX_KEY_ROWS = 2_000_000
+
+
+def successive_pairs(
+    df: DataFrame,
+    key: str,
+    order: str,
+    columns: Sequence[str],
+    max_key_rows: int = DEFAULT_MAX_KEY_ROWS,
+    sizing: DataFrame | None = None,
+) -> DataFrame:
     """Pair every record with its predecessor of the same key.
 
-    Returns ``key``, ``prev_<order>``, ``order`` and, for each of ``columns``,
-    ``prev_<c>`` and ``c``.  The first record of a key has no row.  Expects one
+    Returns ``key``, then ``order`` and each of ``columns``, then their
+    ``prev_`` counterparts.  The first record of a key has no row.  Expects one
     record per (key, order), e.g. the output of ``distinct_records`` when
     (key, order) identifies a record.
+
+    The largest key is measured first, on ``sizing`` (a cheaper frame whose
+    key counts bound those of ``df``, such as the rows before de-duplication;
+    only the key column is read).  Keys within ``max_key_rows`` use a window
+    partitioned by key; otherwise ``ranged_pairs`` splits hot keys over tasks.
     """
-    w = Window.partitionBy(quoted(key)).orderBy(quoted(order))
     cols = [order, *[c for c in columns if c != order]]
+    counts = (sizing if sizing is not None else df).groupBy(quoted(key)).agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.agg(F.max("n")).first()[0] or 0
+    if largest <= max_key_rows:
+        return window_pairs(df, key, cols)
+    return ranged_pairs(df, key, cols)
+
+
+def window_pairs(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """``successive_pairs`` by a window partitioned by key (each key in one task)."""
+    w = Window.partitionBy(quoted(key)).orderBy(quoted(cols[0]))
     lagged = df.select(
         quoted(key),
         *[quoted(c) for c in cols],
         *[F.lag(quoted(c)).over(w).alias(f"prev_{c}") for c in cols],
     )
-    return lagged.where(F.col(f"prev_{order}").isNotNull())
+    return lagged.where(F.col(f"prev_{cols[0]}").isNotNull())
+
+
+def ranged_pairs(df: DataFrame, key: str, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """``successive_pairs`` for skewed keys: a global order split over tasks.
+
+    Rows are range-partitioned on (key, order) - the sampled bounds cut
+    through a hot key - sorted within partitions and numbered, then
+    checkpointed so every later step sees the same numbering.  A row's
+    predecessor is the row numbered one less, or, for the first row of a
+    partition, the last row of the previous non-empty partition (a table as
+    small as the partition count).  Pairs come from an equi-join on those
+    unique numbers, which no key can skew.
+    """
+    from trestle.session import reliable_checkpoint
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = cols[0]
+    ranged = (
+        df.select(quoted(key), *[quoted(c) for c in cols])
+        .repartitionByRange(n, quoted(key), quoted(order))
+        .sortWithinPartitions(quoted(key), quoted(order))
+        .withColumn("__rid", F.monotonically_increasing_id())
+        .withColumn("__part", F.spark_partition_id())
+    )
+    ranged = reliable_checkpoint(ranged)
+    edges = ranged.groupBy("__part").agg(F.min("__rid").alias("__lo"), F.max("__rid").alias("__hi"))
+    edges = edges.select(
+        "__part", "__lo", F.lag("__hi").over(Window.partitionBy(F.lit(0)).orderBy("__part")).alias("__before")
+    )
+    current = ranged.join(F.broadcast(edges), "__part").withColumn(
+        "__prev", F.when(F.col("__rid") == F.col("__lo"), F.col("__before")).otherwise(F.col("__rid") - 1)
+    )
+    previous = ranged.select(
+        F.col("__rid").alias("__prev"),
+        quoted(key).alias("__prev_key"),
+        *[quoted(c).alias(f"prev_{c}") for c in cols],
+    )
+    pairs = current.join(previous, "__prev").where(F.col("__prev_key") == quoted(key))
+    return pairs.select(quoted(key), *[quoted(c) for c in cols], *[F.col(f"prev_{c}") for c in cols])
 
 
 def changed_columns(columns: Sequence[str]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trestle.functions.lenient import lenient_int, rating
 from trestle.operators.aggregates import exact_sum, inspectors_needed, yearly_inspections
-from trestle.operators.records import distinct_records, successive_pairs
+from trestle.operators.records import DEFAULT_MAX_KEY_ROWS, distinct_records, successive_pairs
 from trestle.plans import spec
 from trestle.sources.tables import read_table
 from trestle.plans.inspection import DEFAULT_AS_OF, overdue_flag, with_due_dates
@@ -108,10 +108,9 @@ CONDITION_BY_MATERIAL_SQL = (
 )
 
 
-def condition_drops_of(inv: DataFrame, threshold: int = 2) -> DataFrame:
-    pairs = successive_pairs(
-        distinct_records(inv), spec.KEY, spec.EVENT_TIME, ["superstructure", "substructure"]
-    )
+def condition_drops_of(inv: DataFrame, threshold: int = 2, max_key_rows: int = DEFAULT_MAX_KEY_ROWS) -> DataFrame:
+    ratings = ["superstructure", "substructure"]
+    pairs = successive_pairs(distinct_records(inv), spec.KEY, spec.EVENT_TIME, ratings, max_key_rows, sizing=inv)
     drop_super = (rating("prev_superstructure") - rating("superstructure")).alias("superstructure_drop")
     drop_sub = (rating("prev_substructure") - rating("substructure")).alias("substructure_drop")
     out = pairs.select(

@@ -2,8 +2,9 @@
 
 Copies are collapsed by aggregations that combine rows map-side before any
 shuffle, so even a record repeated millions of times costs one row per map
-task downstream.  Per-bridge order (predecessor of a submission) uses a
-window over the de-duplicated records only.
+task downstream.  Predecessors of a submission come from
+``successive_pairs``, which splits an oversized bridge over many tasks; the
+late-arrival report uses a per-bridge window over de-duplicated records.
 """
 
 from __future__ import annotations
@@ -13,7 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trestle.operators.records import changed_columns, distinct_records, latest_records, successive_pairs
+from trestle.operators.records import (
+    DEFAULT_MAX_KEY_ROWS,
+    changed_columns,
+    distinct_records,
+    latest_records,
+    successive_pairs,
+)
 from trestle.plans import spec
 from trestle.plans.layers import inventory
 
@@ -31,9 +38,10 @@ LATEST_BRIDGE_RECORDS_SQL = (
 )
 
 
-def submission_changes_of(inv: DataFrame) -> DataFrame:
+def submission_changes_of(inv: DataFrame, max_key_rows: int = DEFAULT_MAX_KEY_ROWS) -> DataFrame:
     compared = [c for c in inv.columns if c not in UNCOMPARED]
-    pairs = successive_pairs(distinct_records(inv), spec.KEY, spec.EVENT_TIME, compared)
+    records = distinct_records(inv)
+    pairs = successive_pairs(records, spec.KEY, spec.EVENT_TIME, compared, max_key_rows, sizing=inv)
     return pairs.select(
         spec.KEY,
         F.col(f"prev_{spec.EVENT_TIME}").alias("prev_submitted_at"),
@@ -86,11 +94,14 @@ def late_submission_report_of(inv: DataFrame, lateness: dt.timedelta = dt.timede
         F.count(F.lit(1)).alias("copies"), F.min(r).alias(r), F.min("state_code").alias("state_code")
     )
     newer = Window.partitionBy(key).orderBy(F.col(t).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    delay = F.unix_timestamp(F.col(r).cast("timestamp")) - F.unix_timestamp(F.col(t).cast("timestamp"))
+    # Differences of the stored (zone-free) timestamps: no session time zone
+    # enters, and lateness is compared exactly, not on truncated seconds.
+    delay = F.expr(f"timestampdiff(SECOND, {t}, {r})")
+    late = F.expr(f"{r} > {t} + make_dt_interval(0, 0, 0, {lateness.total_seconds()})")
     flagged = records.select(
         "state_code",
         "copies",
-        (delay > int(lateness.total_seconds())).alias("late"),
+        late.alias("late"),
         (F.col(r) > F.min(r).over(newer)).alias("out_of_order"),
         delay.alias("delay"),
     )
