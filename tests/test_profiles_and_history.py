@@ -230,3 +230,34 @@ def test_split_layout_gives_the_same_history(spark, sf001):
     drops_w = Counter(tuple(r) for r in condition.condition_drops_of(inv).collect())
     drops_s = Counter(tuple(r) for r in condition.condition_drops_of(inv, max_key_rows=0).collect())
     assert drops_s == drops_w
+
+
+def test_split_layout_gives_the_same_late_report(spark, sf001):
+    inv = layers.inventory(spark, sf001)
+    window = sorted(tuple(r) for r in history.late_submission_report_of(inv).collect())
+    split = sorted(tuple(r) for r in history.late_submission_report_of(inv, max_key_rows=0).collect())
+    assert split == window
+
+
+def test_newer_minimum_on_a_hot_key(spark):
+    import datetime as dt
+
+    from trestle.operators.records import newer_minimum
+
+    base = dt.datetime(2020, 1, 1)
+    # Made-up arrivals: key 1 holds most rows and arrives in a scrambled order.
+    rows = [(1, i, base + dt.timedelta(hours=(i * 7919) % 5000)) for i in range(4000)]
+    rows += [(k, i, base + dt.timedelta(hours=k * 10 - i)) for k in range(2, 30) for i in range(3)]
+    df = spark.createDataFrame(rows, "k int, t int, r timestamp_ntz").repartition(3)
+    want = {(k, t): None for k, t, _ in rows}
+    by_key = {}
+    for k, t, r in rows:
+        by_key.setdefault(k, []).append((t, r))
+    for k, items in by_key.items():
+        items.sort(reverse=True)
+        best = None
+        for t, r in items:
+            want[(k, t)] = best
+            best = r if best is None or r < best else best
+    got = {(x.k, x.t): x.newer_min for x in newer_minimum(df, "k", "t", "r", max_key_rows=10).collect()}
+    assert got == want

@@ -142,3 +142,83 @@ def changed_columns(columns: Sequence[str]) -> Column:
     if not flags:
         return F.array().cast("array<string>")
     return F.array_compact(F.array(*flags))
+
+
+def _segmented_exclusive_min(key: str, value: str, out: str):
+    """Per task: running minimum of ``value`` over the earlier rows of the same key.
+
+    Rows arrive sorted by key then by the scan order; a key may continue from
+    one Arrow batch to the next, so its running minimum is carried along.
+    Self-contained for Python workers (pandas only).
+    """
+
+    def run(batches):
+        import pandas as pd
+
+        last_key, last_min = None, None
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(**{out: pd.Series(dtype=pdf[value].dtype)})
+                continue
+            k, v = pdf[key], pdf[value]
+            running = v.groupby(k, sort=False).cummin()
+            before = running.groupby(k, sort=False).shift(1)
+            if last_key is not None:
+                same = k == last_key
+                carried = before[same].fillna(last_min)
+                before[same] = carried.where(carried < last_min, last_min)
+            tail_key, tail_min = k.iloc[-1], running.iloc[-1]
+            if tail_key == last_key and last_min < tail_min:
+                tail_min = last_min
+            last_key, last_min = tail_key, tail_min
+            yield pdf.assign(**{out: before})
+
+    return run
+
+
+def newer_minimum(
+    df: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    out: str = "newer_min",
+    max_key_rows: int = DEFAULT_MAX_KEY_ROWS,
+    sizing: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``out``: the smallest ``value`` among rows of the same key with a greater ``order``.
+
+    Expects one row per (key, order).  Ordinary keys use a window partitioned
+    by key.  When a key could exceed ``max_key_rows`` the rows are
+    range-partitioned on (key, order descending) and checkpointed; each task
+    scans its sorted rows (vectorized, carried across batches) and a carry
+    table - the minimum per (key, partition), folded over earlier partitions
+    of the same key, at most one row per key and partition - completes keys
+    that span partitions.
+    """
+    from pyspark.sql import types as T
+
+    from trestle.session import reliable_checkpoint
+
+    counts = (sizing if sizing is not None else df).groupBy(quoted(key)).agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.agg(F.max("n")).first()[0] or 0
+    if largest <= max_key_rows:
+        newer = Window.partitionBy(quoted(key)).orderBy(quoted(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.min(quoted(value)).over(newer))
+
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, quoted(key), quoted(order).desc())
+        .sortWithinPartitions(quoted(key), quoted(order).desc())
+        .withColumn("__part", F.spark_partition_id())
+    )
+    ranged = reliable_checkpoint(ranged)
+    value_type = dict((f.name, f.dataType) for f in ranged.schema.fields)[value]
+    schema = T.StructType(ranged.schema.fields + [T.StructField("__local", value_type)])
+    local = ranged.mapInPandas(_segmented_exclusive_min(key, value, "__local"), schema)
+    per_part = ranged.groupBy(quoted(key), "__part").agg(F.min(quoted(value)).alias("__m"))
+    earlier = Window.partitionBy(quoted(key)).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_part.select(quoted(key), "__part", F.min("__m").over(earlier).alias("__carry"))
+    joined = local.join(carry, [key, "__part"])
+    merged = F.least(F.col("__local"), F.col("__carry"))
+    return joined.withColumn(out, merged).drop("__part", "__local", "__carry")

@@ -3,15 +3,15 @@
 Copies are collapsed by aggregations that combine rows map-side before any
 shuffle, so even a record repeated millions of times costs one row per map
 task downstream.  Predecessors of a submission come from
-``successive_pairs``, which splits an oversized bridge over many tasks; the
-late-arrival report uses a per-bridge window over de-duplicated records.
+``successive_pairs`` and the earliest newer arrival from ``newer_minimum``;
+both split an oversized bridge over many tasks instead of one window task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trestle.operators.records import (
@@ -19,6 +19,7 @@ from trestle.operators.records import (
     changed_columns,
     distinct_records,
     latest_records,
+    newer_minimum,
     successive_pairs,
 )
 from trestle.plans import spec
@@ -86,14 +87,16 @@ SNAPSHOT_DIFF_SQL = (
 )
 
 
-def late_submission_report_of(inv: DataFrame, lateness: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+def late_submission_report_of(
+    inv: DataFrame, lateness: dt.timedelta = dt.timedelta(days=7), max_key_rows: int = DEFAULT_MAX_KEY_ROWS
+) -> DataFrame:
     key, t, r = spec.KEY, spec.EVENT_TIME, spec.ARRIVAL_TIME
     # Copies share every column, so one row per (bridge, submission) with its
     # multiplicity carries everything the report needs.
     records = inv.groupBy(key, t).agg(
         F.count(F.lit(1)).alias("copies"), F.min(r).alias(r), F.min("state_code").alias("state_code")
     )
-    newer = Window.partitionBy(key).orderBy(F.col(t).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    records = newer_minimum(records, key, t, r, "__newer_arrival", max_key_rows, sizing=inv.select(key))
     # Differences of the stored (zone-free) timestamps: no session time zone
     # enters, and lateness is compared exactly, not on truncated seconds.
     delay = F.expr(f"timestampdiff(SECOND, {t}, {r})")
@@ -102,7 +105,7 @@ def late_submission_report_of(inv: DataFrame, lateness: dt.timedelta = dt.timede
         "state_code",
         "copies",
         late.alias("late"),
-        (F.col(r) > F.min(r).over(newer)).alias("out_of_order"),
+        (F.col(r) > F.col("__newer_arrival")).alias("out_of_order"),
         delay.alias("delay"),
     )
     return flagged.groupBy("state_code").agg(
