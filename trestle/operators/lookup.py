@@ -80,15 +80,22 @@ def enrich(
     With ``validate`` the lookups are checked first and a repeated code raises
     ``RepeatedCodeError`` before any row is joined.
     """
-    if validate:
-        assert_unique_codes({lk.name: lk.table.withColumnRenamed(lk.key, "code") for lk in lookups})
     out = df
     fact_types = dict(df.dtypes)
     sides = [
         lk.table.select(F.col(lk.key).alias(f"__{lk.name}_key"), *[F.col(s).alias(d) for s, d in lk.columns.items()])
         for lk in lookups
     ]
-    for lk, side in zip(lookups, broadcast_all_if_small(sides, max_broadcast_rows)):
+    if validate:
+        # One job both proves the codes unique and measures each lookup.
+        facts = lookup_facts({lk.name: lk.table.select(F.col(lk.key).alias("code")) for lk in lookups})
+        repeated = sorted((name, code) for name, (_, code) in facts.items() if code is not None)
+        if repeated:
+            raise RepeatedCodeError(f"code {repeated[0][1]!r} repeats in code table {repeated[0][0]!r}")
+        checked = [F.broadcast(sd) if facts[lk.name][0] <= max_broadcast_rows else sd for lk, sd in zip(lookups, sides)]
+    else:
+        checked = broadcast_all_if_small(sides, max_broadcast_rows)
+    for lk, side in zip(lookups, checked):
         key_alias = f"__{lk.name}_key"
         table_types = dict(lk.table.dtypes)
         fact_col, key_col = _comparable(
@@ -121,6 +128,20 @@ def code_report(tables: Mapping[str, DataFrame], key: str = "code") -> DataFrame
     return out
 
 
+def lookup_facts(tables: Mapping[str, DataFrame], key: str = "code") -> dict[str, tuple[int, str | None]]:
+    """Per table, in one job: its row count and one repeated code (None if none repeats)."""
+    parts = None
+    for name, table in tables.items():
+        per_code = table.groupBy(F.col(key).alias("code")).agg(F.count(F.lit(1)).alias("n"))
+        part = per_code.agg(
+            F.lit(name).alias("lookup"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
+            F.min(F.when(F.col("code").isNotNull() & (F.col("n") > 1), F.col("code").cast("string"))).alias("dup"),
+        )
+        parts = part if parts is None else parts.unionByName(part)
+    return {r.lookup: (r.rows, r.dup) for r in parts.collect()} if parts is not None else {}
+
+
 class RepeatedCodeError(ValueError):
     """A join code occurs more than once in a code table."""
 

@@ -22,9 +22,9 @@ from trestle.plans.layers import (
     current_records_of,
     gold_of,
     inventory,
+    read_code_tables,
     silver_of,
     state_names,
-    validated_code_tables,
 )
 
 POOR_AT = 4
@@ -47,7 +47,7 @@ def rated_current_gold(spark: SparkSession, source_dir: str, columns: list[str]
     """
     needed = None if columns is None else [*GOLD_INPUTS, "superstructure", "substructure", *columns]
     current = with_ratings(current_records_of(inventory(spark, source_dir), needed))
-    return gold_of(silver_of(current, report=columns is None), validated_code_tables(spark, source_dir))
+    return gold_of(silver_of(current, report=columns is None), read_code_tables(spark, source_dir), validate=True)
 
 
 def poor_condition_bridges_of(current: DataFrame, poor_at: int = POOR_AT) -> DataFrame:
@@ -173,8 +173,8 @@ def deterioration_rate_by_material(spark: SparkSession, source_dir: str) -> Data
     needed = [*GOLD_INPUTS, "superstructure", "substructure", "year_built"]
     current = with_ratings(current_records_of(inventory(spark, source_dir), needed))
     current = current.withColumn("__built", lenient_int("year_built"))
-    tables = validated_code_tables(spark, source_dir)
-    return deterioration_rate_by_material_of(gold_of(silver_of(current, report=False), tables))
+    tables = read_code_tables(spark, source_dir)
+    return deterioration_rate_by_material_of(gold_of(silver_of(current, report=False), tables, validate=True))
 
 
 def maintenance_backlog_of(current: DataFrame, as_of_year: int = 2025, min_years: int = 50) -> DataFrame:

@@ -50,9 +50,13 @@ def gold_lookups(code_tables: Mapping[str, DataFrame]) -> list[Lookup]:
     ]
 
 
-def gold_of(silver: DataFrame, code_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Enrich silver with the five code tables and add ``risk``."""
-    enriched = enrich(silver, gold_lookups(code_tables))
+def gold_of(silver: DataFrame, code_tables: Mapping[str, DataFrame], validate: bool = False) -> DataFrame:
+    """Enrich silver with the five code tables and add ``risk``.
+
+    With ``validate`` a repeated code raises ``RepeatedCodeError`` instead of
+    repeating silver rows.
+    """
+    enriched = enrich(silver, gold_lookups(code_tables), validate=validate)
     return enriched.withColumn("risk", additive_score(spec.RISK_TERMS))
 
 
@@ -115,7 +119,7 @@ def current_gold(spark: SparkSession, source_dir: str, columns: Sequence[str] |
     """
     needed = None if columns is None else [*GOLD_INPUTS, *columns]
     current = current_records_of(inventory(spark, source_dir), needed)
-    return gold_of(silver_of(current, report=columns is None), validated_code_tables(spark, source_dir))
+    return gold_of(silver_of(current, report=columns is None), read_code_tables(spark, source_dir), validate=True)
 
 
 def with_state_names(df: DataFrame, states: DataFrame) -> DataFrame:
