@@ -9,7 +9,6 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from trestle.functions.scoring import last_two_characters

@@ -2,8 +2,7 @@
 
 Code tables are small, but "small" is checked rather than assumed: a lookup
 is broadcast only after counting that it holds at most ``max_broadcast_rows``
-rows (the count stops at the bound, so it costs little even on a large
-table).  Beyond the bound the join is left to Spark's planner, which shuffles
+rows (all lookups are counted in one job, from Parquet metadata).  Beyond the bound the join is left to Spark's planner, which shuffles
 both sides on the key; adaptive execution can still split skewed keys there.
 """
 
@@ -28,17 +27,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
 def broadcast_all_if_small(tables: Sequence[DataFrame], max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> list[DataFrame]:
     """Check the row counts of several small tables in one job; broadcast those within bound.
 
-    Each count stops at ``max_rows + 1`` rows, so the check is cheap even when
-    a table turns out large; such a table is left to a shuffle join.
+    A table beyond the bound is left to a shuffle join.
     """
     if not tables:
         return []
-    counts = None
+    tagged = None
     for i, t in enumerate(tables):
-        c = t.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-        counts = c if counts is None else counts.unionByName(c)
-    sizes = {r.i: r.n for r in counts.collect()}
-    return [F.broadcast(t) if sizes[i] <= max_rows else t for i, t in enumerate(tables)]
+        part = t.select(F.lit(i).alias("i"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    # One aggregation over all tables; counting Parquet rows reads no columns.
+    sizes = {r.i: r.n for r in tagged.groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(t) if sizes.get(i, 0) <= max_rows else t for i, t in enumerate(tables)]
 
 
 @dataclass(frozen=True)

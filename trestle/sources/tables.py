@@ -5,6 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Schemas inferred from Parquet footers, per application and path.  Reading a
+# table with a known schema skips footer inference on every later read.
+_SCHEMAS: dict[tuple[str, str], StructType] = {}
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -18,10 +23,22 @@ def read_table(spark: SparkSession, source_dir: str, name: str, spread: bool = F
     With ``spread``, a scan that yields fewer splits than the cluster has
     cores is spread over all cores first (see ``spread_narrow``).
     """
-    df = spark.read.parquet(table_path(source_dir, name))
+    path = table_path(source_dir, name)
+    key = (spark.sparkContext.applicationId, path)
+    known = _SCHEMAS.get(key)
+    if known is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[key] = df.schema
+    else:
+        df = spark.read.schema(known).parquet(path)
     return spread_narrow(df) if spread else df
 
 
+def forget_schemas() -> None:
+    """Drop remembered table schemas (after tables were rewritten with new columns)."""
+    _SCHEMAS.clear()
+
+
 def spread_narrow(df: DataFrame) -> DataFrame:
     """Round-robin a scan over the cluster's cores when it has fewer splits.
 
