@@ -48,6 +48,8 @@ CASES = {
     "quality_report": (quality.quality_report, quality.QUALITY_REPORT_SQL),
     "lookup_miss_report": (quality.lookup_miss_report, quality.LOOKUP_MISS_REPORT_SQL),
     "load_code_tables": (quality.load_code_tables, quality.LOAD_CODE_TABLES_SQL),
+    "overdue_by_owner": (inspection.overdue_by_owner, inspection.OVERDUE_BY_OWNER_SQL),
+    "condition_trend_by_state": (condition.condition_trend_by_state, condition.CONDITION_TREND_BY_STATE_SQL),
 }
 
 

@@ -292,3 +292,28 @@ def state_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
         rated_current_gold(spark, source_dir, ["state_code", "inspection_months"]),
         read_table(spark, source_dir, "state_codes"),
     )
+
+
+def condition_trend_by_state_of(inv: DataFrame) -> DataFrame:
+    rated = with_ratings(distinct_records(inv.select(spec.KEY, spec.EVENT_TIME, "state_code", "superstructure",
+                                                      "substructure")))
+    return rated.groupBy("state_code", F.year(spec.EVENT_TIME).alias("year")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.avg("super_rating").alias("avg_superstructure"),
+        F.avg("sub_rating").alias("avg_substructure"),
+        F.count_if(F.col("lowest_rating") <= POOR_AT).alias("poor_records"),
+    )
+
+
+def condition_trend_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean condition ratings per state and submission year over distinct submissions."""
+    return condition_trend_by_state_of(inventory(spark, source_dir))
+
+
+CONDITION_TREND_BY_STATE_SQL = (
+    "WITH d AS (SELECT DISTINCT bridge_id, submitted_at, state_code, superstructure, substructure "
+    f"FROM bridge_inventory), r AS (SELECT state_code, year(submitted_at) AS year, {_rating_sql('superstructure')} "
+    f"AS sp, {_rating_sql('substructure')} AS sb FROM d) SELECT state_code, CAST(year AS INTEGER) AS year, "
+    "count(*) AS records, avg(sp) AS avg_superstructure, avg(sb) AS avg_substructure, "
+    "count(*) FILTER (WHERE least(sp, sb) <= 4) AS poor_records FROM r GROUP BY 1, 2"
+)

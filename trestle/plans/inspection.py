@@ -185,3 +185,24 @@ INSPECTIONS_DUE_BY_MONTH_SQL = (
     "cal AS (SELECT CAST(DATE '2025-01-01' + to_months(i) AS DATE) AS due_month FROM range(24) t(i)) "
     "SELECT cal.due_month, count(d.m) AS inspections FROM cal LEFT JOIN d ON d.m = cal.due_month GROUP BY 1"
 )
+
+
+def overdue_by_owner(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Overdue current bridges per owner, with mean and longest months overdue, to assign crews."""
+    current = current_gold(spark, source_dir, ["state_code", "inspection_months"])
+    dated = with_due_dates(current, as_of).where(overdue_flag(as_of))
+    months = (F.lit(as_of.year * 12 + as_of.month) - month_index(F.col("due_date"))).cast("int")
+    return dated.groupBy("owner_code", "owner_name").agg(
+        F.count(F.lit(1)).alias("overdue"),
+        F.avg(months).alias("avg_months_overdue"),
+        F.max(months).alias("max_months_overdue"),
+    )
+
+
+OVERDUE_BY_OWNER_SQL = (
+    WITH_CURRENT + f", d AS (SELECT owner_code, owner_name, {_due_sql(DEFAULT_AS_OF)} AS due_date FROM cur) "
+    "SELECT owner_code, owner_name, count(*) AS overdue, "
+    "avg((2025 * 12 + 1) - (year(due_date) * 12 + month(due_date))) AS avg_months_overdue, "
+    "CAST(max((2025 * 12 + 1) - (year(due_date) * 12 + month(due_date))) AS INTEGER) AS max_months_overdue "
+    "FROM d WHERE due_date < DATE '2025-01-01' GROUP BY 1, 2"
+)
