@@ -49,6 +49,7 @@ CASES = {
     "lookup_miss_report": (quality.lookup_miss_report, quality.LOOKUP_MISS_REPORT_SQL),
     "load_code_tables": (quality.load_code_tables, quality.LOAD_CODE_TABLES_SQL),
     "overdue_by_owner": (inspection.overdue_by_owner, inspection.OVERDUE_BY_OWNER_SQL),
+    "state_scorecard": (condition.state_scorecard, condition.STATE_SCORECARD_SQL),
     "condition_trend_by_state": (condition.condition_trend_by_state, condition.CONDITION_TREND_BY_STATE_SQL),
 }
 

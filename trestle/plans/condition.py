@@ -12,7 +12,7 @@ from trestle.operators.aggregates import exact_sum, inspectors_needed, yearly_in
 from trestle.operators.records import DEFAULT_MAX_KEY_ROWS, distinct_records, successive_pairs
 from trestle.plans import spec
 from trestle.sources.tables import read_table
-from trestle.plans.inspection import DEFAULT_AS_OF, overdue_flag, with_due_dates
+from trestle.plans.inspection import DEFAULT_AS_OF, due_sql, overdue_flag, with_due_dates
 from trestle.plans.layers import (
     GOLD_INPUTS,
     WITH_CURRENT,
@@ -317,3 +317,22 @@ CONDITION_TREND_BY_STATE_SQL = (
     "count(*) AS records, avg(sp) AS avg_superstructure, avg(sb) AS avg_substructure, "
     "count(*) FILTER (WHERE least(sp, sb) <= 4) AS poor_records FROM r GROUP BY 1, 2"
 )
+
+
+def _scorecard_sql() -> str:
+    return (
+        "WITH c AS (SELECT * FROM bridge_inventory QUALIFY row_number() OVER (PARTITION BY bridge_id "
+        f"ORDER BY submitted_at DESC) = 1), r AS (SELECT bridge_id, least({_rating_sql('superstructure')}, "
+        f"{_rating_sql('substructure')}) AS low FROM c), " + WITH_CURRENT[len("WITH "):]
+        + ", names AS (SELECT code, min(name) AS name FROM state_codes GROUP BY code), "
+        f"f AS (SELECT cur.*, r.low, {due_sql(DEFAULT_AS_OF)} AS due FROM cur JOIN r USING (bridge_id)) "
+        "SELECT f.state_code, n.name AS state_name, count(*) AS bridges, avg(risk) AS avg_risk, "
+        "CAST(sum(cost_local) AS BIGINT) AS total_cost_local, count(*) FILTER (WHERE low <= 4) AS poor, "
+        "count(*) FILTER (WHERE due < DATE '2025-01-01') AS overdue, "
+        "CAST(ceil(round(coalesce(sum(CASE WHEN inspection_months > 0 THEN 12.0 / inspection_months END), 0) "
+        "/ 400, 9)) AS BIGINT) AS inspectors FROM f LEFT JOIN names n ON f.state_code = n.code "
+        "GROUP BY f.state_code, n.name"
+    )
+
+
+STATE_SCORECARD_SQL = _scorecard_sql()

@@ -131,7 +131,7 @@ def overdue_inspections(spark: SparkSession, source_dir: str, as_of: dt.date = D
     return overdue_inspections_of(current_gold(spark, source_dir, ["state_code", "inspection_months"]), as_of)
 
 
-def _last_sql(as_of: dt.date) -> str:
+def last_sql(as_of: dt.date) -> str:
     """SQL: first day of the last inspection month, NULL when the date is invalid."""
     y = as_of.year
     return (
@@ -141,13 +141,13 @@ def _last_sql(as_of: dt.date) -> str:
     )
 
 
-def _due_sql(as_of: dt.date) -> str:
-    return f"CASE WHEN inspection_months > 0 THEN CAST({_last_sql(as_of)} + to_months(inspection_months) AS DATE) END"
+def due_sql(as_of: dt.date) -> str:
+    return f"CASE WHEN inspection_months > 0 THEN CAST({last_sql(as_of)} + to_months(inspection_months) AS DATE) END"
 
 
 OVERDUE_INSPECTIONS_SQL = (
-    WITH_CURRENT + f", d AS (SELECT *, {_due_sql(DEFAULT_AS_OF)} AS due_date, "
-    f"CAST({_last_sql(DEFAULT_AS_OF)} AS DATE) AS li FROM cur) "
+    WITH_CURRENT + f", d AS (SELECT *, {due_sql(DEFAULT_AS_OF)} AS due_date, "
+    f"CAST({last_sql(DEFAULT_AS_OF)} AS DATE) AS li FROM cur) "
     "SELECT bridge_id, state_code, li AS last_inspection, inspection_months, due_date, "
     "CAST((2025 * 12 + 1) - (year(due_date) * 12 + month(due_date)) AS INTEGER) AS months_overdue "
     "FROM d WHERE due_date < DATE '2025-01-01'"
@@ -181,7 +181,7 @@ def inspections_due_by_month(
 
 
 INSPECTIONS_DUE_BY_MONTH_SQL = (
-    WITH_CURRENT + f", d AS (SELECT CAST(date_trunc('month', {_due_sql(DEFAULT_AS_OF)}) AS DATE) AS m FROM cur), "
+    WITH_CURRENT + f", d AS (SELECT CAST(date_trunc('month', {due_sql(DEFAULT_AS_OF)}) AS DATE) AS m FROM cur), "
     "cal AS (SELECT CAST(DATE '2025-01-01' + to_months(i) AS DATE) AS due_month FROM range(24) t(i)) "
     "SELECT cal.due_month, count(d.m) AS inspections FROM cal LEFT JOIN d ON d.m = cal.due_month GROUP BY 1"
 )
@@ -200,7 +200,7 @@ def overdue_by_owner(spark: SparkSession, source_dir: str, as_of: dt.date = DEFA
 
 
 OVERDUE_BY_OWNER_SQL = (
-    WITH_CURRENT + f", d AS (SELECT owner_code, owner_name, {_due_sql(DEFAULT_AS_OF)} AS due_date FROM cur) "
+    WITH_CURRENT + f", d AS (SELECT owner_code, owner_name, {due_sql(DEFAULT_AS_OF)} AS due_date FROM cur) "
     "SELECT owner_code, owner_name, count(*) AS overdue, "
     "avg((2025 * 12 + 1) - (year(due_date) * 12 + month(due_date))) AS avg_months_overdue, "
     "CAST(max((2025 * 12 + 1) - (year(due_date) * 12 + month(due_date))) AS INTEGER) AS max_months_overdue "
