@@ -69,7 +69,7 @@ def _comparable(fact_type: str, key_type: str, fact: Column, key: Column) -> tup
 def enrich(
     df: DataFrame,
     lookups: Sequence[Lookup],
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
     validate: bool = False,
 ) -> DataFrame:
     """Left-join every lookup in turn (a star join keyed from the fact table).
@@ -85,7 +85,10 @@ def enrich(
         lk.table.select(F.col(lk.key).alias(f"__{lk.name}_key"), *[F.col(s).alias(d) for s, d in lk.columns.items()])
         for lk in lookups
     ]
-    if validate:
+    if max_broadcast_rows is None:
+        # The caller already sized the lookups (see ``sized_tables``).
+        checked = sides
+    elif validate:
         # One job both proves the codes unique and measures each lookup.
         facts = lookup_facts({lk.name: lk.table.select(F.col(lk.key).alias("code")) for lk in lookups})
         repeated = sorted((name, code) for name, (_, code) in facts.items() if code is not None)
@@ -141,6 +144,21 @@ def lookup_facts(tables: Mapping[str, DataFrame], key: str = "code") -> dict[str
     return {r.lookup: (r.rows, r.dup) for r in parts.collect()} if parts is not None else {}
 
 
+def sized_tables(
+    tables: Mapping[str, DataFrame], max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, key: str = "code"
+) -> dict[str, DataFrame]:
+    """Validate code tables and mark those within ``max_rows`` for broadcast, in one job.
+
+    For jobs that join the same lookups many times (batch loops): pass the
+    result with ``max_broadcast_rows=None`` to skip re-checking.
+    """
+    facts = lookup_facts({n: t.select(F.col(key).alias("code")) for n, t in tables.items()})
+    repeated = sorted((name, code) for name, (_, code) in facts.items() if code is not None)
+    if repeated:
+        raise RepeatedCodeError(f"code {repeated[0][1]!r} repeats in code table {repeated[0][0]!r}")
+    return {n: F.broadcast(t) if facts[n][0] <= max_rows else t for n, t in tables.items()}
+
+
 class RepeatedCodeError(ValueError):
     """A join code occurs more than once in a code table."""
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trestle.functions.scoring import additive_score, last_two_characters, local_cost
 from trestle.functions.lenient import lenient_int
 from trestle.operators.columns import clean_projection, cleaned_integer
-from trestle.operators.lookup import Lookup, assert_unique_codes, enrich
+from trestle.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, Lookup, assert_unique_codes, enrich
 from trestle.operators.records import latest_records
 from trestle.plans import spec
 from trestle.sources.tables import read_table
@@ -50,13 +50,17 @@ def gold_lookups(code_tables: Mapping[str, DataFrame]) -> list[Lookup]:
     ]
 
 
-def gold_of(silver: DataFrame, code_tables: Mapping[str, DataFrame], validate: bool = False) -> DataFrame:
+def gold_of(
+    silver: DataFrame, code_tables: Mapping[str, DataFrame], validate: bool = False, presized: bool = False
+) -> DataFrame:
     """Enrich silver with the five code tables and add ``risk``.
 
     With ``validate`` a repeated code raises ``RepeatedCodeError`` instead of
-    repeating silver rows.
+    repeating silver rows.  ``presized`` code tables come from
+    ``operators.lookup.sized_tables`` and are not checked again.
     """
-    enriched = enrich(silver, gold_lookups(code_tables), validate=validate)
+    limit = None if presized else DEFAULT_MAX_BROADCAST_ROWS
+    enriched = enrich(silver, gold_lookups(code_tables), max_broadcast_rows=limit, validate=validate)
     return enriched.withColumn("risk", additive_score(spec.RISK_TERMS))
 
 

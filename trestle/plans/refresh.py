@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from trestle.operators.records import latest_records
 from trestle.operators.upsert import merge_latest
 from trestle.plans import spec
-from trestle.plans.layers import build_gold, gold_of, inventory, silver_of, validated_code_tables
+from trestle.operators.lookup import sized_tables
+from trestle.plans.layers import build_gold, gold_of, inventory, read_code_tables, silver_of, validated_code_tables
 from trestle.session import new_shared_folder
 from trestle.sources.layers import layer_manifest as manifest_of
 from trestle.sources.layers import publish_table, read_layer, write_layer
@@ -120,7 +121,7 @@ def incremental_gold_refresh_at(
     many new batches (to resume later); ``bounds`` overrides the calendar
     boundaries of ``period``.
     """
-    tables = gold_code_tables(spark, source_dir)
+    tables = sized_tables(read_code_tables(spark, source_dir))
     inv = inventory(spark, source_dir)
     store = VersionedTable(spark, f"{root.rstrip('/')}/current_gold")
     done = 0
@@ -131,12 +132,12 @@ def incremental_gold_refresh_at(
             continue
         if stop_after is not None and done >= stop_after:
             break
-        fresh = gold_of(silver_of(latest_records(rows, spec.KEY, spec.EVENT_TIME)), tables)
+        fresh = gold_of(silver_of(latest_records(rows, spec.KEY, spec.EVENT_TIME)), tables, presized=True)
         last = store.commit(merge_latest(current, fresh, spec.KEY, spec.EVENT_TIME), batch, upper)
         current = store.read(last)
         done += 1
     if current is None:
-        return gold_of(silver_of(inv.where(F.lit(False))), tables)
+        return gold_of(silver_of(inv.where(F.lit(False))), tables, presized=True)
     return current
 
 
