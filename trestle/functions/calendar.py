@@ -48,6 +48,15 @@ def month_index(d: Column) -> Column:
     return F.year(d) * 12 + F.month(d)
 
 
+def local_timestamp(value: dt.datetime) -> Column:
+    """A zone-free timestamp literal, compared with stored times as written.
+
+    A Python datetime passed to ``F.lit`` becomes a zone-aware timestamp that
+    the session time zone would shift; this literal never moves.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def parse_day(value: str | dt.date | dt.datetime) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trestle.functions.calendar import local_timestamp
 from trestle.operators.records import (
     DEFAULT_MAX_KEY_ROWS,
     changed_columns,
@@ -58,7 +59,7 @@ def submission_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def snapshot_diff_of(inv: DataFrame, as_of: dt.datetime) -> DataFrame:
     t = F.col(spec.EVENT_TIME)
-    known_then = F.col(spec.ARRIVAL_TIME) < F.lit(as_of)
+    known_then = F.col(spec.ARRIVAL_TIME) < local_timestamp(as_of)
     # One aggregation computes both snapshots' current submission per bridge;
     # (bridge, submitted_at) identifies a record, so comparing times suffices.
     both = inv.groupBy(spec.KEY).agg(
@@ -134,6 +135,3 @@ LATE_SUBMISSION_REPORT_SQL = (
     "FROM f GROUP BY state_code"
 )
 
-
-def current_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return latest_records(inventory(spark, source_dir), spec.KEY, spec.EVENT_TIME)

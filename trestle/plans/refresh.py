@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trestle.operators.records import latest_records
 from trestle.operators.upsert import merge_latest
 from trestle.plans import spec
+from trestle.functions.calendar import local_timestamp
 from trestle.operators.lookup import sized_tables
 from trestle.plans.layers import build_gold, gold_of, inventory, read_code_tables, silver_of, validated_code_tables
 from trestle.session import new_shared_folder
@@ -96,9 +97,9 @@ def arrival_batches(inv: DataFrame, bounds: list[dt.datetime]) -> list[tuple[int
     for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (r >= F.lit(lo))
+            cond = cond & (r >= local_timestamp(lo))
         if hi is not None:
-            cond = cond & (r < F.lit(hi))
+            cond = cond & (r < local_timestamp(hi))
         out.append((i, inv.where(cond), "" if hi is None else hi.isoformat()))
     return out
 
