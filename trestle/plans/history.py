@@ -19,7 +19,6 @@ from trestle.operators.records import (
     DEFAULT_MAX_KEY_ROWS,
     changed_columns,
     distinct_records,
-    latest_records,
     newer_minimum,
     successive_pairs,
 )
