@@ -39,16 +39,23 @@ def forget_schemas() -> None:
     _SCHEMAS.clear()
 
 
-def spread_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it has fewer splits.
+# Inputs of at most this many splits (about 2 GB at the default split size)
+# may be spread over all cores; larger ones are never reshuffled.
+MAX_SPREAD_SPLITS = 16
+
+
+def spread_narrow(df: DataFrame, max_splits: int = MAX_SPREAD_SPLITS) -> DataFrame:
+    """Round-robin a small scan over the cluster's cores.
 
     Parquet splits follow row groups, so a small table written as one row
     group is read by one task, and CPU-heavy parsing after it would run on a
-    single core.  Large inputs have far more splits than cores and pass
-    through untouched, so at scale this adds no shuffle.
+    single core.  Only scans with fewer splits than cores and at most
+    ``max_splits`` splits are spread: their data is small, so the extra
+    shuffle is cheap.  Large inputs pass through untouched.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < cores and splits <= max_splits:
         return df.repartition(cores)
     return df
 
