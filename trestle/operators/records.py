@@ -82,7 +82,9 @@ def successive_pairs(
     largest = counts.agg(F.max("n")).first()[0] or 0
     if largest <= max_key_rows:
         return window_pairs(df, key, cols)
-    return ranged_pairs(df, key, cols)
+    from trestle.session import layout_partitions
+
+    return ranged_pairs(df, key, cols, layout_partitions(df.sparkSession, sizing if sizing is not None else df))
 
 
 def window_pairs(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
@@ -205,8 +207,9 @@ def newer_minimum(
         newer = Window.partitionBy(quoted(key)).orderBy(quoted(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out, F.min(quoted(value)).over(newer))
 
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    from trestle.session import layout_partitions
+
+    n = layout_partitions(df.sparkSession, sizing if sizing is not None else df)
     ranged = (
         df.repartitionByRange(n, quoted(key), quoted(order).desc())
         .sortWithinPartitions(quoted(key), quoted(order).desc())

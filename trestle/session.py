@@ -39,3 +39,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def layout_partitions(spark: SparkSession, *frames: DataFrame) -> int:
+    """Partitions for a range layout: the shuffle setting, or more when the input is larger.
+
+    Input splits follow the file split size (128 MB by default), so a layout
+    at least as fine as the scan keeps each partition within a task's memory
+    however large the table.
+    """
+    splits = [f.rdd.getNumPartitions() for f in frames]
+    return max([int(spark.conf.get("spark.sql.shuffle.partitions")), *splits])
