@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trestle.functions.lenient import lenient_int, rating
 from trestle.operators.aggregates import exact_sum, inspectors_needed, yearly_inspections
+from trestle.operators.lookup import broadcast_if_small
 from trestle.operators.records import DEFAULT_MAX_KEY_ROWS, distinct_records, successive_pairs
 from trestle.plans import spec
 from trestle.sources.tables import read_table
@@ -280,7 +281,7 @@ def state_scorecard_of(
         inspectors_needed(F.coalesce(load, F.lit(0).cast("decimal(38,18)")), per_inspector).alias("inspectors"),
     )
     # One row per state on each side of the name lookup.
-    joined = figures.join(F.broadcast(state_names(states)), "state_code", "left")
+    joined = figures.join(broadcast_if_small(state_names(states)), "state_code", "left")
     return joined.select(
         "state_code", "state_name", "bridges", "avg_risk", "total_cost_local", "poor", "overdue", "inspectors"
     )

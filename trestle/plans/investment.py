@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trestle.functions.calendar import inspection_full_year
 from trestle.operators.aggregates import exact_sum
+from trestle.operators.lookup import broadcast_if_small
 from trestle.operators.ordering import running_total
 from trestle.plans.layers import WITH_CURRENT, WITH_GOLD, build_gold, current_gold, state_names
 from trestle.session import reliable_checkpoint
@@ -49,7 +50,7 @@ def investment_by_state_of(gold: DataFrame, states: DataFrame, years: int = 5) -
     per_state = gold.groupBy("state_code").agg(
         F.count(F.lit(1)).alias("bridges"), exact_sum(COST).alias("total_cost_local")
     )
-    named = per_state.join(F.broadcast(state_names(states)), "state_code", "left")
+    named = per_state.join(broadcast_if_small(state_names(states)), "state_code", "left")
     return named.select(
         "state_code",
         "state_name",

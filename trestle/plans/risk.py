@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trestle.operators.aggregates import risk_statistics
+from trestle.operators.lookup import broadcast_if_small
 from trestle.plans.layers import WITH_CURRENT, WITH_GOLD, build_gold, current_gold, state_names
 from trestle.sources.tables import read_table
 
@@ -48,7 +49,7 @@ def risk_by_inspection_interval(spark: SparkSession, source_dir: str) -> DataFra
 
 def risk_by_state_of(current: DataFrame, states: DataFrame) -> DataFrame:
     per_state = current.groupBy("state_code").agg(*risk_statistics())
-    named = per_state.join(F.broadcast(state_names(states)), "state_code", "left")
+    named = per_state.join(broadcast_if_small(state_names(states)), "state_code", "left")
     return named.select("state_code", "state_name", "bridges", "scored", "avg_risk", "max_risk")
 
 
