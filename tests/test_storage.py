@@ -11,6 +11,7 @@ from pyspark.sql import Row
 from trestle.operators.lookup import RepeatedCodeError, assert_unique_codes
 from trestle.plans import layers, refresh
 from trestle.sources.layers import layer_manifest, read_layer, write_layer
+from trestle.sources.versioned import VersionedTable
 
 
 def _bag(df):
@@ -25,6 +26,7 @@ def test_refresh_layers_round_trip_and_rerun(spark, sf0001, scratch):
     again = refresh.refresh_layers_at(spark, sf0001, scratch)
     assert _bag(again) == expected
     assert _bag(read_layer(spark, f"{scratch}/silver")) == _bag(layers.build_silver(spark, sf0001))
+    assert VersionedTable(spark, f"{scratch}/gold").last_commit().batch == 1
 
 
 def test_layer_manifest_laws(spark, sf0001, scratch):
@@ -73,3 +75,14 @@ def test_incremental_refresh_resumes_to_current_gold(spark, sf0001, scratch):
     assert _bag(refresh.incremental_gold_refresh_at(spark, sf0001, scratch)) == expected
     other = [dt.datetime(2020, 7, 1), dt.datetime(2023, 3, 15)]
     assert _bag(refresh.incremental_gold_refresh_at(spark, sf0001, f"{scratch}/other", bounds=other)) == expected
+
+
+def test_stored_splits_keep_every_row(spark, sf0001, scratch):
+    from trestle.plans import quality, raw
+
+    valid, quarantined = quality.store_quarantine_split(spark, sf0001, f"{scratch}/split")
+    assert valid.count() + quarantined.count() == layers.inventory(spark, sf0001).count()
+    assert quarantined.where("size(reasons) = 0").count() == 0
+    bronze, rejected = raw.store_bronze(spark, sf0001, f"{scratch}/bronze")
+    assert _bag(bronze) == _bag(raw.ingest_raw_inventory(spark, sf0001))
+    assert rejected.count() == raw.raw_line_quarantine(spark, sf0001).count()

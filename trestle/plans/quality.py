@@ -12,7 +12,7 @@ from trestle.operators.lookup import RepeatedCodeError, broadcast_if_small, code
 from trestle.operators.profile import count_rules
 from trestle.plans import spec
 from trestle.plans.layers import SILVER_SQL, WITH_GOLD, gold_of, lenient_sql, inventory, read_code_tables, silver_of
-from trestle.sources.layers import write_layer
+from trestle.sources.layers import read_layer, write_layer
 from trestle.sources.tables import read_table
 
 
@@ -203,10 +203,10 @@ def store_quarantine_split(spark: SparkSession, source_dir: str, root: str) -> t
     """
     marked = with_reasons(inventory(spark, source_dir), read_code_tables(spark, source_dir))
     write_layer(marked, f"{root}/marked")
-    stored = spark.read.parquet(f"{root}/marked")
+    stored = read_layer(spark, f"{root}/marked")
     write_layer(stored.where(F.size("reasons") == 0).drop("reasons"), f"{root}/valid")
     write_layer(stored.where(F.size("reasons") > 0), f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/valid"), spark.read.parquet(f"{root}/quarantine")
+    return read_layer(spark, f"{root}/valid"), read_layer(spark, f"{root}/quarantine")
 
 
 CODE_REPORT_SCHEMA = T.StructType(

@@ -31,10 +31,11 @@ def gold_code_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFram
 def refresh_layers_at(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet") -> DataFrame:
     """Validate code tables, store silver then gold under ``root``, return gold read back.
 
-    Nothing is written when a code repeats.  Gold is built from the stored
-    silver layer, so the cleaning plan runs once and lineage is cut at the
-    layer boundary.  Each layer write replaces the layer's rows, so a rerun,
-    or a rerun after a stop, leaves the same layers.
+    Nothing is written when a code repeats.  Layers are versioned (see
+    ``sources.layers``): readers always see a complete layer, a stop at any
+    point leaves the last committed layers in place, and a rerun commits
+    layers with the same rows.  Gold is built from the stored silver layer, so
+    the cleaning plan runs once and lineage is cut at the layer boundary.
     """
     tables = gold_code_tables(spark, source_dir)
     root = root.rstrip("/")

@@ -4,6 +4,11 @@ Layers are written as Parquet by default.  Writing a layer replaces its rows
 and merges schemas: columns of the earlier content that the new rows lack are
 kept, as NULL, so downstream readers never lose a column between runs.  A
 column whose type changed is rejected rather than silently coerced.
+
+A path-addressed layer is a ``VersionedTable``: each write adds a complete
+new version and then commits it, and reads follow the last commit.  Readers
+therefore never see a half-written layer, a stopped write leaves the previous
+layer in place, and no write deletes files.
 """
 
 from __future__ import annotations
@@ -15,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trestle.sources.versioned import VersionedTable
+
 log = logging.getLogger(__name__)
 
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
     """Schema of the table stored at ``path``, or None when nothing is there."""
     try:
-        return spark.read.format(fmt).load(path).schema
+        return read_layer(spark, path, fmt).schema
     except AnalysisException:
         return None
 
@@ -53,20 +60,29 @@ def write_layer(
 ) -> None:
     """Replace the rows stored at ``path``, keeping earlier columns as NULL.
 
-    ``df`` must not read from ``path`` itself: write a new layer from a source
-    or an upstream layer, never in place.
+    Parquet layers get a new committed version (see the module notes); Delta
+    tables, which keep their own history, are overwritten with schema merging.
     """
+    spark = df.sparkSession
     if merge_schema:
-        df = evolve_schema(df, stored_schema(df.sparkSession, path, fmt))
-    writer = df.write.format(fmt).mode("overwrite")
+        df = evolve_schema(df, stored_schema(spark, path, fmt))
     if fmt == "delta":
-        writer = writer.option("mergeSchema", "true")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+        writer = df.write.format(fmt).mode("overwrite").option("mergeSchema", "true")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(path)
+        return
+    store = VersionedTable(spark, path, fmt)
+    last = store.last_commit()
+    store.commit(df, 0 if last is None else last.batch + 1, partition_by=partition_by)
 
 
 def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The current rows of the layer at ``path`` (its last committed version, or a plain table)."""
+    if fmt != "delta":
+        current = VersionedTable(spark, path, fmt).current()
+        if current is not None:
+            return current
     return spark.read.format(fmt).load(path)
 
 
@@ -79,14 +95,19 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 def publish_table(df: DataFrame, database: str, table: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Save ``df`` as catalog table ``database.table`` stored at ``path``.
 
-    Creates the database when absent.  Publishing again replaces the rows.
-    Returns the table read back by name.
+    Creates the database when absent.  The rows are written as a new version
+    of the layer at ``path`` and the catalog entry is pointed at it, so
+    publishing again replaces the rows without deleting files under a
+    consumer's feet.  Returns the table read back by name.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    write_layer(df, path, fmt, merge_schema=False)
+    location = VersionedTable(spark, path, fmt).last_commit().path
     name = f"`{database}`.`{table}`"
-    df.write.format(fmt).mode("overwrite").option("path", path).saveAsTable(name)
-    spark.catalog.refreshTable(f"{database}.{table}")
+    # The table is external: dropping its catalog entry leaves its files alone.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(f"{database}.{table}", path=location, source=fmt)
     return spark.table(name)
 
 

@@ -78,10 +78,15 @@ class VersionedTable:
         commit = self.last_commit()
         return commit is not None and commit.batch >= batch
 
-    def commit(self, df: DataFrame, batch: int, watermark: str | None = None) -> Commit:
+    def commit(
+        self, df: DataFrame, batch: int, watermark: str | None = None, partition_by: list[str] | None = None
+    ) -> Commit:
         """Write ``df`` as the state after ``batch`` and record the commit."""
         path = f"{self.root}/versions/{batch:010d}-{uuid.uuid4().hex}"
-        df.write.format(self.fmt).mode("errorifexists").save(path)
+        writer = df.write.format(self.fmt).mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(path)
         record = self.spark.createDataFrame([(batch, path, watermark)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commit_dir)
         return Commit(batch, path, watermark)
