@@ -28,8 +28,14 @@ def baseline(spark, sf0001):
     return {q.__name__: _bag(q(spark, sf0001)) for q in QUERIES}
 
 
-@pytest.mark.parametrize("setting", [("spark.sql.ansi.enabled", "false"), ("spark.sql.session.timeZone", "Asia/Kolkata"),
-                                     ("spark.sql.session.timeZone", "America/New_York")])
+SETTINGS = [
+    ("spark.sql.ansi.enabled", "false"),
+    ("spark.sql.session.timeZone", "Asia/Kolkata"),
+    ("spark.sql.session.timeZone", "America/New_York"),
+]
+
+
+@pytest.mark.parametrize("setting", SETTINGS)
 def test_same_results_under_other_settings(spark, sf0001, baseline, setting):
     name, value = setting
     before = spark.conf.get(name)

@@ -2,8 +2,9 @@
 
 Code tables are small, but "small" is checked rather than assumed: a lookup
 is broadcast only after counting that it holds at most ``max_broadcast_rows``
-rows (all lookups are counted in one job, from Parquet metadata).  Beyond the bound the join is left to Spark's planner, which shuffles
-both sides on the key; adaptive execution can still split skewed keys there.
+rows (all lookups are counted in one job, from Parquet metadata).  Beyond
+the bound the join is left to Spark's planner, which shuffles both sides on
+the key; adaptive execution can still split skewed keys there.
 """
 
 from __future__ import annotations
@@ -121,7 +122,9 @@ def code_report(tables: Mapping[str, DataFrame], key: str = "code") -> DataFrame
                 F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
                 F.count("code").alias("distinct_codes"),
                 F.count_if(F.col("code").isNotNull() & (F.col("n") > 1)).alias("repeated_codes"),
-                F.coalesce(F.sum(F.when(F.col("code").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_codes"),
+                F.coalesce(F.sum(F.when(F.col("code").isNull(), F.col("n"))), F.lit(0))
+                .cast("long")
+                .alias("null_codes"),
             )
         )
     out = parts[0]

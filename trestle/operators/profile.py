@@ -173,9 +173,8 @@ def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
     full = all_pairs.join(F.broadcast(stats), ["i", "j"], "left")
     defined = (F.col("n") >= 2) & (F.col("xlo") < F.col("xhi")) & (F.col("ylo") < F.col("yhi"))
     raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
-    corr = F.when(
-        defined, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-    )
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
+    corr = F.when(defined, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(clamped))
     tri = full.select("i", "j", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), corr.alias("corr"))
     mirrored = tri.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "n", "corr")
     both = tri.unionByName(mirrored)
@@ -198,4 +197,5 @@ def count_rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Rows breaking each named rule (a boolean column), one row per rule."""
     names = list(rules)
     row = df.agg(*[F.count_if(F.coalesce(rules[n], F.lit(False))).alias(f"r{i}") for i, n in enumerate(names)])
-    return _unpivot(row, [F.struct(F.lit(n).alias("rule"), F.col(f"r{i}").alias("violations")) for i, n in enumerate(names)])
+    structs = [F.struct(F.lit(n).alias("rule"), F.col(f"r{i}").alias("violations")) for i, n in enumerate(names)]
+    return _unpivot(row, structs)

@@ -193,7 +193,8 @@ def maintenance_backlog(
     spark: SparkSession, source_dir: str, as_of_year: int = 2025, min_years: int = 50
 ) -> DataFrame:
     """Current bridges with no construction or reconstruction work for ``min_years`` years."""
-    return maintenance_backlog_of(current_gold(spark, source_dir, ["state_code", "year_built", "maintenance_year"]), as_of_year, min_years)
+    current = current_gold(spark, source_dir, ["state_code", "year_built", "maintenance_year"])
+    return maintenance_backlog_of(current, as_of_year, min_years)
 
 
 MAINTENANCE_BACKLOG_SQL = (
@@ -218,7 +219,8 @@ def traffic_growth_by_state_of(current: DataFrame) -> DataFrame:
 
 def traffic_growth_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast growth of daily traffic per state, from current and future traffic."""
-    return traffic_growth_by_state_of(current_gold(spark, source_dir, ["state_code", "daily_traffic", "future_traffic"]))
+    current = current_gold(spark, source_dir, ["state_code", "daily_traffic", "future_traffic"])
+    return traffic_growth_by_state_of(current)
 
 
 TRAFFIC_GROWTH_BY_STATE_SQL = (

@@ -91,7 +91,8 @@ def inspector_demand_by_state_of(current: DataFrame, per_inspector: int = 400) -
 
 def inspector_demand_by_state(spark: SparkSession, source_dir: str, per_inspector: int = 400) -> DataFrame:
     """Inspections a year and inspectors needed per state, for current bridges."""
-    return inspector_demand_by_state_of(current_gold(spark, source_dir, ["state_code", "inspection_months"]), per_inspector)
+    current = current_gold(spark, source_dir, ["state_code", "inspection_months"])
+    return inspector_demand_by_state_of(current, per_inspector)
 
 
 INSPECTOR_DEMAND_BY_STATE_SQL = (

@@ -177,7 +177,8 @@ def budget_priority_list(spark: SparkSession, source_dir: str, budget_share: flo
 
 
 BUDGET_PRIORITY_LIST_SQL = (
-    WITH_CURRENT + ", b AS (SELECT CAST(floor(0.1 * sum(cost_local) FILTER (WHERE cost_local > 0)) AS BIGINT) AS budget "
+    WITH_CURRENT + ", b AS (SELECT CAST(floor(0.1 * sum(cost_local) FILTER (WHERE cost_local > 0)) AS BIGINT) "
+    "AS budget "
     "FROM cur), r AS (SELECT row_number() OVER w AS priority, bridge_id, state_code, risk, cost_local, "
     "CAST(sum(cost_local) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_cost "
     "FROM cur WHERE risk IS NOT NULL AND cost_local > 0 "

@@ -178,7 +178,8 @@ def risk_weight_calibration_of(current: DataFrame) -> DataFrame:
     out = []
     for t, rows in levels.items():
         for r in rows:
-            out.append((t, r[t], int(r["n"]), None if r["w"] is None else int(r["w"]), float(fitted.get((t, r[t]), 0.0))))
+            weight = None if r["w"] is None else int(r["w"])
+            out.append((t, r[t], int(r["n"]), weight, float(fitted.get((t, r[t]), 0.0))))
     schema = "term string, code string, rows bigint, current_weight int, fitted_weight double"
     return spark.createDataFrame(out, schema)
 
@@ -196,7 +197,10 @@ def traffic_forecast_model_of(current: DataFrame) -> DataFrame:
         "daily_traffic",
         F.when(F.col("future_traffic") > 0, F.col("future_traffic")).alias("future_traffic"),
         F.log1p(F.greatest(F.col("daily_traffic"), F.lit(0))).alias("log_daily"),
-        F.when(F.col("traffic_year") > 0, F.col("traffic_year") - 2000).otherwise(F.lit(0)).cast("double").alias("year"),
+        F.when(F.col("traffic_year") > 0, F.col("traffic_year") - 2000)
+        .otherwise(F.lit(0))
+        .cast("double")
+        .alias("year"),
         F.col("lanes").cast("double").alias("lanes"),
         F.col("truck_traffic").cast("double").alias("truck"),
         F.greatest(F.least(F.col("state_code"), F.lit(99)), F.lit(0)).alias("state_idx"),

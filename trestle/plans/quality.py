@@ -241,7 +241,8 @@ LOAD_CODE_TABLES_SQL = " UNION ALL ".join(
 def _quality_sql() -> str:
     unparsable = " OR ".join(f"({c} IS NOT NULL AND ({lenient_sql(c)}) IS NULL)" for c in spec.INTEGER_MEASURES)
     raw = (
-        f"SELECT 'unparsable_integer' AS rule, count(*) FILTER (WHERE {unparsable}) AS violations FROM bridge_inventory "
+        f"SELECT 'unparsable_integer' AS rule, count(*) FILTER (WHERE {unparsable}) AS violations "
+        "FROM bridge_inventory "
         "UNION ALL SELECT 'blank_or_null_cost', count(*) FILTER (WHERE cost IS NULL OR trim(cost) = '') "
         "FROM bridge_inventory UNION ALL SELECT 'repeated_row', "
         "(SELECT count(*) FROM bridge_inventory) - (SELECT count(*) FROM (SELECT DISTINCT * FROM bridge_inventory))"

@@ -59,7 +59,8 @@ def risk_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     States are aggregated first and named afterwards, so the name lookup joins
     one row per state, whatever the size of the inventory.
     """
-    return risk_by_state_of(current_gold(spark, source_dir, ["state_code"]), read_table(spark, source_dir, "state_codes"))
+    current = current_gold(spark, source_dir, ["state_code"])
+    return risk_by_state_of(current, read_table(spark, source_dir, "state_codes"))
 
 
 def risk_by_owner_of(current: DataFrame) -> DataFrame:

@@ -65,4 +65,5 @@ def audit_sample_of(current: DataFrame, fraction: float = 0.01, seed: int = 7) -
 
 def audit_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Repeatable random sample of current bridges (each drawn with probability ``fraction``)."""
-    return audit_sample_of(current_records_of(inventory(spark, source_dir), ["state_code", "structure_number"]), fraction, seed)
+    current = current_records_of(inventory(spark, source_dir), ["state_code", "structure_number"])
+    return audit_sample_of(current, fraction, seed)

@@ -75,7 +75,8 @@ def stream_silver_ingest_at(
 ) -> DataFrame:
     root = root.rstrip("/")
     cleaned = silver_of(read_stream(spark, source_dir, spec.INVENTORY, max_files_per_trigger))
-    _run(cleaned.writeStream.format("parquet").option("path", f"{root}/silver").outputMode("append"), f"{root}/_progress")
+    sink = cleaned.writeStream.format("parquet").option("path", f"{root}/silver").outputMode("append")
+    _run(sink, f"{root}/_progress")
     return spark.read.parquet(f"{root}/silver")
 
 
