@@ -86,3 +86,13 @@ def test_stored_splits_keep_every_row(spark, sf0001, scratch):
     bronze, rejected = raw.store_bronze(spark, sf0001, f"{scratch}/bronze")
     assert _bag(bronze) == _bag(raw.ingest_raw_inventory(spark, sf0001))
     assert rejected.count() == raw.raw_line_quarantine(spark, sf0001).count()
+
+
+def test_catalog_table_and_session_view_read_back(spark, sf0001, scratch):
+    from trestle.sources.layers import register_view
+    from trestle.sources.tables import read_catalog_table
+
+    published = refresh.publish_gold_table(spark, sf0001, f"{scratch}/catalog")
+    assert _bag(read_catalog_table(spark, "bridge.bridge_gold")) == _bag(published)
+    register_view(layers.build_silver(spark, sf0001), "silver_view")
+    assert spark.sql("SELECT count(*) AS n FROM silver_view").first().n == layers.inventory(spark, sf0001).count()
