@@ -48,6 +48,9 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        # Schemas of versions written through this object: reading them back
+        # then needs no footer inference.
+        self._written: dict[str, T.StructType] = {}
 
     @property
     def _commit_dir(self) -> str:
@@ -69,7 +72,11 @@ class VersionedTable:
         """The table as of ``commit`` (None before the first commit)."""
         if commit is None:
             return None
-        return self.spark.read.format(self.fmt).load(commit.path)
+        known = self._written.get(commit.path)
+        reader = self.spark.read.format(self.fmt)
+        if known is not None:
+            reader = reader.schema(known)
+        return reader.load(commit.path)
 
     def current(self) -> DataFrame | None:
         return self.read(self.last_commit())
@@ -87,6 +94,8 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
+        if not partition_by:
+            self._written[path] = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
         record = self.spark.createDataFrame([(batch, path, watermark)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commit_dir)
         return Commit(batch, path, watermark)
