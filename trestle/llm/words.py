@@ -157,3 +157,18 @@ def concatenated_ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     sizes = np.maximum(ends - starts, 0)
     before = np.cumsum(sizes) - sizes
     return np.arange(int(sizes.sum())) - np.repeat(before - starts, sizes)
+
+
+def shingle_sets(part: WordSlice, size: int = 5) -> list[np.ndarray]:
+    """Each text's distinct hashes of ``size`` successive words, sorted.
+
+    A text with fewer words has one shingle, its whole sequence; a text
+    without words has none.
+    """
+    counts = np.diff(part.first)
+    runs = runs_of(part.hashes, size)
+    sets = [np.unique(runs[a : a + n - size + 1]) if n >= size else runs[:0] for a, n in zip(part.first.tolist(), counts.tolist(), strict=False)]
+    for row in np.flatnonzero((counts > 0) & (counts < size)).tolist():
+        a, n = int(part.first[row]), int(counts[row])
+        sets[row] = runs_of(part.hashes[a : a + n], n, stream=100 + n)
+    return sets
