@@ -96,8 +96,11 @@ class WordSlice:
     def prefixes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Words of more than ``length`` bytes and the hash of their first ``length`` bytes."""
         words = np.flatnonzero(self.end - self.start > length)
-        start = self.start[words]
-        return words, scramble((self.sums[start + length] - self.sums[start]) * _POWERS.down[start])
+        return words, self.between(self.start[words], self.start[words] + length)
+
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes between the given positions; a whole word's is that in ``hashes``."""
+        return scramble((self.sums[end] - self.sums[start]) * _POWERS.down[start])
 
 
 def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,11 +125,12 @@ def word_slices(column: pa.Array, rule: WordRule, size: int = SLICE_BYTES) -> It
     while row < last:
         stop = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         stop = min(max(stop, row + 1), last)
-        yield _words(row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row], rule)
+        yield scan_words(data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row], rule, row)
         row = stop
 
 
-def _words(row: int, data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> WordSlice:
+def scan_words(data: np.ndarray, offsets: np.ndarray, rule: WordRule, row: int = 0) -> WordSlice:
+    """The words of the texts that ``offsets`` bound in ``data``."""
     inside = rule.inside[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
