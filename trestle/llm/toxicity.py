@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from trestle.llm.words import PLAIN_WORDS, WordSlice, word_slices
 from trestle.sources.tables import table_path
 
-BUCKETS = 1 << 22
+BUCKETS = 1 << 21
 PREFIXES = (4, 5, 6, 7, 8)
 EXAMPLES = 3000
 TOXIC_FROM = 0.7
