@@ -66,7 +66,7 @@ class TextEncoder:
         whole = iter(self.encode_whole([t for t, words in zip(texts, split, strict=True) if words is None]))
         heads = iter(self.encode_whole([words[0] for words in split if words is not None]))
         coded = [next(whole) if w is None else next(heads) + b"".join(map(known.__getitem__, w[1:])) for w in split]
-        if len(self.once) > self.remembered // 2:
+        if len(self.once) > self.remembered:
             self.once.clear()
         self.once.update((w, known.pop(w)) for w in new)
         if len(known) > self.remembered:
