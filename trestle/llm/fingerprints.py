@@ -67,7 +67,7 @@ def as_text(a: Column) -> Column:
 
 
 def next_documents(docs: DataFrame) -> DataFrame:
-    """``row``, ``next_row`` and ``half``: for each document the one after it by descending ``doc_id``.
+    """``doc_id``, ``row``, ``next_row`` and ``half``: for each document the one after it by descending ``doc_id``.
 
     The last is followed by the first.  ``row`` is a hash of id and text, so
     rows that repeat another share its successor; equal ids follow by that
@@ -86,7 +86,7 @@ def next_documents(docs: DataFrame) -> DataFrame:
     whole = every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     parts = parts.select("part", F.coalesce(F.lead("first").over(every), F.first("first").over(whole)).alias("after"))
     linked = ranged.join(parts, "part")
-    return linked.select("row", F.coalesce("next_row", "after").alias("next_row"), "half")
+    return linked.select("doc_id", "row", F.coalesce("next_row", "after").alias("next_row"), "half")
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,10 +97,12 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(table_path(source_dir, "documents")).select("doc_id", "text")
     follows = reliable_checkpoint(next_documents(docs))
-    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    donors = texts.dropDuplicates(["row"]).join(follows.select(F.col("next_row").alias("row"), F.col("row").alias("to"), "half"), "row")
-    donors = donors.select("to", word_hashes(F.col("text")).alias("words"), F.substring("text", F.lit(1), F.col("half")).alias("start"), "half")
-    donors = donors.select("to", sketch(F.col("words")).alias("next"), "start", "half")
+    # Both joins read the same rows by the same key, so texts are shuffled once.
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    donors = texts.join(follows.select("doc_id", F.col("row").alias("to"), F.col("next_row").alias("row"), "half"), "row")
+    start = F.substring("text", F.lit(1), F.col("half")).alias("start")
+    donors = donors.select("doc_id", "to", word_hashes(F.col("text")).alias("words"), start, "half")
+    donors = donors.select("doc_id", "to", sketch(F.col("words")).alias("next"), "start", "half").dropDuplicates(["to"])
     both = texts.join(donors, texts["row"] == donors["to"])
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - F.col("half")), "start")
     both = both.select("doc_id", "text", edited.alias("edited"), "next")
