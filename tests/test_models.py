@@ -37,13 +37,16 @@ def test_poor_condition_model_beats_base_rate_on_held_out(spark, sf001, current_
     assert auc > 0.55
 
 
-def test_calibrated_weights_track_evaluations_better_on_held_out(spark, sf001):
+def test_calibrated_weights_track_evaluations(spark, sf001):
     weights = models.risk_weight_calibration(spark, sf001).collect()
     fitted = {(r.term, r.code): r.fitted_weight for r in weights}
     assert {r.term for r in weights} == set(models.CALIBRATED_TERMS)
     cur = layers.current_gold(spark, sf001).where(
         F.col("risk").isNotNull() & F.col("structural_eval").between(0, 9)
     ).toPandas()
+    assert all(min(r.fitted_weight for r in weights if r.term == t) == 0 for t in models.CALIBRATED_TERMS)
+    raw = layers.latest_bridge_records(spark, sf001).select("bridge_id", F.col("structural_eval").alias("raw")).toPandas()
+    cur = cur.merge(raw[raw.raw.str.fullmatch(r"\s*[0-9]\s*", na=False)], on="bridge_id")
     target = 9 - cur.structural_eval.to_numpy()
     score = sum(
         cur[col].astype(str).map(lambda c, t=t: fitted.get((t, c), 0.0)).to_numpy()

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from trestle.operators.lookup import RepeatedCodeError, assert_unique_codes
 from trestle.plans import layers, refresh
@@ -96,3 +97,40 @@ def test_catalog_table_and_session_view_read_back(spark, sf0001, scratch):
     assert _bag(read_catalog_table(spark, "bridge.bridge_gold")) == _bag(published)
     register_view(layers.build_silver(spark, sf0001), "silver_view")
     assert spark.sql("SELECT count(*) AS n FROM silver_view").first().n == layers.inventory(spark, sf0001).count()
+
+
+def test_incremental_refresh_takes_later_arrivals(spark, sf0001, scratch):
+    rows = layers.inventory(spark, sf0001)
+    early = F.col("received_at") <= F.lit("2022-05-01").cast("timestamp_ntz")
+    for table in ("owner_codes", "historic_codes", "fracture_codes", "material_codes", "restriction_codes"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{scratch}/src/{table}.parquet")
+    arriving = f"{scratch}/src/bridge_inventory.parquet"
+    rows.where(early).write.parquet(arriving)
+    first = refresh.incremental_gold_refresh_at(spark, f"{scratch}/src", scratch, bounds=[dt.datetime(2020, 7, 1)])
+    assert _bag(first) == _bag(layers.current_gold(spark, f"{scratch}/src"))
+    rows.where(~early).write.mode("append").parquet(arriving)
+    then = refresh.incremental_gold_refresh_at(spark, f"{scratch}/src", scratch, period="year")
+    assert _bag(then) == _bag(layers.current_gold(spark, sf0001))
+
+
+def test_layers_are_stored_and_replaced(spark, sf0001, scratch):
+    from trestle.plans import quality, raw
+
+    for _ in range(2):
+        assert _bag(refresh.store_silver(spark, sf0001, scratch)) == _bag(layers.build_silver(spark, sf0001))
+        assert _bag(refresh.store_gold(spark, sf0001, scratch)) == _bag(layers.build_gold(spark, sf0001))
+        assert _bag(refresh.store_current_records(spark, sf0001, scratch)) == _bag(layers.latest_bridge_records(spark, sf0001))
+        assert _bag(raw.store_raw_inventory(spark, sf0001, f"{scratch}/raw")) == _bag(raw.ingest_raw_inventory(spark, sf0001))
+        invalid = quality.store_valid_silver(spark, sf0001, f"{scratch}/valid")
+        assert invalid.count() == quality.quarantine_invalid_rows(spark, sf0001).count()
+        silver = read_layer(spark, f"{scratch}/valid/silver")
+        assert silver.count() + invalid.count() == layers.inventory(spark, sf0001).count()
+
+
+def test_new_columns_show_after_a_table_is_rewritten(spark, scratch):
+    from trestle.sources.tables import read_table
+
+    spark.range(2).write.parquet(f"{scratch}/t.parquet")
+    assert read_table(spark, scratch, "t").columns == ["id"]
+    spark.range(2).withColumn("more", F.lit(1)).write.mode("overwrite").parquet(f"{scratch}/t.parquet")
+    assert read_table(spark, scratch, "t").columns == ["id", "more"]

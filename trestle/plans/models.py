@@ -20,15 +20,24 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trestle.functions.lenient import rating
 from trestle.plans import spec
 from trestle.plans.condition import POOR_AT, rated_current_gold
-from trestle.plans.layers import current_gold
+from trestle.plans.layers import (
+    GOLD_INPUTS,
+    current_gold,
+    current_records_of,
+    gold_of,
+    inventory,
+    read_code_tables,
+    silver_of,
+)
 from trestle.plans.sampling import sample_draw
 
 AS_OF_YEAR = 2025
@@ -85,17 +94,22 @@ def poor_condition_model_of(rated_gold: DataFrame) -> DataFrame:
         spec.KEY,
         "state_code",
         F.coalesce(_age(), F.lit(0)).cast("double").alias("age"),
+        _age().isNull().cast("double").alias("age_unknown"),
         F.log1p(F.greatest(F.col("daily_traffic"), F.lit(0))).alias("log_traffic"),
-        F.greatest(F.least(F.col("material_code"), F.lit(9)), F.lit(0)).alias("material_idx"),
-        F.greatest(F.least(F.col("design_code"), F.lit(22)), F.lit(0)).alias("design_idx"),
+        F.col("material_code").cast("string").alias("material"),
+        F.col("design_code").cast("string").alias("design"),
         F.col("spans").cast("double").alias("spans"),
         F.when(low.isNotNull(), (low <= POOR_AT).cast("double")).alias("poor"),
         _is_test().alias("held_out"),
     )
     stages = [
+        # Every code that occurs is a category of its own; codes met later share one for unknown ones.
+        StringIndexer(inputCols=["material", "design"], outputCols=["material_idx", "design_idx"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["material_idx", "design_idx"], outputCols=["material_vec", "design_vec"],
                       handleInvalid="keep"),
-        VectorAssembler(inputCols=["age", "log_traffic", "spans", "material_vec", "design_vec"], outputCol="features"),
+        VectorAssembler(
+            inputCols=["age", "age_unknown", "log_traffic", "spans", "material_vec", "design_vec"], outputCol="features"
+        ),
         LogisticRegression(featuresCol="features", labelCol="poor", maxIter=50, regParam=0.01),
     ]
     train = data.where(F.col("poor").isNotNull() & ~F.col("held_out"))
@@ -153,7 +167,7 @@ def risk_weight_calibration_of(current: DataFrame) -> DataFrame:
     weight is 0 and the intercept absorbs the rest.
     """
     spark = current.sparkSession
-    ev = F.col("structural_eval")
+    ev = F.col("recorded_eval")
     scored = current.where(F.col("risk").isNotNull() & (ev >= 0) & (ev <= 9))
     coded = scored.select(
         (F.lit(9) - ev).cast("double").alias("target"),
@@ -175,18 +189,22 @@ def risk_weight_calibration_of(current: DataFrame) -> DataFrame:
     features = VectorAssembler(inputCols=[f"{t}={c}" for t, c in names], outputCol="features").transform(design)
     model = LinearRegression(featuresCol="features", labelCol="target", regParam=0.0, solver="normal").fit(features)
     fitted = dict(zip(names, model.coefficients.toArray().tolist()))
+    least = {t: min(fitted.get((t, r[t]), 0.0) for r in rows) for t, rows in levels.items() if rows}
     out = []
     for t, rows in levels.items():
         for r in rows:
             weight = None if r["w"] is None else int(r["w"])
-            out.append((t, r[t], int(r["n"]), weight, float(fitted.get((t, r[t]), 0.0))))
+            out.append((t, r[t], int(r["n"]), weight, float(fitted.get((t, r[t]), 0.0) - least[t])))
     schema = "term string, code string, rows bigint, current_weight int, fitted_weight double"
     return spark.createDataFrame(out, schema)
 
 
 def risk_weight_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Code weights fitted so that the additive score tracks structural evaluations."""
-    return risk_weight_calibration_of(current_gold(spark, source_dir, ["structural_eval"]))
+    current = current_records_of(inventory(spark, source_dir), [*GOLD_INPUTS, "structural_eval"])
+    # Silver fills unknown evaluations with 0, the worst grade; only recorded ones are a target.
+    current = current.withColumn("recorded_eval", rating("structural_eval"))
+    return risk_weight_calibration_of(gold_of(silver_of(current, report=False), read_code_tables(spark, source_dir), validate=True))
 
 
 def traffic_forecast_model_of(current: DataFrame) -> DataFrame:
@@ -203,11 +221,12 @@ def traffic_forecast_model_of(current: DataFrame) -> DataFrame:
         .alias("year"),
         F.col("lanes").cast("double").alias("lanes"),
         F.col("truck_traffic").cast("double").alias("truck"),
-        F.greatest(F.least(F.col("state_code"), F.lit(99)), F.lit(0)).alias("state_idx"),
+        F.col("state_code").cast("string").alias("state"),
         F.when(known, F.log1p(F.col("future_traffic"))).alias("log_future"),
         _is_test().alias("held_out"),
     )
     stages = [
+        StringIndexer(inputCol="state", outputCol="state_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["state_idx"], outputCols=["state_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["log_daily", "year", "lanes", "truck", "state_vec"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="log_future", regParam=0.001),

@@ -209,6 +209,14 @@ def store_quarantine_split(spark: SparkSession, source_dir: str, root: str) -> t
     return read_layer(spark, f"{root}/valid"), read_layer(spark, f"{root}/quarantine")
 
 
+def store_valid_silver(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write silver from the valid rows and the quarantine of invalid ones; returns the quarantine as stored."""
+    root = (root or new_shared_folder(spark, "validated")).rstrip("/")
+    valid, quarantined = store_quarantine_split(spark, source_dir, root)
+    write_layer(silver_of(valid), f"{root}/silver")
+    return quarantined.select(spec.KEY, spec.EVENT_TIME, "reasons")
+
+
 CODE_REPORT_SCHEMA = T.StructType(
     [
         T.StructField("lookup", T.StringType()),

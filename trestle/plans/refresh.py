@@ -57,6 +57,31 @@ def layer_manifest(spark: SparkSession, source_dir: str, root: str | None = None
     return manifest_of(spark, f"{root.rstrip('/')}/gold")
 
 
+def store_silver(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write the silver layer, replacing its earlier rows; returns it as stored."""
+    return _stored(silver_of(inventory(spark, source_dir)), root or new_shared_folder(spark, "layers"), "silver")
+
+
+def store_gold(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write the gold layer of every submission, replacing its earlier rows; returns it as stored."""
+    return _stored(build_gold(spark, source_dir), root or new_shared_folder(spark, "layers"), "gold")
+
+
+def store_current_records(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert submissions into the stored table of current records; later ones replace earlier ones."""
+    root = (root or new_shared_folder(spark, "layers")).rstrip("/")
+    store = VersionedTable(spark, f"{root}/current_records")
+    last = store.last_commit()
+    merged = merge_latest(store.read(last), inventory(spark, source_dir), spec.KEY, spec.EVENT_TIME)
+    return store.read(store.commit(merged, 0 if last is None else last.batch + 1))
+
+
+def _stored(df: DataFrame, root: str, layer: str) -> DataFrame:
+    path = f"{root.rstrip('/')}/{layer}"
+    write_layer(df, path)
+    return read_layer(df.sparkSession, path)
+
+
 DATABASE = "bridge"
 GOLD_TABLE = "bridge_gold"
 
@@ -90,19 +115,26 @@ def arrival_bounds(inv: DataFrame, period: str = "year") -> list[dt.datetime]:
     return bounds
 
 
-def arrival_batches(inv: DataFrame, bounds: list[dt.datetime]) -> list[tuple[int, DataFrame, str]]:
-    """(batch number, rows, upper bound) for each arrival batch; batches cover all rows."""
-    r = F.col(spec.ARRIVAL_TIME)
-    edges = [None, *bounds, None]
-    out = []
-    for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
+def arrival_batches(inv: DataFrame, bounds: list[dt.datetime], since: str | None = None) -> list[tuple[DataFrame, str | None]]:
+    """(rows, first arrival time not covered) for each batch, from the arrival time ``since`` on.
+
+    Rows without an arrival time come with the first batch.  The last batch is
+    open; its rows may grow in later runs, so it names no upper bound.
+    """
+    arrived = F.col(spec.ARRIVAL_TIME)
+    start = None if since is None else dt.datetime.fromisoformat(since)
+    edges = [start, *[b for b in bounds if start is None or b > start], None]
+    batches = []
+    for lo, hi in zip(edges[:-1], edges[1:], strict=True):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (r >= local_timestamp(lo))
+            cond = cond & (arrived >= local_timestamp(lo))
         if hi is not None:
-            cond = cond & (r < local_timestamp(hi))
-        out.append((i, inv.where(cond), "" if hi is None else hi.isoformat()))
-    return out
+            cond = cond & (arrived < local_timestamp(hi))
+        if not batches:
+            cond = cond | arrived.isNull()
+        batches.append((inv.where(cond), None if hi is None else hi.isoformat()))
+    return batches
 
 
 def incremental_gold_refresh_at(
@@ -118,26 +150,29 @@ def incremental_gold_refresh_at(
     Each batch is reduced to its latest record per bridge (one aggregation),
     cleaned and scored, then merged into the stored table: a record replaces
     the stored one only when its ``submitted_at`` is later.  Every committed
-    batch writes a new version and a commit record; a restart skips committed
-    batches, so replays change nothing.  ``stop_after`` ends the run after that
-    many new batches (to resume later); ``bounds`` overrides the calendar
-    boundaries of ``period``.
+    batch writes a new version and a commit record with the arrival time up to
+    which rows are merged.  A later run goes on from there, that moment
+    included, whatever its batches are: merging a row twice changes nothing,
+    and no arrival is missed.  ``stop_after`` ends the run after that many
+    batches (to resume later); ``bounds`` overrides the calendar boundaries of
+    ``period``.
     """
     tables = sized_tables(read_code_tables(spark, source_dir))
     inv = inventory(spark, source_dir)
     store = VersionedTable(spark, f"{root.rstrip('/')}/current_gold")
-    done = 0
     last = store.last_commit()
     current = store.read(last)
-    for batch, rows, upper in arrival_batches(inv, bounds if bounds is not None else arrival_bounds(inv, period)):
-        if last is not None and batch <= last.batch:
-            continue
-        if stop_after is not None and done >= stop_after:
+    newest = inv.agg(F.max(spec.ARRIVAL_TIME).cast("string")).first()[0]
+    since = None if last is None else last.watermark or None
+    batches = arrival_batches(inv, bounds if bounds is not None else arrival_bounds(inv, period), since)
+    for rows, upper in batches if newest is not None or current is None else []:
+        if stop_after is not None and stop_after <= 0:
             break
         fresh = gold_of(silver_of(latest_records(rows, spec.KEY, spec.EVENT_TIME)), tables, presized=True)
-        last = store.commit(merge_latest(current, fresh, spec.KEY, spec.EVENT_TIME), batch, upper)
+        merged = merge_latest(current, fresh, spec.KEY, spec.EVENT_TIME)
+        last = store.commit(merged, 0 if last is None else last.batch + 1, upper or newest)
         current = store.read(last)
-        done += 1
+        stop_after = None if stop_after is None else stop_after - 1
     if current is None:
         return gold_of(silver_of(inv.where(F.lit(False))), tables, presized=True)
     return current

@@ -41,7 +41,7 @@ def evolve_schema(df: DataFrame, previous: StructType | None) -> DataFrame:
     extra = []
     for f in previous.fields:
         if f.name in current:
-            if current[f.name] != f.dataType:
+            if current[f.name].simpleString() != f.dataType.simpleString():
                 raise ValueError(
                     f"column {f.name!r} changes type from {f.dataType.simpleString()} "
                     f"to {current[f.name].simpleString()}"
@@ -103,10 +103,16 @@ def publish_table(df: DataFrame, database: str, table: str, path: str, fmt: str
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     write_layer(df, path, fmt, merge_schema=False)
-    location = VersionedTable(spark, path, fmt).last_commit().path
+    location = path if fmt == "delta" else VersionedTable(spark, path, fmt).last_commit().path
     name = f"`{database}`.`{table}`"
-    # The table is external: dropping its catalog entry leaves its files alone.
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        if spark.table(name).dtypes == df.dtypes:
+            # Readers always find a table: its entry moves from one version to the next.
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(f"{database}.{table}")
+            return spark.table(name)
+        # The table is external: dropping its catalog entry leaves its files alone.
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(f"{database}.{table}", path=location, source=fmt)
     return spark.table(name)
 

@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 
 from trestle.operators.upsert import merge_earliest, merge_latest, merge_replace
 from trestle.plans import spec
-from trestle.plans.layers import GOLD_SQL, gold_of, silver_of
-from trestle.plans.refresh import gold_code_tables
+from trestle.plans.layers import GOLD_SQL, gold_of, read_code_tables, silver_of
 from trestle.session import new_shared_folder
 from trestle.sources.tables import table_path
 from trestle.sources.versioned import VersionedTable
@@ -85,6 +84,12 @@ def stream_silver_ingest(spark: SparkSession, source_dir: str, root: str | None
     return stream_silver_ingest_at(spark, source_dir, root or new_shared_folder(spark, "stream-silver"))
 
 
+def _rows(store: VersionedTable, like: DataFrame) -> DataFrame:
+    """The stored rows; none, with the stream's columns, before anything arrived."""
+    current = store.current()
+    return store.spark.createDataFrame([], like.schema) if current is None else current
+
+
 def stream_current_inventory_at(
     spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -96,7 +101,7 @@ def stream_current_inventory_at(
 
     arriving = read_stream(spark, source_dir, spec.INVENTORY, max_files_per_trigger)
     _run(arriving.writeStream.foreachBatch(_keyed_sink(store, merge)), f"{root}/_progress")
-    return store.current()
+    return _rows(store, arriving)
 
 
 def stream_current_inventory(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -122,7 +127,7 @@ def stream_daily_submissions_at(
         return merge_replace(current, batch, ["window_start", "state_code"])
 
     _run(rows.writeStream.outputMode("update").foreachBatch(_keyed_sink(store, merge)), f"{root}/_progress")
-    return store.current()
+    return _rows(store, rows)
 
 
 def stream_daily_submissions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -139,7 +144,8 @@ def stream_risk_alerts_at(
 ) -> DataFrame:
     root = root.rstrip("/")
     store = VersionedTable(spark, f"{root}/alerts")
-    tables = gold_code_tables(spark, source_dir)
+    # As for every submission's gold, a code that repeats joins each of its rows; one alert a bridge stays.
+    tables = read_code_tables(spark, source_dir)
     arriving = read_stream(spark, source_dir, spec.INVENTORY, max_files_per_trigger)
     scored = gold_of(silver_of(arriving), tables)
     alerts = scored.where(F.col("risk") >= high_risk).select(spec.KEY, spec.EVENT_TIME, "state_code", "risk")
@@ -148,10 +154,7 @@ def stream_risk_alerts_at(
         return merge_earliest(current, batch, spec.KEY, spec.EVENT_TIME)
 
     _run(alerts.writeStream.foreachBatch(_keyed_sink(store, merge)), f"{root}/_progress")
-    current = store.current()
-    if current is None:
-        return spark.createDataFrame([], alerts.schema)
-    return current
+    return _rows(store, alerts)
 
 
 def stream_risk_alerts(spark: SparkSession, source_dir: str, root: str | None = None, high_risk: int = 12) -> DataFrame:
