@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LONGEST_INTERVAL = 12 * 7000
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -38,9 +40,12 @@ def last_inspection(date_code: Column | str, as_of: dt.date) -> Column:
 
 
 def due_date(date_code: Column | str, months: Column | str, as_of: dt.date) -> Column:
-    """Date the next inspection falls due: last inspection plus the interval."""
+    """Date the next inspection falls due: last inspection plus the interval.
+
+    NULL without an interval, and for one so long that no calendar date holds it.
+    """
     m = _col(months)
-    return F.when(m > 0, F.add_months(last_inspection(date_code, as_of), m))
+    return F.when((m > 0) & (m <= LONGEST_INTERVAL), F.add_months(last_inspection(date_code, as_of), m))
 
 
 def month_index(d: Column) -> Column:

@@ -20,13 +20,9 @@ def quality_report_of(inv: DataFrame, code_tables: dict[str, DataFrame]) -> Data
     any_unparsable = F.lit(False)
     for c in spec.INTEGER_MEASURES:
         any_unparsable = any_unparsable | F.coalesce(is_unparsable(c), F.lit(False))
-    flagged = inv.withColumn("__unparsable", any_unparsable).withColumn(
-        "__blank_cost", F.col("cost").isNull() | is_blank("cost")
-    )
-    gold = gold_of(silver_of(flagged), code_tables)
-    rules = {
-        "unparsable_integer": F.col("__unparsable"),
-        "blank_or_null_cost": F.col("__blank_cost"),
+    # Raw values are judged once a submission, whatever its codes join.
+    raw = {"unparsable_integer": any_unparsable, "blank_or_null_cost": F.col("cost").isNull() | is_blank("cost")}
+    joined = {
         "negative_cost": F.col("cost_local") < 0,
         "owner_miss": F.col("owner_name").isNull(),
         "historic_miss": F.col("historic_name").isNull(),
@@ -35,11 +31,11 @@ def quality_report_of(inv: DataFrame, code_tables: dict[str, DataFrame]) -> Data
         "restriction_miss": F.col("restriction_weight").isNull(),
         "null_risk": F.col("risk").isNull(),
     }
-    per_rule = count_rules(gold, rules)
-    # Copies beyond the first of each distinct row; grouping by every column
-    # combines copies map-side before the shuffle.
+    per_rule = count_rules(inv, raw).unionByName(count_rules(gold_of(silver_of(inv), code_tables), joined))
+    # Copies beyond the first of each distinct row; a hash stands for the
+    # columns beside the key, so only narrow rows are shuffled.
     repeated = (
-        inv.groupBy(*[quoted(c) for c in inv.columns])
+        inv.groupBy(spec.KEY, spec.EVENT_TIME, F.xxhash64(*[quoted(c) for c in inv.columns]))
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("violations"))
         .select(F.lit("repeated_row").alias("rule"), "violations")
