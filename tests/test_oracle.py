@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from trestle.plans import condition, history, inspection, investment, layers, profiling, quality, risk
+from trestle.plans import condition, history, inspection, investment, layers, outlook, profiling, quality, risk, workforce
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -51,6 +51,14 @@ CASES = {
     "overdue_by_owner": (inspection.overdue_by_owner, inspection.OVERDUE_BY_OWNER_SQL),
     "state_scorecard": (condition.state_scorecard, condition.STATE_SCORECARD_SQL),
     "condition_trend_by_state": (condition.condition_trend_by_state, condition.CONDITION_TREND_BY_STATE_SQL),
+    "deterioration_rate_by_material": (condition.deterioration_rate_by_material, condition.DETERIORATION_RATE_BY_MATERIAL_SQL),
+    "multi_year_plan": (investment.multi_year_plan, investment.MULTI_YEAR_PLAN_SQL),
+    "cost_outliers": (investment.cost_outliers, investment.COST_OUTLIERS_SQL),
+    "inspection_capacity": (workforce.inspection_capacity, workforce.INSPECTION_CAPACITY_SQL),
+    "inspection_assignments": (workforce.inspection_assignments, workforce.INSPECTION_ASSIGNMENTS_SQL),
+    "years_until_poor": (outlook.years_until_poor, outlook.YEARS_UNTIL_POOR_SQL),
+    "risk_score_validation": (outlook.risk_score_validation, outlook.RISK_SCORE_VALIDATION_SQL),
+    "risk_history": (outlook.risk_history, outlook.RISK_HISTORY_SQL),
 }
 
 

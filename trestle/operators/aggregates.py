@@ -25,8 +25,8 @@ def exact_sum(c: Column | str) -> Column:
 
 
 def yearly_inspections(count: Column, months: Column) -> Column:
-    """12 / months inspections a year for each of ``count`` bridges, as a decimal."""
-    return count.cast("decimal(20,0)") * F.lit(12) / months.cast("decimal(10,0)")
+    """12 / months inspections a year for each of ``count`` bridges, to 25 decimal places."""
+    return count.cast("decimal(28,18)") * F.lit(12) / months.cast("decimal(10,0)")
 
 
 def inspection_load(df: DataFrame, group: Sequence[str], months: str, per_inspector: int) -> DataFrame:

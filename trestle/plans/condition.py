@@ -15,6 +15,8 @@ from trestle.plans import spec
 from trestle.sources.tables import read_table
 from trestle.plans.inspection import DEFAULT_AS_OF, due_sql, overdue_flag, with_due_dates
 from trestle.plans.layers import (
+    CURRENT_GOLD_SQL,
+    CURRENT_RECORDS_SQL,
     GOLD_INPUTS,
     WITH_CURRENT,
     WITH_GOLD,
@@ -23,6 +25,7 @@ from trestle.plans.layers import (
     current_records_of,
     gold_of,
     inventory,
+    lenient_sql,
     read_code_tables,
     silver_of,
     state_names,
@@ -40,14 +43,19 @@ def with_ratings(records: DataFrame) -> DataFrame:
     )
 
 
-def rated_current_gold(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
+def rated_current_gold(
+    spark: SparkSession, source_dir: str, columns: list[str] | None = None, built: bool = False
+) -> DataFrame:
     """Current gold plus the known ratings of the same current records.
 
     ``columns`` names the raw columns needed beyond gold's inputs and the two
-    ratings; None keeps every column.
+    ratings; None keeps every column.  ``built`` adds ``__built``, the year
+    built where it is known (silver shows 0 for unknown ones).
     """
     needed = None if columns is None else [*GOLD_INPUTS, "superstructure", "substructure", *columns]
     current = with_ratings(current_records_of(inventory(spark, source_dir), needed))
+    if built:
+        current = current.withColumn("__built", lenient_int("year_built"))
     return gold_of(silver_of(current, report=columns is None), read_code_tables(spark, source_dir), validate=True)
 
 
@@ -69,14 +77,14 @@ def poor_condition_bridges(spark: SparkSession, source_dir: str, poor_at: int =
     )
 
 
-def _rating_sql(c: str) -> str:
+def rating_sql(c: str) -> str:
     return f"CASE WHEN regexp_matches({c}, '^\\s*[0-9]\\s*$') THEN CAST(trim({c}) AS INTEGER) END"
 
 
 POOR_CONDITION_BRIDGES_SQL = (
     "WITH cur AS (SELECT * FROM bridge_inventory QUALIFY row_number() OVER (PARTITION BY bridge_id "
-    f"ORDER BY submitted_at DESC) = 1), r AS (SELECT bridge_id, state_code, {_rating_sql('superstructure')} AS sp, "
-    f"{_rating_sql('substructure')} AS sb FROM cur) SELECT bridge_id, state_code, sp AS superstructure, "
+    f"ORDER BY submitted_at DESC) = 1), r AS (SELECT bridge_id, state_code, {rating_sql('superstructure')} AS sp, "
+    f"{rating_sql('substructure')} AS sb FROM cur) SELECT bridge_id, state_code, sp AS superstructure, "
     "sb AS substructure, least(sp, sb) AS lowest_rating FROM r WHERE least(sp, sb) <= 4"
 )
 
@@ -100,8 +108,8 @@ def condition_by_material(spark: SparkSession, source_dir: str) -> DataFrame:
 
 CONDITION_BY_MATERIAL_SQL = (
     "WITH c AS (SELECT * FROM bridge_inventory QUALIFY row_number() OVER (PARTITION BY bridge_id "
-    f"ORDER BY submitted_at DESC) = 1), r AS (SELECT bridge_id, {_rating_sql('superstructure')} AS sp, "
-    f"{_rating_sql('substructure')} AS sb FROM c), " + WITH_CURRENT[len("WITH "):]
+    f"ORDER BY submitted_at DESC) = 1), r AS (SELECT bridge_id, {rating_sql('superstructure')} AS sp, "
+    f"{rating_sql('substructure')} AS sb FROM c), " + WITH_CURRENT[len("WITH "):]
     + "SELECT material_name, count(*) AS bridges, count(least(sp, sb)) AS rated, "
     "count(*) FILTER (WHERE least(sp, sb) <= 4) AS poor, "
     "CASE WHEN count(least(sp, sb)) > 0 THEN (count(*) FILTER (WHERE least(sp, sb) <= 4)) / count(least(sp, sb)) END "
@@ -129,8 +137,8 @@ def condition_drops(spark: SparkSession, source_dir: str, threshold: int = 2) ->
 CONDITION_DROPS_SQL = (
     "WITH d AS (SELECT DISTINCT * FROM bridge_inventory), p AS (SELECT bridge_id, submitted_at, "
     "lag(submitted_at) OVER w AS prev_submitted_at, "
-    f"lag({_rating_sql('superstructure')}) OVER w - {_rating_sql('superstructure')} AS superstructure_drop, "
-    f"lag({_rating_sql('substructure')}) OVER w - {_rating_sql('substructure')} AS substructure_drop "
+    f"lag({rating_sql('superstructure')}) OVER w - {rating_sql('superstructure')} AS superstructure_drop, "
+    f"lag({rating_sql('substructure')}) OVER w - {rating_sql('substructure')} AS substructure_drop "
     "FROM d WINDOW w AS (PARTITION BY bridge_id ORDER BY submitted_at)) "
     "SELECT bridge_id, prev_submitted_at, submitted_at, superstructure_drop, substructure_drop FROM p "
     "WHERE prev_submitted_at IS NOT NULL AND (superstructure_drop >= 2 OR substructure_drop >= 2)"
@@ -172,11 +180,24 @@ def deterioration_rate_by_material_of(rated_gold_raw: DataFrame) -> DataFrame:
 
 def deterioration_rate_by_material(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares fall of superstructure condition per year of age, per material."""
-    needed = [*GOLD_INPUTS, "superstructure", "substructure", "year_built"]
-    current = with_ratings(current_records_of(inventory(spark, source_dir), needed))
-    current = current.withColumn("__built", lenient_int("year_built"))
-    tables = read_code_tables(spark, source_dir)
-    return deterioration_rate_by_material_of(gold_of(silver_of(current, report=False), tables, validate=True))
+    return deterioration_rate_by_material_of(rated_current_gold(spark, source_dir, ["year_built"], built=True))
+
+
+DETERIORATION_RATE_BY_MATERIAL_SQL = f"""
+SELECT material_name, n, CASE WHEN spread > 0 THEN slope END AS slope, CASE WHEN spread > 0 THEN level END AS intercept
+FROM (
+    SELECT material_name, count(*) AS n, max(age) - min(age) AS spread,
+           regr_slope(rating, age) AS slope, regr_intercept(rating, age) AS level
+    FROM (
+        SELECT material_name, rating, year(submitted_at) - built AS age
+        FROM ({CURRENT_GOLD_SQL}) g JOIN (
+            SELECT bridge_id, {lenient_sql('year_built')} AS built, {rating_sql('superstructure')} AS rating
+            FROM ({CURRENT_RECORDS_SQL})
+        ) USING (bridge_id)
+        WHERE built BETWEEN 1800 AND year(submitted_at) AND rating IS NOT NULL
+    ) GROUP BY material_name
+) WHERE n >= 2
+"""
 
 
 def maintenance_backlog_of(current: DataFrame, as_of_year: int = 2025, min_years: int = 50) -> DataFrame:
@@ -316,8 +337,8 @@ def condition_trend_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 CONDITION_TREND_BY_STATE_SQL = (
     "WITH d AS (SELECT DISTINCT bridge_id, submitted_at, state_code, superstructure, substructure "
-    f"FROM bridge_inventory), r AS (SELECT state_code, year(submitted_at) AS year, {_rating_sql('superstructure')} "
-    f"AS sp, {_rating_sql('substructure')} AS sb FROM d) SELECT state_code, CAST(year AS INTEGER) AS year, "
+    f"FROM bridge_inventory), r AS (SELECT state_code, year(submitted_at) AS year, {rating_sql('superstructure')} "
+    f"AS sp, {rating_sql('substructure')} AS sb FROM d) SELECT state_code, CAST(year AS INTEGER) AS year, "
     "count(*) AS records, avg(sp) AS avg_superstructure, avg(sb) AS avg_substructure, "
     "count(*) FILTER (WHERE least(sp, sb) <= 4) AS poor_records FROM r GROUP BY 1, 2"
 )
@@ -326,8 +347,8 @@ CONDITION_TREND_BY_STATE_SQL = (
 def _scorecard_sql() -> str:
     return (
         "WITH c AS (SELECT * FROM bridge_inventory QUALIFY row_number() OVER (PARTITION BY bridge_id "
-        f"ORDER BY submitted_at DESC) = 1), r AS (SELECT bridge_id, least({_rating_sql('superstructure')}, "
-        f"{_rating_sql('substructure')}) AS low FROM c), " + WITH_CURRENT[len("WITH "):]
+        f"ORDER BY submitted_at DESC) = 1), r AS (SELECT bridge_id, least({rating_sql('superstructure')}, "
+        f"{rating_sql('substructure')}) AS low FROM c), " + WITH_CURRENT[len("WITH "):]
         + ", names AS (SELECT code, min(name) AS name FROM state_codes GROUP BY code), "
         f"f AS (SELECT cur.*, r.low, {due_sql(DEFAULT_AS_OF)} AS due FROM cur JOIN r USING (bridge_id)) "
         "SELECT f.state_code, n.name AS state_name, count(*) AS bridges, avg(risk) AS avg_risk, "

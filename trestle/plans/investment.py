@@ -16,8 +16,16 @@ from pyspark.sql import functions as F
 from trestle.functions.calendar import inspection_full_year
 from trestle.operators.aggregates import exact_sum
 from trestle.operators.lookup import broadcast_if_small
-from trestle.operators.ordering import running_total
-from trestle.plans.layers import WITH_CURRENT, WITH_GOLD, build_gold, current_gold, state_names
+from trestle.operators.ordering import running_total, running_total_within
+from trestle.plans.layers import (
+    CURRENT_SILVER_SQL,
+    WITH_CURRENT,
+    WITH_GOLD,
+    build_gold,
+    current_gold,
+    current_silver,
+    state_names,
+)
 from trestle.session import reliable_checkpoint
 from trestle.sources.tables import read_table
 
@@ -185,3 +193,71 @@ BUDGET_PRIORITY_LIST_SQL = (
     "WINDOW w AS (ORDER BY risk DESC, cost_local ASC, bridge_id ASC)) "
     "SELECT r.* FROM r, b WHERE r.cumulative_cost <= b.budget"
 )
+
+
+def multi_year_plan_of(current: DataFrame, years: int = 5) -> DataFrame:
+    funded = current.where(F.col(COST) > 0).select("state_code", "bridge_id", "risk", COST)
+    order = [F.col("risk").desc_nulls_last(), F.col(COST), F.col("bridge_id")]
+    ranked = running_total_within(funded, ["state_code"], order, COST, "cumulative_cost", "priority", "state_total")
+    # The smallest year whose instalments cover the running cost, in whole numbers.
+    year = F.expr(f"CAST((CAST(cumulative_cost AS DECIMAL(28, 0)) * {int(years)} + state_total - 1) DIV state_total AS INT)")
+    return ranked.select("state_code", "priority", "bridge_id", "risk", COST, "cumulative_cost", year.alias("budget_year"))
+
+
+def multi_year_plan(spark: SparkSession, source_dir: str, years: int = 5) -> DataFrame:
+    """The year in which each bridge is paid for when its state spends equal yearly budgets, highest risk first."""
+    return multi_year_plan_of(current_gold(spark, source_dir, ["state_code"]), years)
+
+
+MULTI_YEAR_PLAN_SQL = f"""
+{WITH_CURRENT}, r AS (
+    SELECT state_code, row_number() OVER w AS priority, bridge_id, risk, cost_local,
+           CAST(sum(cost_local) OVER (w ROWS UNBOUNDED PRECEDING) AS BIGINT) AS cumulative_cost,
+           sum(cost_local) OVER (PARTITION BY state_code) AS total
+    FROM cur WHERE cost_local > 0
+    WINDOW w AS (PARTITION BY state_code ORDER BY risk DESC NULLS LAST, cost_local, bridge_id)
+)
+SELECT * EXCLUDE total, CAST((cumulative_cost * 5 + total - 1) // total AS INTEGER) AS budget_year FROM r
+"""
+
+
+def cost_outliers_of(current: DataFrame, reach: float = 3) -> DataFrame:
+    """Rows whose cost lies further outside the quartiles of state and material than ``reach`` quartile ratios.
+
+    Quartiles are exact: equal costs are counted first, and running counts over
+    the distinct costs are spread over tasks however many bridges a peer group has.
+    """
+    peers = ["state_code", "material_code"]
+    known = reliable_checkpoint(current.where(F.col(COST) > 0).select("bridge_id", *peers, COST))
+    counts = known.groupBy(*peers, COST).agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_total_within(counts, peers, [F.col(COST)], "n", "up_to", "row", "peers")
+    quartile = lambda q: F.min(F.when(F.col("up_to") * 4 >= F.col("peers") * q, F.col(COST)))
+    bounds = ranked.groupBy(*[F.col(c).alias(f"peer_{c}") for c in peers]).agg(
+        F.max("peers").alias("peers"), quartile(1).alias("lower_quartile"), quartile(3).alias("upper_quartile")
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"peer_{c}")) for c in peers]
+    lower, upper, cost = F.col("lower_quartile"), F.col("upper_quartile"), F.col(COST)
+    limit = F.pow(upper / lower, F.lit(float(reach)))
+    side = F.when(cost / upper > limit, "high").when(lower / cost > limit, "low")
+    judged = known.join(broadcast_if_small(bounds), same).withColumn("side", side).where("side IS NOT NULL")
+    return judged.select("bridge_id", *peers, COST, "side", "peers", "lower_quartile", "upper_quartile")
+
+
+def cost_outliers(spark: SparkSession, source_dir: str, reach: float = 3) -> DataFrame:
+    """Current bridges whose cost lies far outside that of their peers, for checking entry errors."""
+    return cost_outliers_of(current_silver(spark, source_dir, ["state_code", "material_code"]), reach)
+
+
+COST_OUTLIERS_SQL = f"""
+WITH c AS (SELECT bridge_id, state_code, material_code, cost_local FROM ({CURRENT_SILVER_SQL}) WHERE cost_local > 0),
+q AS (
+    SELECT state_code, material_code, count(*) AS peers, quantile_disc(cost_local, 0.25) AS lower_quartile,
+           quantile_disc(cost_local, 0.75) AS upper_quartile FROM c GROUP BY state_code, material_code
+), s AS (
+    SELECT *, CASE WHEN cost_local / upper_quartile > pow(upper_quartile / lower_quartile, 3) THEN 'high'
+                   WHEN lower_quartile / cost_local > pow(upper_quartile / lower_quartile, 3) THEN 'low' END AS side
+    FROM c JOIN q USING (state_code, material_code)
+)
+SELECT bridge_id, state_code, material_code, cost_local, side, peers, lower_quartile, upper_quartile
+FROM s WHERE side IS NOT NULL
+"""

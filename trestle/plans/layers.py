@@ -113,6 +113,15 @@ def latest_bridge_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_records_of(inventory(spark, source_dir))
 
 
+def current_silver(spark: SparkSession, source_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Silver of each bridge's current record, for questions that need no code table.
+
+    Of the raw columns only ``columns`` and those of silver's derived columns are read.
+    """
+    needed = ["inspection_date", "cost", *columns]
+    return silver_of(current_records_of(inventory(spark, source_dir), needed), report=False)
+
+
 def current_gold(spark: SparkSession, source_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Gold of each bridge's current record: one row per bridge.
 
@@ -189,7 +198,8 @@ CURRENT_RECORDS_SQL = (
 )
 SILVER_SQL = _silver_select("bridge_inventory")
 GOLD_SQL = _gold_select(SILVER_SQL)
-CURRENT_GOLD_SQL = _gold_select(_silver_select(f"({CURRENT_RECORDS_SQL})"))
+CURRENT_SILVER_SQL = _silver_select(f"({CURRENT_RECORDS_SQL})")
+CURRENT_GOLD_SQL = _gold_select(CURRENT_SILVER_SQL)
 # Common table expressions for questions asked of gold or of current gold.
 WITH_GOLD = f"WITH gold AS ({GOLD_SQL}) "
 WITH_CURRENT = f"WITH cur AS ({CURRENT_GOLD_SQL}) "

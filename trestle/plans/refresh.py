@@ -7,10 +7,12 @@ none, a fresh folder under the session's ``spark.checkpoint.dir`` is used.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trestle.operators.columns import sanitize_names
 from trestle.operators.records import latest_records
 from trestle.operators.upsert import merge_latest
 from trestle.plans import spec
@@ -18,8 +20,10 @@ from trestle.functions.calendar import local_timestamp
 from trestle.operators.lookup import sized_tables
 from trestle.plans.layers import build_gold, gold_of, inventory, read_code_tables, silver_of, validated_code_tables
 from trestle.session import new_shared_folder
+from trestle.sources.files import read_lookups
 from trestle.sources.layers import layer_manifest as manifest_of
 from trestle.sources.layers import publish_table, read_layer, write_layer
+from trestle.sources.tables import read_catalog_table
 from trestle.sources.versioned import VersionedTable
 
 
@@ -82,6 +86,20 @@ def _stored(df: DataFrame, root: str, layer: str) -> DataFrame:
     return read_layer(df.sparkSession, path)
 
 
+def store_gold_from_sources(
+    spark: SparkSession, inventory_table: str, code_files: Mapping[str, str], root: str | None = None
+) -> DataFrame:
+    """Store silver and gold of a catalog table and semicolon-separated code files; returns gold as stored.
+
+    The table's column names may hold spaces or punctuation that storage
+    formats refuse; they are made safe first.  ``code_files`` maps each name
+    in ``spec.CODE_SCHEMAS`` to its file or folder.
+    """
+    root = root or new_shared_folder(spark, "layers")
+    silver = _stored(silver_of(sanitize_names(read_catalog_table(spark, inventory_table))), root, "silver")
+    return _stored(gold_of(silver, read_lookups(spark, code_files, schemas=spec.CODE_SCHEMAS)), root, "gold")
+
+
 DATABASE = "bridge"
 GOLD_TABLE = "bridge_gold"
 

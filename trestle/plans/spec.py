@@ -71,3 +71,12 @@ INVENTORY = "bridge_inventory"
 KEY = "bridge_id"
 EVENT_TIME = "submitted_at"
 ARRIVAL_TIME = "received_at"
+
+# Declared columns of the code files that gold joins.
+CODE_SCHEMAS = {
+    "owner_codes": "code int, name string",
+    "historic_codes": "code int, name string",
+    "fracture_codes": "code string, weight int",
+    "material_codes": "code int, name string, weight int",
+    "restriction_codes": "code string, weight int",
+}

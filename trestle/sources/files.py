@@ -18,10 +18,15 @@ def read_csv(
 ) -> DataFrame:
     """Scan delimited files with a header.
 
+    Fields may be quoted, with quotes in them doubled and line breaks kept; an
+    empty field is NULL, a quoted empty one is empty text.
+
     With a ``schema`` no inference pass runs; without one, types are inferred
     (one extra pass over the data, acceptable for small lookups only).
     """
     reader = spark.read.option("header", header).option("sep", sep).option("encoding", encoding)
+    # A NULL marker that no text holds: otherwise quoted empty text would count as NULL too.
+    reader = reader.option("escape", '"').option("multiLine", True).option("nullValue", "\0")
     if schema is not None:
         reader = reader.schema(schema)
     else:
