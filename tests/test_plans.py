@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from trestle.plans import history, investment, layers, risk
+from trestle.plans import condition, history, investment, layers, models, risk
 
 
 def _plan(df) -> str:
@@ -61,3 +61,14 @@ def test_no_python_in_gold_questions(spark, sf001):
     for df in (layers.build_gold(spark, sf001), investment.investment_rollup(spark, sf001)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_submission_pairs_shuffle_rows_once(spark, sf001):
+    for df in (history.submission_changes(spark, sf001), condition.condition_drops(spark, sf001)):
+        assert _plan(df).count("Exchange hashpartitioning") == 1
+
+
+def test_model_answers_read_current_gold_once(spark, sf001):
+    for df in (models.bridge_segments(spark, sf001), models.poor_condition_model(spark, sf001)):
+        plan = _plan(df)
+        assert plan.count("SortMergeJoin") == 0

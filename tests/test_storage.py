@@ -134,3 +134,22 @@ def test_new_columns_show_after_a_table_is_rewritten(spark, scratch):
     assert read_table(spark, scratch, "t").columns == ["id"]
     spark.range(2).withColumn("more", F.lit(1)).write.mode("overwrite").parquet(f"{scratch}/t.parquet")
     assert read_table(spark, scratch, "t").columns == ["id", "more"]
+
+
+def test_additions_are_merged_by_readers_and_now_and_then_stored(spark, scratch):
+    from trestle.operators.records import latest_records
+    from trestle.sources import versioned
+
+    def merge(rows):
+        return latest_records(rows, "k", "t")
+
+    store = versioned.VersionedTable(spark, scratch)
+    assert store.merged(merge) is None
+    batches = versioned.MERGE_AFTER + 2
+    for batch in range(batches):
+        # Each batch renews key 0, repeats an old record of key 1 and brings a key of its own.
+        rows = [(0, batch, "new"), (1, 100 - batch, f"{batch}"), (10 + batch, 0, "own")]
+        store.add(spark.createDataFrame(rows, "k int, t int, v string"), batch, merge)
+    want = [(0, batches - 1, "new"), (1, 100, "0"), *[(10 + b, 0, "own") for b in range(batches)]]
+    assert sorted(map(tuple, store.merged(merge).collect())) == want
+    assert len(store._parts()) == 2

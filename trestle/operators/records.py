@@ -9,9 +9,9 @@ Scale notes:
 * ``distinct_records`` and ``latest_records`` are aggregations with map-side
   partial aggregation, so repeated copies and hot keys collapse inside each
   map task before the shuffle; no key ever sends all its rows to one task.
-* ``successive_pairs`` needs each key's distinct records in order.  It runs
-  after de-duplication and measures the largest key first: ordinary keys use
-  a window partitioned by key; when a key could exceed a row budget, a
+* ``successive_pairs`` needs each key's records in order and passes over copies
+  there, so rows are shuffled once.  It measures the largest key first: ordinary
+  keys use a window partitioned by key; when a key could exceed a row budget, a
   range-partitioned, numbered layout splits it over many tasks instead.
 """
 
@@ -68,9 +68,8 @@ def successive_pairs(
     """Pair every record with its predecessor of the same key.
 
     Returns ``key``, then ``order`` and each of ``columns``, then their
-    ``prev_`` counterparts.  The first record of a key has no row.  Expects one
-    record per (key, order), e.g. the output of ``distinct_records`` when
-    (key, order) identifies a record.
+    ``prev_`` counterparts.  The first record of a key has no row.  Rows that
+    share key and order must be copies; they count as one record.
 
     The largest key is measured first, on ``sizing`` (a cheaper frame whose
     key counts bound those of ``df``, such as the rows before de-duplication;
@@ -95,7 +94,7 @@ def window_pairs(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
         *[quoted(c) for c in cols],
         *[F.lag(quoted(c)).over(w).alias(f"prev_{c}") for c in cols],
     )
-    return lagged.where(F.col(f"prev_{cols[0]}").isNotNull())
+    return lagged.where(F.col(f"prev_{cols[0]}") < quoted(cols[0]))
 
 
 def ranged_pairs(df: DataFrame, key: str, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -134,7 +133,8 @@ def ranged_pairs(df: DataFrame, key: str, cols: Sequence[str], partitions: int |
         quoted(key).alias("__prev_key"),
         *[quoted(c).alias(f"prev_{c}") for c in cols],
     )
-    pairs = current.join(previous, "__prev").where(F.col("__prev_key") == quoted(key))
+    same_key = F.col("__prev_key") == quoted(key)
+    pairs = current.join(previous, "__prev").where(same_key & (F.col(f"prev_{order}") < quoted(order)))
     return pairs.select(quoted(key), *[quoted(c) for c in cols], *[F.col(f"prev_{c}") for c in cols])
 
 

@@ -120,7 +120,7 @@ CONDITION_BY_MATERIAL_SQL = (
 def condition_drops_of(inv: DataFrame, threshold: int = 2, max_key_rows: int = DEFAULT_MAX_KEY_ROWS) -> DataFrame:
     ratings = ["superstructure", "substructure"]
     inv = inv.select(spec.KEY, spec.EVENT_TIME, *ratings)
-    pairs = successive_pairs(distinct_records(inv), spec.KEY, spec.EVENT_TIME, ratings, max_key_rows, sizing=inv)
+    pairs = successive_pairs(inv, spec.KEY, spec.EVENT_TIME, ratings, max_key_rows)
     drop_super = (rating("prev_superstructure") - rating("superstructure")).alias("superstructure_drop")
     drop_sub = (rating("prev_substructure") - rating("substructure")).alias("substructure_drop")
     out = pairs.select(

@@ -41,8 +41,7 @@ LATEST_BRIDGE_RECORDS_SQL = (
 
 def submission_changes_of(inv: DataFrame, max_key_rows: int = DEFAULT_MAX_KEY_ROWS) -> DataFrame:
     compared = [c for c in inv.columns if c not in UNCOMPARED]
-    records = distinct_records(inv)
-    pairs = successive_pairs(records, spec.KEY, spec.EVENT_TIME, compared, max_key_rows, sizing=inv)
+    pairs = successive_pairs(inv, spec.KEY, spec.EVENT_TIME, compared, max_key_rows)
     return pairs.select(
         spec.KEY,
         F.col(f"prev_{spec.EVENT_TIME}").alias("prev_submitted_at"),

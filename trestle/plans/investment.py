@@ -10,7 +10,7 @@ import datetime as dt
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trestle.functions.calendar import inspection_full_year
@@ -164,7 +164,12 @@ def budget_priority_list_of(current: DataFrame, budget_share: float = 0.1) -> Da
     positive_total = positive.agg(exact_sum(c).alias("t")).first()["t"]
     # Exact rational product, so the floor matches decimal arithmetic.
     budget = math.floor(Fraction(str(budget_share)) * int(positive_total or 0))
-    candidates = positive.where(F.col("risk").isNotNull())
+    # Only rows down to the risk at which the money ends are put in order.
+    dearer = Window.partitionBy(F.lit(0)).orderBy(F.col("risk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    per_risk = positive.where(F.col("risk").isNotNull()).groupBy("risk").agg(exact_sum(c).alias("cost"))
+    per_risk = per_risk.select("risk", F.coalesce(F.sum("cost").over(dearer), F.lit(0)).alias("before"))
+    lowest = per_risk.where(F.col("before") < F.lit(budget)).agg(F.min("risk")).first()[0]
+    candidates = positive.where(F.col("risk") >= F.lit(lowest))
     ranked = running_total(
         candidates,
         order=[F.col("risk").desc(), F.col(COST).asc(), F.col("bridge_id").asc()],

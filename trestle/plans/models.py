@@ -17,6 +17,9 @@ independent of partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -64,22 +67,22 @@ def bridge_segments_of(current: DataFrame, k: int = 6) -> DataFrame:
         F.when(F.col("spans") > 0, F.col("spans")).alias("spans"),
         "risk",
     )
-    complete = feats.dropna(subset=["age", "daily_traffic", "lanes", "spans", "risk"]).withColumn(
-        "log_traffic", F.log1p("daily_traffic")
-    )
+    measures = ["age", "daily_traffic", "lanes", "spans", "risk"]
+    complete = reduce(and_, [F.col(c).isNotNull() for c in measures])
+    known = {f"known_{c}": F.coalesce(F.col(c), F.lit(0)) for c in measures}
+    known["known_daily_traffic"] = F.log1p(known["known_daily_traffic"])
+    feats = feats.withColumns(known)
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=["age", "log_traffic", "lanes", "spans", "risk"], outputCol="raw"),
+            VectorAssembler(inputCols=list(known), outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment", maxIter=30),
         ]
     )
-    model = pipeline.fit(complete)
-    segmented = model.transform(complete).select(spec.KEY, F.col("segment").cast("int").alias("segment"))
-    # Bridges lacking a feature keep their row with a NULL segment.
-    return feats.join(segmented, spec.KEY, "left").select(
-        spec.KEY, "state_code", "age", "daily_traffic", "lanes", "spans", "risk", "segment"
-    )
+    model = pipeline.fit(feats.where(complete))
+    # Bridges lacking a measure keep their row with a NULL segment.
+    segment = F.when(complete, F.col("segment").cast("int")).alias("segment")
+    return model.transform(feats).select(spec.KEY, "state_code", *measures, segment)
 
 
 def bridge_segments(spark: SparkSession, source_dir: str, k: int = 6) -> DataFrame:
@@ -114,21 +117,13 @@ def poor_condition_model_of(rated_gold: DataFrame) -> DataFrame:
     ]
     train = data.where(F.col("poor").isNotNull() & ~F.col("held_out"))
     model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(data.withColumn("poor", F.coalesce(F.col("poor"), F.lit(0.0))))
-    labels = data.select(spec.KEY, F.col("poor").alias("label"))
-    return scored.select(
+    return model.transform(data).select(
         spec.KEY,
         "state_code",
+        (F.col("poor") == 1.0).alias("poor"),
         vector_to_array("probability")[1].alias("poor_probability"),
         (F.col("prediction") > 0.5).alias("predicted_poor"),
         "held_out",
-    ).join(labels, spec.KEY).select(
-        spec.KEY,
-        "state_code",
-        (F.col("label") == 1.0).alias("poor"),
-        "poor_probability",
-        "predicted_poor",
-        "held_out",
     )
 
 

@@ -155,6 +155,10 @@ def arrival_batches(inv: DataFrame, bounds: list[dt.datetime], since: str | None
     return batches
 
 
+def latest_by_bridge(rows: DataFrame) -> DataFrame:
+    return latest_records(rows, spec.KEY, spec.EVENT_TIME)
+
+
 def incremental_gold_refresh_at(
     spark: SparkSession,
     source_dir: str,
@@ -166,10 +170,10 @@ def incremental_gold_refresh_at(
     """Merge arrival batches into stored current gold; resumable and idempotent.
 
     Each batch is reduced to its latest record per bridge (one aggregation),
-    cleaned and scored, then merged into the stored table: a record replaces
-    the stored one only when its ``submitted_at`` is later.  Every committed
-    batch writes a new version and a commit record with the arrival time up to
-    which rows are merged.  A later run goes on from there, that moment
+    cleaned and scored, then added to the stored table, of which readers see
+    each bridge's record with the latest ``submitted_at``.  Every batch stores
+    its own rows and a commit record with the arrival time up to which rows
+    are merged.  A later run goes on from there, that moment
     included, whatever its batches are: merging a row twice changes nothing,
     and no arrival is missed.  ``stop_after`` ends the run after that many
     batches (to resume later); ``bounds`` overrides the calendar boundaries of
@@ -179,21 +183,18 @@ def incremental_gold_refresh_at(
     inv = inventory(spark, source_dir)
     store = VersionedTable(spark, f"{root.rstrip('/')}/current_gold")
     last = store.last_commit()
-    current = store.read(last)
     newest = inv.agg(F.max(spec.ARRIVAL_TIME).cast("string")).first()[0]
     since = None if last is None else last.watermark or None
     batches = arrival_batches(inv, bounds if bounds is not None else arrival_bounds(inv, period), since)
-    for rows, upper in batches if newest is not None or current is None else []:
+    for rows, upper in batches if newest is not None or last is None else []:
         if stop_after is not None and stop_after <= 0:
             break
-        fresh = gold_of(silver_of(latest_records(rows, spec.KEY, spec.EVENT_TIME)), tables, presized=True)
-        merged = merge_latest(current, fresh, spec.KEY, spec.EVENT_TIME)
-        last = store.commit(merged, 0 if last is None else last.batch + 1, upper or newest)
-        current = store.read(last)
+        fresh = gold_of(silver_of(latest_by_bridge(rows)), tables, presized=True)
+        last = store.add(fresh, 0 if last is None else last.batch + 1, latest_by_bridge, upper or newest)
         stop_after = None if stop_after is None else stop_after - 1
-    if current is None:
+    if last is None:
         return gold_of(silver_of(inv.where(F.lit(False))), tables, presized=True)
-    return current
+    return store.merged(latest_by_bridge)
 
 
 def incremental_gold_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

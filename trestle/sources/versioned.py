@@ -7,10 +7,15 @@ Readers follow the latest commit, so a stop at any point leaves the previous
 committed state intact, and a batch whose commit already exists is skipped, so
 replays change nothing.
 
+A batch may also add only its own rows (``add``).  Readers then merge what was
+added since the last whole state, and every ``MERGE_AFTER`` batches the merged
+rows are stored as a whole state again, so the cost of a batch follows its own
+size rather than the table's.
+
 Layout under ``root``::
 
-    versions/<batch>-<random>/   Parquet files of one committed state
-    _commits/                    JSON records: batch, path, progress fields
+    versions/<batch>-<random>/   Parquet files of one committed state or addition
+    _commits/                    JSON records: batch, path, progress, whether it is an addition
 
 Both are written with Spark's own writers and committers, so the layout works
 on any Hadoop-compatible shared file system or object store.
@@ -19,6 +24,7 @@ on any Hadoop-compatible shared file system or object store.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -30,8 +36,11 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("batch", T.LongType(), False),
         T.StructField("path", T.StringType(), False),
         T.StructField("watermark", T.StringType(), True),
+        T.StructField("addition", T.BooleanType(), True),
     ]
 )
+# Additions that readers merge at most before they are stored as one state.
+MERGE_AFTER = 16
 
 
 @dataclass(frozen=True)
@@ -39,6 +48,7 @@ class Commit:
     batch: int
     path: str
     watermark: str | None
+    addition: bool = False
 
 
 class VersionedTable:
@@ -56,17 +66,46 @@ class VersionedTable:
     def _commit_dir(self) -> str:
         return f"{self.root}/_commits"
 
-    def last_commit(self) -> Commit | None:
-        """The newest commit record (the log holds one tiny row per batch)."""
+    def _newest(self, count: int) -> list[Commit]:
+        """The newest commit records, last one first (the log holds one tiny row per batch)."""
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commit_dir)
-            newest = log.orderBy(log.batch.desc()).limit(1).collect()
+            newest = log.orderBy(log.batch.desc()).limit(count).collect()
         except AnalysisException:
-            return None
-        if not newest:
-            return None
-        row = newest[0]
-        return Commit(row.batch, row.path, row.watermark)
+            return []
+        return [Commit(row.batch, row.path, row.watermark, bool(row.addition)) for row in newest]
+
+    def last_commit(self) -> Commit | None:
+        return next(iter(self._newest(1)), None)
+
+    def _parts(self) -> list[Commit]:
+        """The last whole state, if any, and all additions since, newest first."""
+        parts = []
+        for commit in self._newest(MERGE_AFTER + 1):
+            parts.append(commit)
+            if not commit.addition:
+                break
+        return parts
+
+    def _union(self, parts: list[Commit]) -> DataFrame:
+        """All rows of the parts in one scan, with the columns of each."""
+        return self.spark.read.format(self.fmt).option("mergeSchema", True).load([p.path for p in parts])
+
+    def merged(self, merge: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """The table whose batches came by ``add``: ``merge`` leaves one row a key (None before the first commit)."""
+        parts = self._parts()
+        return merge(self._union(parts)) if parts else None
+
+    def add(self, df: DataFrame, batch: int, merge: Callable[[DataFrame], DataFrame], watermark: str | None = None) -> Commit:
+        """Commit one batch, one row a key; with enough additions waiting, all are merged into a whole state.
+
+        ``merge`` must give the same rows however often and in whatever order
+        it is applied to parts of the table.
+        """
+        parts = self._parts()
+        if len(parts) < MERGE_AFTER:
+            return self.commit(df, batch, watermark, addition=True)
+        return self.commit(merge(self._union(parts).unionByName(df, allowMissingColumns=True)), batch, watermark)
 
     def read(self, commit: Commit | None) -> DataFrame | None:
         """The table as of ``commit`` (None before the first commit)."""
@@ -86,7 +125,12 @@ class VersionedTable:
         return commit is not None and commit.batch >= batch
 
     def commit(
-        self, df: DataFrame, batch: int, watermark: str | None = None, partition_by: list[str] | None = None
+        self,
+        df: DataFrame,
+        batch: int,
+        watermark: str | None = None,
+        partition_by: list[str] | None = None,
+        addition: bool = False,
     ) -> Commit:
         """Write ``df`` as the state after ``batch`` and record the commit."""
         path = f"{self.root}/versions/{batch:010d}-{uuid.uuid4().hex}"
@@ -96,6 +140,6 @@ class VersionedTable:
         writer.save(path)
         if not partition_by:
             self._written[path] = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
-        record = self.spark.createDataFrame([(batch, path, watermark)], COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(batch, path, watermark, addition)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commit_dir)
-        return Commit(batch, path, watermark)
+        return Commit(batch, path, watermark, addition)

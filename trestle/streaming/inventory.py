@@ -7,8 +7,8 @@ repeats rows:
 
 * ``stream_silver_ingest``: stateless cleaning into an append-only Parquet
   sink; the file sink's commit log makes the output exactly-once.
-* ``stream_current_inventory``: ``foreachBatch`` upsert into a versioned
-  keyed table (newer ``submitted_at`` wins); no row is ever discarded as late.
+* ``stream_current_inventory``: each batch's current records are added to a
+  keyed table and merged by its readers (newer ``submitted_at`` wins); no row is ever discarded as late.
 * ``stream_daily_submissions``: a stateful windowed count with no watermark
   (every late row is still counted; state is one row per day and state, so it
   grows with the calendar, not with the data), merged into a keyed table.
@@ -26,7 +26,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trestle.operators.upsert import merge_earliest, merge_latest, merge_replace
+from trestle.operators.records import earliest_records, latest_records
+from trestle.operators.upsert import merge_replace
 from trestle.plans import spec
 from trestle.plans.layers import GOLD_SQL, gold_of, read_code_tables, silver_of
 from trestle.session import new_shared_folder
@@ -69,6 +70,16 @@ def _keyed_sink(store: VersionedTable, merge: Callable[[DataFrame | None, DataFr
     return sink
 
 
+def _adding_sink(store: VersionedTable, merge: Callable[[DataFrame], DataFrame]):
+    """Stores each batch's own rows once; readers merge them."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if not store.is_committed(batch_id):
+            store.add(merge(batch), batch_id, merge)
+
+    return sink
+
+
 def stream_silver_ingest_at(
     spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -84,10 +95,9 @@ def stream_silver_ingest(spark: SparkSession, source_dir: str, root: str | None
     return stream_silver_ingest_at(spark, source_dir, root or new_shared_folder(spark, "stream-silver"))
 
 
-def _rows(store: VersionedTable, like: DataFrame) -> DataFrame:
+def _rows(current: DataFrame | None, like: DataFrame) -> DataFrame:
     """The stored rows; none, with the stream's columns, before anything arrived."""
-    current = store.current()
-    return store.spark.createDataFrame([], like.schema) if current is None else current
+    return like.sparkSession.createDataFrame([], like.schema) if current is None else current
 
 
 def stream_current_inventory_at(
@@ -96,12 +106,12 @@ def stream_current_inventory_at(
     root = root.rstrip("/")
     store = VersionedTable(spark, f"{root}/current")
 
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return merge_latest(current, batch, spec.KEY, spec.EVENT_TIME)
+    def merge(rows: DataFrame) -> DataFrame:
+        return latest_records(rows, spec.KEY, spec.EVENT_TIME)
 
     arriving = read_stream(spark, source_dir, spec.INVENTORY, max_files_per_trigger)
-    _run(arriving.writeStream.foreachBatch(_keyed_sink(store, merge)), f"{root}/_progress")
-    return _rows(store, arriving)
+    _run(arriving.writeStream.foreachBatch(_adding_sink(store, merge)), f"{root}/_progress")
+    return _rows(store.merged(merge), arriving)
 
 
 def stream_current_inventory(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -127,7 +137,7 @@ def stream_daily_submissions_at(
         return merge_replace(current, batch, ["window_start", "state_code"])
 
     _run(rows.writeStream.outputMode("update").foreachBatch(_keyed_sink(store, merge)), f"{root}/_progress")
-    return _rows(store, rows)
+    return _rows(store.current(), rows)
 
 
 def stream_daily_submissions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -150,11 +160,11 @@ def stream_risk_alerts_at(
     scored = gold_of(silver_of(arriving), tables)
     alerts = scored.where(F.col("risk") >= high_risk).select(spec.KEY, spec.EVENT_TIME, "state_code", "risk")
 
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return merge_earliest(current, batch, spec.KEY, spec.EVENT_TIME)
+    def merge(rows: DataFrame) -> DataFrame:
+        return earliest_records(rows, spec.KEY, spec.EVENT_TIME)
 
-    _run(alerts.writeStream.foreachBatch(_keyed_sink(store, merge)), f"{root}/_progress")
-    return _rows(store, alerts)
+    _run(alerts.writeStream.foreachBatch(_adding_sink(store, merge)), f"{root}/_progress")
+    return _rows(store.merged(merge), alerts)
 
 
 def stream_risk_alerts(spark: SparkSession, source_dir: str, root: str | None = None, high_risk: int = 12) -> DataFrame:
