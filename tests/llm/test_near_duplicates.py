@@ -60,6 +60,21 @@ def test_groups_of_edited_copies(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [w[0] for w in want if w[3]]
 
 
+def test_copies_of_copies(spark):
+    # Texts made up for the test: each copy lacks a few words of an earlier one, so some resemble no hub.
+    pick = random.Random(55)
+    texts = [[f"f55w{i}" for i in range(150)]]
+    while len(texts) < 100:
+        words = list(pick.choice(texts))
+        at = pick.randrange(len(words) - 8)
+        del words[at : at + pick.randrange(1, 8)]
+        if len(words) > 60:
+            texts.append(words)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.select("doc_id", "n_shingles", "component_id", "kept").collect())) == compare(rows)
+
+
 def test_repeated_rows_and_missing_ids(spark):
     # Texts made up for the test.
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "quite another text"), (None, "A b c d e f"), (None, "no id at all"), (2, None), (2, None)]
