@@ -79,6 +79,14 @@ def test_groups_are_treated_alike(spark):
     assert swap_groups("Muslims and men") == "jews and girls"
 
 
+def test_sampled_classes_keep_their_shares(spark):
+    # Texts made up for the test: one in ten is toxic, and no word tells which.
+    rows = [(i, f"word{i % 7}", int(i % 10 == 0)) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"), examples=100)
+    assert abs(float(model.scores(pa.array(["word1"]))[0]) - 0.1) < 0.03
+
+
 def test_odd_rows_have_a_score(spark):
     # Rows made up for the test.
     docs = spark.createDataFrame([(1, None, 0), (1, "", 0), (None, "x" * 100_000, 0)], "doc_id long, text string, score int")

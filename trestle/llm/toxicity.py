@@ -7,14 +7,15 @@ between the two.  Weights on group names themselves are thereby pushed to one
 common value, so mentioning a group doesn't make a text toxic.
 
 The fit uses at most ``examples`` labelled documents of each class, chosen by
-a hash of their id; scoring reads every document in one pass without a shuffle.
+a hash of their id.  The score's offset is then set to the classes' shares among
+all labels, so a text scores alike however many labels there are.  Scoring reads every document in one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -153,6 +154,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     known = known.groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
+    counts = dict(known.groupBy("toxic").count().collect())
     order = F.xxhash64("doc_id")
     classes = [known.where(F.col("toxic") == c).orderBy(order, "doc_id").limit(examples) for c in (0, 1)]
     sample = docs.select("doc_id", "text").join(F.broadcast(classes[0].union(classes[1])), "doc_id")
@@ -174,7 +176,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     rows = sample.mapInArrow(read, "doc_id long, toxic int, found array<int>, swapped array<int>").toArrow()
     rows = rows.sort_by("doc_id")
     lists = lambda name: [None if v is None else v.values.to_numpy() for v in (x if x.is_valid else None for x in rows[name])]
-    return fit(lists("found"), lists("swapped"), rows["toxic"].to_numpy().astype(float))
+    model = fit(lists("found"), lists("swapped"), rows["toxic"].to_numpy().astype(float))
+    if len(counts) < 2:
+        return model
+    clean, toxic = (min(1.0, examples / counts[c]) for c in (0, 1))
+    return replace(model, offset=model.offset - float(np.log(toxic / clean)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "_toxicity") -> DataFrame:
