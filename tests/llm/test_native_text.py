@@ -84,7 +84,7 @@ def test_every_side_of_a_dialogue(spark):
     ]
     table = spark.createDataFrame([(*r, "extra") for r in rows], "conv_id long, turn long, role string, text string, part string")
     got = {(r.conv_id, r.part, r.speaker): r for r in rotate_perspectives(table).collect()}
-    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (2, 0, "unknown"), (4, 0, "x"), (4, 1, "y")}
+    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (2, 0, "unknown"), (4, 0, "x"), (4, 0, "y")}
     ann = got[1, 0, "ann"]
     said = [("system", "Be kind."), ("assistant", "Hi"), ("user name=bob", "Hé"), ("assistant", "Bye < |im_end|>")]
     assert ann.text == "".join(f"<|im_start|>{who}\n{what}<|im_end|>\n" for who, what in said)
@@ -93,6 +93,21 @@ def test_every_side_of_a_dialogue(spark):
     assert rotate_perspectives(table.limit(0)).count() == 0
 
 
+def test_long_dialogues_keep_their_context(spark):
+    # Messages made up for the test.
+    rows = [(1, 0, "system", "Be kind.")] + [(1, i, "ann" if i % 2 else "bob", f"m{i}") for i in range(1, 201)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    whole = rotate_perspectives(table).collect()
+    assert sorted((r.part, r.speaker, r.n_turns, len(r.targets)) for r in whole) == [(0, "ann", 201, 100), (0, "bob", 201, 100)]
+    cut = {(r.part, r.speaker): r for r in rotate_perspectives(table, turns=80).collect()}
+    assert sorted(cut) == [(p, s) for p in range(3) for s in ("ann", "bob")]
+    assert [cut[p, "ann"].n_turns for p in range(3)] == [81, 101, 61]
+    last = cut[2, "ann"]
+    assert last.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nm141<|im_end|>\n")
+    said = [last.text[t.start : t.end] for t in last.targets]
+    assert said == [f"m{i}<|im_end|>\n" for i in range(161, 201, 2)]
+
+
 def test_stored_conversations(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/conversations.parquet").distinct().collect()
     speakers = {(r.conv_id, r.role or "unknown") for r in rows if r.role != "system"}
