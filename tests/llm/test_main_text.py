@@ -39,6 +39,14 @@ def test_siblings_and_plain_pages():
     assert extract(f"<article><p>{LONG}</p>{deep}</article>") == blocks(LONG, "deep text")
 
 
+def test_wrappers_named_like_asides():
+    # Pages made up for the test.
+    comments = f'<div id="comments"><article><p>{LONG}</p></article></div>'
+    for name in ("layout has-sidebar", "fixed-header", "page sidebar"):
+        assert extract(f'<body><div class="{name}"><article><p>{LONG}</p></article>{comments}</div></body>') == blocks(LONG)
+    assert extract(f'<div class="social"><p>{LONG}</p><p>{LONG}</p></div><div class="ad"><p>Buy</p></div>') == blocks(LONG, LONG)
+
+
 def test_stored_pages(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/pages.parquet").collect()
     got = {r.page_id: r for r in page_texts(spark, sf0001).collect()}

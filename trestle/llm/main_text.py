@@ -43,6 +43,8 @@ ASIDE = re.compile(
     r"reviews|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])",
     re.IGNORECASE,
 )
+#: Names that say how a page is laid out, not what an element holds.
+LAYOUT = re.compile(r"(?<![a-z])(?:has|with|no|fixed)-[\w-]*", re.IGNORECASE)
 ROLES = re.compile(r"role\s*=\s*[\"']?(alert|banner|complementary|contentinfo|dialog|form|menu|menubar|navigation|search)\b", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 NAMED = re.compile(r"(?:^|\s)(?:class|id)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
@@ -54,13 +56,15 @@ MARKUP = re.compile(
 class Node:
     """An element with its points and the text blocks directly below it."""
 
-    __slots__ = ("tag", "parent", "dropped", "link", "points", "chars", "linked", "children")
+    __slots__ = ("tag", "parent", "dropped", "link", "points", "chars", "linked", "children", "never", "named", "paragraph")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.link = tag == "a" or (parent is not None and parent.link)
         self.points, self.chars, self.linked = 0.0, 0, 0
         self.children: list[Node | str] = []
+        self.never, self.paragraph = False, False
+        self.named: Named | None = None
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.chars) if self.chars else 0.0
@@ -76,16 +80,59 @@ class Node:
 
 
 def _aside(tag: str, attributes: str) -> bool:
+    """Whether the element is none of the article's, whatever its name."""
     if tag in DROPPED:
         return True
+    if not attributes:
+        return False
+    return bool(HIDDEN.search(attributes) or (tag not in ("html", "body", "article", "main") and ROLES.search(attributes)))
+
+
+def _named_aside(tag: str, attributes: str) -> bool:
     if not attributes or tag in ("html", "body", "article", "main"):
-        return bool(attributes) and bool(HIDDEN.search(attributes))
-    names = " ".join(NAMED.findall(attributes))
-    return bool(ASIDE.search(names.replace("_", " ")) or ROLES.search(attributes) or HIDDEN.search(attributes))
+        return False
+    return bool(ASIDE.search(LAYOUT.sub("", " ".join(NAMED.findall(attributes)).replace("_", "-"))))
+
+
+class Named:
+    """An element with the name of an aside: where it starts, the next one around it, and characters of paragraphs in it."""
+
+    __slots__ = ("at", "outer", "depth", "chars")
 
+    def __init__(self, at: int, outer: Named | None) -> None:
+        self.at, self.outer, self.chars = at, outer, 0
+        self.depth: int = outer.depth + 1 if outer else 1
 
-def parse(page: str) -> Node:
-    """The page's tree; text of blocks that belong to the article's candidates is cleaned and counted on the way."""
+
+def _wrappers(named: list[Named], marked: dict[str, tuple[int, list[Named | None]]], chars: int) -> frozenset[int]:
+    """Starts of named elements that hold the article.
+
+    These are the ones around the outermost article, main or h1 elements, or
+    around more than half of the ``chars`` of all paragraphs.
+    """
+    found = set()
+    for _, inner in marked.values():
+        for element in inner:
+            while element is not None and element.at not in found:
+                found.add(element.at)
+                element = element.outer
+    for element in reversed(named):
+        if element.outer is not None:
+            element.outer.chars += element.chars
+        if 2 * element.chars > chars:
+            found.add(element.at)
+    return frozenset(found)
+
+
+def parse(page: str, wrappers: frozenset[int] | None = None) -> Node:
+    """The page's tree; text of blocks that belong to the article's candidates is cleaned and counted on the way.
+
+    Elements named like an aside are dropped, but for the ``wrappers`` of the
+    article, which a first pass finds.
+    """
+    named: list[Named] = []
+    marked: dict[str, tuple[int, list[Named | None]]] = {}
+    chars = 0
     root = node = Node("html", None, False)
     pending: list[tuple[str, bool]] = []
     at = 0
@@ -113,10 +160,13 @@ def parse(page: str) -> Node:
 
     while at < len(page):
         found = MARKUP.search(page, at)
-        if not node.dropped:
-            piece = page[at : found.start() if found else len(page)]
-            if piece:
-                pending.append((piece, node.link))
+        piece = page[at : found.start() if found else len(page)]
+        if piece and not node.dropped:
+            pending.append((piece, node.link))
+        if wrappers is None and node.paragraph and not node.never:
+            chars += len(piece)
+            if node.named is not None:
+                node.named.chars += len(piece)
         if found is None:
             break
         at = found.end()
@@ -141,13 +191,26 @@ def parse(page: str) -> Node:
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
-        child = Node(tag, node, node.dropped or _aside(tag, found[3]))
+        never = node.never or _aside(tag, found[3])
+        aside = not never and _named_aside(tag, found[3])
+        child = Node(tag, node, node.dropped or never or (aside and found.start() not in (wrappers or ())))
+        child.never, child.named, child.paragraph = never, node.named, node.paragraph or tag == "p"
+        if aside and wrappers is None:
+            child.named = Named(found.start(), node.named)
+            named.append(child.named)
+        if tag in ("article", "main", "h1") and not never and wrappers is None:
+            kind, depth = "h1" if tag == "h1" else "article", node.named.depth if node.named else 0
+            if kind not in marked or depth < marked[kind][0]:
+                marked[kind] = (depth, [])
+            if depth == marked[kind][0]:
+                marked[kind][1].append(node.named)
         if child.dropped and not node.dropped:
             flush()
         node.children.append(child)
         node = child
     flush()
-    return root
+    found_wrappers = _wrappers(named, marked, chars) if named else None
+    return parse(page, found_wrappers) if found_wrappers else root
 
 
 def _line(node: Node | None) -> Iterator[Node]:
