@@ -47,6 +47,14 @@ def test_wrappers_named_like_asides():
     assert extract(f'<div class="social"><p>{LONG}</p><p>{LONG}</p></div><div class="ad"><p>Buy</p></div>') == blocks(LONG, LONG)
 
 
+def test_sections_without_article():
+    # Page made up for the test.
+    links = "<ul><li><a href=x>One</a><li><a href=y>Two</a></ul>"
+    page = f"""<body><div><section><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></section>Loose text<h3>Small title</h3>
+    <section><p>Short.</p></section>{links}<ul><li>point</ul><section><p>{LONG}</p></section></div></body>"""
+    assert extract(page) == blocks(LONG, LONG, LONG, "Loose text", "Small title", "Short.", "point", LONG)
+
+
 def test_stored_pages(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/pages.parquet").collect()
     got = {r.page_id: r for r in page_texts(spark, sf0001).collect()}

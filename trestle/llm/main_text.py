@@ -253,17 +253,44 @@ def extract(page: str | None) -> str:
     best = max(nodes, key=Node.score)
     while best.parent is not None and best.tag not in ("article", "main") and any(n.tag in ("article", "main") for n in _line(best.parent)):
         best = best.parent
+    kept = list(best.blocks())
+    if not any(n.tag in ("article", "main") for n in _line(best)):
+        while best.parent is not None and _unlinked(best.parent):
+            before, after = _beside(best)
+            kept = [*(t for c in before for t in _open_blocks(c)), *kept, *(t for c in after for t in _open_blocks(c))]
+            best = best.parent
     if best.parent is None:
-        return "\n\n".join(best.blocks())
-    least, kept = max(3.0, 0.2 * best.score()), []
-    for sibling in best.parent.children:
-        if sibling is best:
-            kept += best.blocks()
-        elif isinstance(sibling, Node) and sibling.chars:
-            open_text = sibling.linked < 0.25 * sibling.chars
-            if open_text and (sibling.score() >= least or sibling.tag in ("h1", "h2") or (sibling.tag == "p" and sibling.chars > 80)):
-                kept += sibling.blocks()
-    return "\n\n".join(kept)
+        return "\n\n".join(kept)
+    least = max(3.0, 0.2 * best.score())
+
+    def belongs(sibling: Node | str) -> bool:
+        if isinstance(sibling, str) or not _unlinked(sibling):
+            return False
+        return sibling.score() >= least or sibling.tag in ("h1", "h2") or (sibling.tag == "p" and sibling.chars > 80)
+
+    before, after = _beside(best)
+    first = next((i for i, c in enumerate(before) if belongs(c)), len(before))
+    last = next((i for i in range(len(after), 0, -1) if belongs(after[i - 1])), 0)
+    return "\n\n".join([*(t for c in before[first:] for t in _open_blocks(c)), *kept, *(t for c in after[:last] for t in _open_blocks(c))])
+
+
+def _unlinked(node: Node) -> bool:
+    return node.linked < 0.25 * node.chars
+
+
+def _beside(node: Node) -> tuple[list[Node | str], list[Node | str]]:
+    """What stands before and after the element in its parent."""
+    every = node.parent.children if node.parent is not None else [node]
+    at = next(i for i, c in enumerate(every) if c is node)
+    return every[:at], every[at + 1 :]
+
+
+def _open_blocks(child: Node | str) -> Iterator[str]:
+    """Loose text, or the blocks of an element whose text is mostly no links."""
+    if isinstance(child, str):
+        yield child
+    elif _unlinked(child):
+        yield from child.blocks()
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
