@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from trestle.llm.near_duplicates import connected_components, document_groups, near_duplicate_groups, remove_near_duplicates
 
 
@@ -75,6 +76,14 @@ def test_copies_of_copies(spark):
     assert sorted(map(tuple, got.select("doc_id", "n_shingles", "component_id", "kept").collect())) == compare(rows)
 
 
+def test_corpus_keeps_one_of_looser_copies(spark):
+    # Texts made up for the test: 86 of 106 shingles are the same.
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:90] + [f"new{i}" for i in range(10)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_repeated_rows_and_missing_ids(spark):
     # Texts made up for the test.
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "quite another text"), (None, "A b c d e f"), (None, "no id at all"), (2, None), (2, None)]
