@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Row
@@ -11,8 +12,16 @@ from pyspark.sql import functions as F
 
 from trestle.operators.lookup import RepeatedCodeError, assert_unique_codes
 from trestle.plans import layers, refresh
-from trestle.sources.layers import layer_manifest, read_layer, write_layer
-from trestle.sources.versioned import VersionedTable
+from trestle.sources.layers import (
+    layer_manifest,
+    publish_table,
+    read_batches,
+    read_layer,
+    stored_batches,
+    write_batch,
+    write_batches,
+    write_layer,
+)
 
 
 def _bag(df):
@@ -27,7 +36,7 @@ def test_refresh_layers_round_trip_and_rerun(spark, sf0001, scratch):
     again = refresh.refresh_layers_at(spark, sf0001, scratch)
     assert _bag(again) == expected
     assert _bag(read_layer(spark, f"{scratch}/silver")) == _bag(layers.build_silver(spark, sf0001))
-    assert VersionedTable(spark, f"{scratch}/gold").last_commit().batch == 1
+    assert _bag(spark.read.parquet(f"{scratch}/gold")) == expected
 
 
 def test_layer_manifest_laws(spark, sf0001, scratch):
@@ -46,6 +55,7 @@ def test_write_layer_merges_schemas(spark, scratch):
     out = read_layer(spark, path)
     assert sorted(out.columns) == ["a", "b", "c"]
     assert [tuple(r) for r in out.select("a", "b", "c").collect()] == [(2, None, 3.5)]
+    assert [tuple(r) for r in spark.read.parquet(path).select("a", "b", "c").collect()] == [(2, None, 3.5)]
     with pytest.raises(ValueError):
         write_layer(spark.createDataFrame([Row(a="text")]), path)
 
@@ -63,7 +73,46 @@ def test_publish_twice_replaces(spark, sf0001, scratch):
     n = first.count()
     second = refresh.publish_gold_table(spark, sf0001, path)
     assert second.count() == n == layers.build_gold(spark, sf0001).count()
-    assert spark.table("bridge.bridge_gold").count() == n
+    assert spark.table("bridge.bridge_gold").count() == spark.read.parquet(path).count() == n
+    location = spark.sql("DESCRIBE EXTENDED bridge.bridge_gold").where("col_name = 'Location'").first().data_type
+    assert location.removeprefix("file:") == path
+
+
+def test_published_table_takes_new_columns_and_keeps_catalog_files(spark, scratch):
+    publish_table(spark.range(3), "bridge", "evolving", f"{scratch}/a")
+    out = publish_table(spark.range(2).selectExpr("id", "id * 2 AS twice"), "bridge", "evolving", f"{scratch}/b")
+    assert sorted(map(tuple, out.collect())) == [(0, 0), (1, 2)]
+    assert spark.read.parquet(f"{scratch}/a").count() == 3
+    name = f"owned_{uuid.uuid4().hex}"
+    spark.range(4).write.saveAsTable(f"bridge.{name}")
+    with pytest.raises(ValueError, match="belong to the catalog"):
+        publish_table(spark.range(1), "bridge", name, f"{scratch}/c")
+    assert spark.table(f"bridge.{name}").count() == 4
+
+
+def test_a_layer_may_be_computed_from_itself_and_keeps_its_earlier_rows_aside(spark, scratch):
+    path = f"{scratch}/layers/numbers"
+    write_layer(spark.range(5), path)
+    write_layer(read_layer(spark, path).where("id > 2"), path)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [3, 4]
+    aside = list(Path(scratch, "layers", "_replaced").glob("*/numbers"))
+    assert [spark.read.parquet(str(p)).count() for p in aside] == [5]
+    assert spark.read.parquet(f"{scratch}/layers/*").count() == 2
+
+
+def test_failed_write_leaves_the_layer_as_it_was(spark, scratch):
+    path = f"{scratch}/numbers"
+    write_layer(spark.range(5), path)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        write_layer(spark.range(5).where("id < 4 OR raise_error('stopped on purpose') IS NULL"), path)
+    assert read_layer(spark, path).count() == 5
+
+
+def test_partitioned_layer_is_replaced_whole(spark, scratch):
+    path = f"{scratch}/parts"
+    write_layer(spark.range(6).selectExpr("id", "id % 3 AS part"), path, partition_by=["part"])
+    write_layer(spark.range(2).selectExpr("id", "id % 3 AS part"), path, merge_schema=False, partition_by=["part"])
+    assert sorted((r.id, r.part) for r in spark.read.parquet(path).collect()) == [(0, 0), (1, 1)]
 
 
 def test_incremental_refresh_resumes_to_current_gold(spark, sf0001, scratch):
@@ -72,10 +121,9 @@ def test_incremental_refresh_resumes_to_current_gold(spark, sf0001, scratch):
     assert partial.count() < len(expected)
     done = refresh.incremental_gold_refresh_at(spark, sf0001, scratch)
     assert _bag(done) == expected
-    # A replay after completion changes nothing; other batch boundaries give the same result.
+    # A replay after completion changes nothing; other periods give the same result.
     assert _bag(refresh.incremental_gold_refresh_at(spark, sf0001, scratch)) == expected
-    other = [dt.datetime(2020, 7, 1), dt.datetime(2023, 3, 15)]
-    assert _bag(refresh.incremental_gold_refresh_at(spark, sf0001, f"{scratch}/other", bounds=other)) == expected
+    assert _bag(refresh.incremental_gold_refresh_at(spark, sf0001, scratch, period="month")) == expected
 
 
 def test_stored_splits_keep_every_row(spark, sf0001, scratch):
@@ -106,10 +154,10 @@ def test_incremental_refresh_takes_later_arrivals(spark, sf0001, scratch):
         spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{scratch}/src/{table}.parquet")
     arriving = f"{scratch}/src/bridge_inventory.parquet"
     rows.where(early).write.parquet(arriving)
-    first = refresh.incremental_gold_refresh_at(spark, f"{scratch}/src", scratch, bounds=[dt.datetime(2020, 7, 1)])
+    first = refresh.incremental_gold_refresh_at(spark, f"{scratch}/src", scratch)
     assert _bag(first) == _bag(layers.current_gold(spark, f"{scratch}/src"))
     rows.where(~early).write.mode("append").parquet(arriving)
-    then = refresh.incremental_gold_refresh_at(spark, f"{scratch}/src", scratch, period="year")
+    then = refresh.incremental_gold_refresh_at(spark, f"{scratch}/src", scratch)
     assert _bag(then) == _bag(layers.current_gold(spark, sf0001))
 
 
@@ -136,20 +184,15 @@ def test_new_columns_show_after_a_table_is_rewritten(spark, scratch):
     assert read_table(spark, scratch, "t").columns == ["id", "more"]
 
 
-def test_additions_are_merged_by_readers_and_now_and_then_stored(spark, scratch):
-    from trestle.operators.records import latest_records
-    from trestle.sources import versioned
-
-    def merge(rows):
-        return latest_records(rows, "k", "t")
-
-    store = versioned.VersionedTable(spark, scratch)
-    assert store.merged(merge) is None
-    batches = versioned.MERGE_AFTER + 2
-    for batch in range(batches):
-        # Each batch renews key 0, repeats an old record of key 1 and brings a key of its own.
-        rows = [(0, batch, "new"), (1, 100 - batch, f"{batch}"), (10 + batch, 0, "own")]
-        store.add(spark.createDataFrame(rows, "k int, t int, v string"), batch, merge)
-    want = [(0, batches - 1, "new"), (1, 100, "0"), *[(10 + b, 0, "own") for b in range(batches)]]
-    assert sorted(map(tuple, store.merged(merge).collect())) == want
-    assert len(store._parts()) == 2
+def test_replayed_batches_are_replaced(spark, scratch):
+    table = f"{scratch}/batches"
+    like = spark.createDataFrame([], "id long, note string")
+    assert read_batches(spark, table, like).count() == 0
+    write_batch(spark.range(3), table, 0)
+    write_batch(spark.range(3, 5).selectExpr("id", "'late' AS note"), table, 1)
+    write_batch(spark.range(4), table, 0)
+    stored = _bag(read_batches(spark, table, like))
+    assert stored == Counter([(0, None), (1, None), (2, None), (3, None), (3, "late"), (4, "late")])
+    write_batches(spark.range(2).selectExpr("id", "'again' AS note", "id + 1 AS batch"), table, "batch")
+    assert stored_batches(spark, table, "batch") == ["0", "1", "2"]
+    assert read_batches(spark, table, like).count() == 6

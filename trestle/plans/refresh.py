@@ -6,7 +6,6 @@ none, a fresh folder under the session's ``spark.checkpoint.dir`` is used.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +13,22 @@ from pyspark.sql import functions as F
 
 from trestle.operators.columns import sanitize_names
 from trestle.operators.records import latest_records
-from trestle.operators.upsert import merge_latest
 from trestle.plans import spec
-from trestle.functions.calendar import local_timestamp
 from trestle.operators.lookup import sized_tables
 from trestle.plans.layers import build_gold, gold_of, inventory, read_code_tables, silver_of, validated_code_tables
 from trestle.session import new_shared_folder
 from trestle.sources.files import read_lookups
 from trestle.sources.layers import layer_manifest as manifest_of
-from trestle.sources.layers import publish_table, read_layer, write_layer
+from trestle.sources.layers import (
+    publish_table,
+    read_batches,
+    read_layer,
+    stored_batches,
+    stored_schema,
+    write_batches,
+    write_layer,
+)
 from trestle.sources.tables import read_catalog_table
-from trestle.sources.versioned import VersionedTable
 
 
 def gold_code_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -35,11 +39,10 @@ def gold_code_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFram
 def refresh_layers_at(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet") -> DataFrame:
     """Validate code tables, store silver then gold under ``root``, return gold read back.
 
-    Nothing is written when a code repeats.  Layers are versioned (see
-    ``sources.layers``): readers always see a complete layer, a stop at any
-    point leaves the last committed layers in place, and a rerun commits
-    layers with the same rows.  Gold is built from the stored silver layer, so
-    the cleaning plan runs once and lineage is cut at the layer boundary.
+    Nothing is written when a code repeats.  A stop at any point leaves each
+    layer complete, with its earlier or its new rows, and a rerun stores the
+    same rows again.  Gold is built from the stored silver layer, so the
+    cleaning plan runs once and lineage is cut at the layer boundary.
     """
     tables = gold_code_tables(spark, source_dir)
     root = root.rstrip("/")
@@ -74,10 +77,10 @@ def store_gold(spark: SparkSession, source_dir: str, root: str | None = None) ->
 def store_current_records(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Upsert submissions into the stored table of current records; later ones replace earlier ones."""
     root = (root or new_shared_folder(spark, "layers")).rstrip("/")
-    store = VersionedTable(spark, f"{root}/current_records")
-    last = store.last_commit()
-    merged = merge_latest(store.read(last), inventory(spark, source_dir), spec.KEY, spec.EVENT_TIME)
-    return store.read(store.commit(merged, 0 if last is None else last.batch + 1))
+    rows = inventory(spark, source_dir)
+    if stored_schema(spark, f"{root}/current_records") is not None:
+        rows = read_layer(spark, f"{root}/current_records").unionByName(rows, allowMissingColumns=True)
+    return _stored(latest_by_bridge(rows), root, "current_records")
 
 
 def _stored(df: DataFrame, root: str, layer: str) -> DataFrame:
@@ -110,91 +113,42 @@ def publish_gold_table(spark: SparkSession, source_dir: str, path: str | None =
     return publish_table(build_gold(spark, source_dir), DATABASE, GOLD_TABLE, path)
 
 
-def arrival_bounds(inv: DataFrame, period: str = "year") -> list[dt.datetime]:
-    """Batch boundaries: the starts of each calendar ``period`` after the first arrival.
-
-    One aggregate of the arrival column gives the span; the boundaries are
-    then a few dates, not data.
-    """
-    span = inv.agg(F.min(spec.ARRIVAL_TIME).alias("lo"), F.max(spec.ARRIVAL_TIME).alias("hi")).first()
-    if span.lo is None:
-        return []
-    bounds = []
-    if period == "year":
-        for year in range(span.lo.year + 1, span.hi.year + 1):
-            bounds.append(dt.datetime(year, 1, 1))
-    elif period == "month":
-        y, m = span.lo.year, span.lo.month
-        while (y, m) < (span.hi.year, span.hi.month):
-            y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-            bounds.append(dt.datetime(y, m, 1))
-    else:
-        raise ValueError(f"unknown period {period!r}")
-    return bounds
-
-
-def arrival_batches(inv: DataFrame, bounds: list[dt.datetime], since: str | None = None) -> list[tuple[DataFrame, str | None]]:
-    """(rows, first arrival time not covered) for each batch, from the arrival time ``since`` on.
-
-    Rows without an arrival time come with the first batch.  The last batch is
-    open; its rows may grow in later runs, so it names no upper bound.
-    """
-    arrived = F.col(spec.ARRIVAL_TIME)
-    start = None if since is None else dt.datetime.fromisoformat(since)
-    edges = [start, *[b for b in bounds if start is None or b > start], None]
-    batches = []
-    for lo, hi in zip(edges[:-1], edges[1:], strict=True):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (arrived >= local_timestamp(lo))
-        if hi is not None:
-            cond = cond & (arrived < local_timestamp(hi))
-        if not batches:
-            cond = cond | arrived.isNull()
-        batches.append((inv.where(cond), None if hi is None else hi.isoformat()))
-    return batches
-
-
 def latest_by_bridge(rows: DataFrame) -> DataFrame:
     return latest_records(rows, spec.KEY, spec.EVENT_TIME)
 
 
+# Column and format of the arrival periods by which current gold is stored.
+PERIODS = {"year": "yyyy", "month": "yyyy-MM"}
+
+
 def incremental_gold_refresh_at(
-    spark: SparkSession,
-    source_dir: str,
-    root: str,
-    period: str = "year",
-    stop_after: int | None = None,
-    bounds: list[dt.datetime] | None = None,
+    spark: SparkSession, source_dir: str, root: str, period: str = "year", stop_after: int | None = None
 ) -> DataFrame:
-    """Merge arrival batches into stored current gold; resumable and idempotent.
-
-    Each batch is reduced to its latest record per bridge (one aggregation),
-    cleaned and scored, then added to the stored table, of which readers see
-    each bridge's record with the latest ``submitted_at``.  Every batch stores
-    its own rows and a commit record with the arrival time up to which rows
-    are merged.  A later run goes on from there, that moment
-    included, whatever its batches are: merging a row twice changes nothing,
-    and no arrival is missed.  ``stop_after`` ends the run after that many
-    batches (to resume later); ``bounds`` overrides the calendar boundaries of
-    ``period``.
+    """Merge submissions into stored current gold by arrival period; resumable and idempotent.
+
+    Each period's latest record per bridge is cleaned, scored and stored as a
+    partition of its own; readers see each bridge's record with the latest
+    ``submitted_at`` of all periods.  The partitions are the job's progress: a
+    later run reads the arrivals from the last stored period on, which may have
+    grown since, and replaces it.  Rows without an arrival time are read by
+    every run.  All periods of a run are written in one job, from one scan.
+    ``stop_after`` ends the run after that many periods (to resume later).
     """
     tables = sized_tables(read_code_tables(spark, source_dir))
-    inv = inventory(spark, source_dir)
-    store = VersionedTable(spark, f"{root.rstrip('/')}/current_gold")
-    last = store.last_commit()
-    newest = inv.agg(F.max(spec.ARRIVAL_TIME).cast("string")).first()[0]
-    since = None if last is None else last.watermark or None
-    batches = arrival_batches(inv, bounds if bounds is not None else arrival_bounds(inv, period), since)
-    for rows, upper in batches if newest is not None or last is None else []:
-        if stop_after is not None and stop_after <= 0:
-            break
-        fresh = gold_of(silver_of(latest_by_bridge(rows)), tables, presized=True)
-        last = store.add(fresh, 0 if last is None else last.batch + 1, latest_by_bridge, upper or newest)
-        stop_after = None if stop_after is None else stop_after - 1
-    if last is None:
-        return gold_of(silver_of(inv.where(F.lit(False))), tables, presized=True)
-    return store.merged(latest_by_bridge)
+    table = f"{root.rstrip('/')}/current_gold_by_{period}"
+    arrived = F.coalesce(F.date_format(spec.ARRIVAL_TIME, PERIODS[period]), F.lit(""))
+    rows = inventory(spark, source_dir)
+    known = [b for b in stored_batches(spark, table, period) if b[:1].isdigit()]
+    if known:
+        since = F.lit(f"{known[-1]}-01-01"[:10]).cast("timestamp_ntz")
+        rows = rows.where((F.col(spec.ARRIVAL_TIME) >= since) | F.col(spec.ARRIVAL_TIME).isNull())
+    rows = rows.withColumn(period, arrived)
+    if stop_after is not None:
+        first = [r[0] for r in rows.select(period).distinct().orderBy(period).limit(stop_after).collect()]
+        rows = rows.where(F.col(period).isin(first))
+    fresh = gold_of(silver_of(latest_records(rows, [spec.KEY, period], spec.EVENT_TIME)), tables, presized=True)
+    write_batches(fresh, table, period)
+    return latest_by_bridge(read_batches(spark, table, fresh.drop(period), period))
 
 
 def incremental_gold_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -1,29 +1,27 @@
 """Stored layers: path-addressed tables, catalog publication, manifests.
 
-Layers are written as Parquet by default.  Writing a layer replaces its rows
-and merges schemas: columns of the earlier content that the new rows lack are
-kept, as NULL, so downstream readers never lose a column between runs.  A
-column whose type changed is rejected rather than silently coerced.
-
-A path-addressed layer is a ``VersionedTable``: each write adds a complete
-new version and then commits it, and reads follow the last commit.  Readers
-therefore never see a half-written layer, a stopped write leaves the previous
-layer in place, and no write deletes files.
+A layer is a plain table at its path: any Spark reader finds its current rows
+there.  Writing a layer replaces its rows and merges schemas: columns of the
+earlier content that the new rows lack are kept, as NULL, so downstream readers
+never lose a column between runs.  A column whose type changed is rejected
+rather than silently coerced.
+
+New rows are written completely before they take the earlier ones' place, so a
+stopped write leaves the layer as it was, and a layer may be computed from
+itself.  Nothing is deleted: earlier rows move to the folder ``_replaced``
+beside the layer, which Spark's readers pass over, until someone clears it.
+On object stores that have no rename, moving copies the files.
 """
 
 from __future__ import annotations
 
-import logging
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trestle.sources.versioned import VersionedTable
-
-log = logging.getLogger(__name__)
-
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
     """Schema of the table stored at ``path``, or None when nothing is there."""
@@ -60,29 +58,41 @@ def write_layer(
 ) -> None:
     """Replace the rows stored at ``path``, keeping earlier columns as NULL.
 
-    Parquet layers get a new committed version (see the module notes); Delta
-    tables, which keep their own history, are overwritten with schema merging.
+    Delta tables, which keep their own history, are overwritten with schema merging.
     """
-    spark = df.sparkSession
+    spark, path = df.sparkSession, path.rstrip("/")
     if merge_schema:
         df = evolve_schema(df, stored_schema(spark, path, fmt))
+    writer = df.write.format(fmt).partitionBy(*partition_by or [])
     if fmt == "delta":
-        writer = df.write.format(fmt).mode("overwrite").option("mergeSchema", "true")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
+        writer.mode("overwrite").option("mergeSchema", "true").save(path)
         return
-    store = VersionedTable(spark, path, fmt)
-    last = store.last_commit()
-    store.commit(df, 0 if last is None else last.batch + 1, partition_by=partition_by)
+    staged = f"{path.rpartition('/')[0]}/_staged/{uuid.uuid4().hex}"
+    writer.save(staged)
+    put_in_place(spark, staged, path)
+
+
+def put_in_place(spark: SparkSession, staged: str, path: str) -> None:
+    """Move the folder ``staged`` to ``path``; what is there moves to ``_replaced`` beside it."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    aside = jvm.org.apache.hadoop.fs.Path(f"{path.rpartition('/')[0]}/_replaced/{uuid.uuid4().hex}")
+    files.mkdirs(target.getParent())
+    if files.exists(target):
+        files.mkdirs(aside)
+        _move(files, target, jvm.org.apache.hadoop.fs.Path(aside, target.getName()))
+    _move(files, jvm.org.apache.hadoop.fs.Path(staged), target)
+    spark.catalog.refreshByPath(path)
+
+
+def _move(files, source, target) -> None:
+    if not files.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The current rows of the layer at ``path`` (its last committed version, or a plain table)."""
-    if fmt != "delta":
-        current = VersionedTable(spark, path, fmt).current()
-        if current is not None:
-            return current
+    """The current rows of the layer at ``path``."""
     return spark.read.format(fmt).load(path)
 
 
@@ -93,28 +103,73 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, database: str, table: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Save ``df`` as catalog table ``database.table`` stored at ``path``.
+    """Save ``df`` as catalog table ``database.table`` stored at ``path``; returns it read back by name.
 
-    Creates the database when absent.  The rows are written as a new version
-    of the layer at ``path`` and the catalog entry is pointed at it, so
-    publishing again replaces the rows without deleting files under a
-    consumer's feet.  Returns the table read back by name.
+    Creates the database when absent.  Publishing again replaces the rows, also
+    with other columns or at another path.  A table of that name whose files
+    belong to the catalog is refused, since replacing it would delete them.
     """
-    spark = df.sparkSession
+    spark, name, quoted_name = df.sparkSession, f"{database}.{table}", f"`{database}`.`{table}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    published = spark.catalog.tableExists(name)
+    if published and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and its files belong to the catalog")
     write_layer(df, path, fmt, merge_schema=False)
-    location = path if fmt == "delta" else VersionedTable(spark, path, fmt).last_commit().path
-    name = f"`{database}`.`{table}`"
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        if spark.table(name).dtypes == df.dtypes:
-            # Readers always find a table: its entry moves from one version to the next.
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-            spark.catalog.refreshTable(f"{database}.{table}")
-            return spark.table(name)
-        # The table is external: dropping its catalog entry leaves its files alone.
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(f"{database}.{table}", path=location, source=fmt)
-    return spark.table(name)
+    if published and spark.table(quoted_name).dtypes == df.dtypes:
+        # Readers find a table at any time.
+        spark.sql(f"ALTER TABLE {quoted_name} SET LOCATION '{path}'")
+    else:
+        if published:
+            # Only the catalog entry goes; the files of an external table stay.
+            spark.sql(f"DROP TABLE {quoted_name}")
+        spark.catalog.createTable(name, path=path, source=fmt)
+    spark.catalog.refreshTable(name)
+    return spark.table(quoted_name)
+
+
+def write_batch(df: DataFrame, table: str, batch: int | str, column: str = "batch") -> None:
+    """Store one batch as partition ``column=batch`` of the table at ``table``; a replay replaces it."""
+    write_layer(df, f"{table.rstrip('/')}/{column}={batch}", merge_schema=False)
+
+
+def write_batches(df: DataFrame, table: str, column: str) -> None:
+    """Store rows as one partition for each value of ``column``, in ascending order; a replay replaces them.
+
+    All partitions are written in one job.  A stop leaves the earlier ones in
+    place, so a later run can go on from the last one stored.
+    """
+    spark, table = df.sparkSession, table.rstrip("/")
+    staged = f"{table}/_staged/{uuid.uuid4().hex}"
+    df.write.partitionBy(column).parquet(staged)
+    for name in _children(spark, staged):
+        if name.startswith(f"{column}="):
+            put_in_place(spark, f"{staged}/{name}", f"{table}/{name}")
+
+
+def stored_batches(spark: SparkSession, table: str, column: str) -> list[str]:
+    """The values of ``column`` that have a stored partition, in ascending order."""
+    return [n.partition("=")[2] for n in _children(spark, table) if n.startswith(f"{column}=")]
+
+
+def _children(spark: SparkSession, folder: str) -> list[str]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in files.listStatus(path)) if files.exists(path) else []
+
+
+def read_batches(spark: SparkSession, table: str, like: DataFrame, column: str = "batch") -> DataFrame:
+    """The rows of all batches with the columns of ``like``; none before the first batch.
+
+    Batches stored before a column was added have NULL there.
+    """
+    names = [f"`{f.name}`" for f in like.schema.fields]
+    try:
+        stored = spark.read.schema(like.schema.add(column, "string")).parquet(table)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], like.schema)
+    return stored.select(*names)
 
 
 def layer_manifest(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -7,16 +7,17 @@ repeats rows:
 
 * ``stream_silver_ingest``: stateless cleaning into an append-only Parquet
   sink; the file sink's commit log makes the output exactly-once.
-* ``stream_current_inventory``: each batch's current records are added to a
-  keyed table and merged by its readers (newer ``submitted_at`` wins); no row is ever discarded as late.
+* ``stream_current_inventory``: each batch's current records are stored, and readers
+  take each bridge's newest (greatest ``submitted_at``); no row is ever discarded as late.
 * ``stream_daily_submissions``: a stateful windowed count with no watermark
   (every late row is still counted; state is one row per day and state, so it
-  grows with the calendar, not with the data), merged into a keyed table.
+  grows with the calendar, not with the data); readers take each day's last count.
 * ``stream_risk_alerts``: scoring with stream-static broadcast joins, then the
-  earliest high-risk submission per bridge, merged into a keyed table.
+  earliest high-risk submission per bridge.
 
-Keyed tables are ``VersionedTable``s: a batch whose commit exists is skipped,
-which makes the sink idempotent when Spark replays the last batch on restart.
+The last three store each batch as a partition of a Parquet table and aggregate
+by key when it is read.  When Spark replays the last batch on restart, its
+partition is replaced.
 """
 
 from __future__ import annotations
@@ -27,12 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trestle.operators.records import earliest_records, latest_records
-from trestle.operators.upsert import merge_replace
 from trestle.plans import spec
 from trestle.plans.layers import GOLD_SQL, gold_of, read_code_tables, silver_of
 from trestle.session import new_shared_folder
+from trestle.sources.layers import read_batches, write_batch
 from trestle.sources.tables import table_path
-from trestle.sources.versioned import VersionedTable
 
 
 def read_stream(
@@ -60,24 +60,11 @@ def _run(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _keyed_sink(store: VersionedTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        last = store.last_commit()
-        if last is not None and last.batch >= batch_id:
-            return
-        store.commit(merge(store.read(last), batch), batch_id)
-
-    return sink
-
-
-def _adding_sink(store: VersionedTable, merge: Callable[[DataFrame], DataFrame]):
-    """Stores each batch's own rows once; readers merge them."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if not store.is_committed(batch_id):
-            store.add(merge(batch), batch_id, merge)
-
-    return sink
+def _drain(rows: DataFrame, table: str, checkpoint: str, reduce: Callable[[DataFrame], DataFrame], mode: str = "append") -> DataFrame:
+    """Store what ``reduce`` leaves of each batch, then return what it leaves of all of them."""
+    sink = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, number: write_batch(reduce(batch), table, number))
+    _run(sink, checkpoint)
+    return reduce(read_batches(rows.sparkSession, table, rows))
 
 
 def stream_silver_ingest_at(
@@ -95,23 +82,16 @@ def stream_silver_ingest(spark: SparkSession, source_dir: str, root: str | None
     return stream_silver_ingest_at(spark, source_dir, root or new_shared_folder(spark, "stream-silver"))
 
 
-def _rows(current: DataFrame | None, like: DataFrame) -> DataFrame:
-    """The stored rows; none, with the stream's columns, before anything arrived."""
-    return like.sparkSession.createDataFrame([], like.schema) if current is None else current
-
-
 def stream_current_inventory_at(
     spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     root = root.rstrip("/")
-    store = VersionedTable(spark, f"{root}/current")
+    arriving = read_stream(spark, source_dir, spec.INVENTORY, max_files_per_trigger)
 
-    def merge(rows: DataFrame) -> DataFrame:
+    def newest(rows: DataFrame) -> DataFrame:
         return latest_records(rows, spec.KEY, spec.EVENT_TIME)
 
-    arriving = read_stream(spark, source_dir, spec.INVENTORY, max_files_per_trigger)
-    _run(arriving.writeStream.foreachBatch(_adding_sink(store, merge)), f"{root}/_progress")
-    return _rows(store.merged(merge), arriving)
+    return _drain(arriving, f"{root}/current", f"{root}/_progress", newest)
 
 
 def stream_current_inventory(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -123,7 +103,6 @@ def stream_daily_submissions_at(
     spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     root = root.rstrip("/")
-    store = VersionedTable(spark, f"{root}/daily")
     arriving = read_stream(spark, source_dir, spec.INVENTORY, max_files_per_trigger)
     counts = arriving.groupBy(F.window(spec.EVENT_TIME, "1 day").alias("w"), "state_code").agg(
         F.count(F.lit(1)).alias("submissions")
@@ -132,12 +111,11 @@ def stream_daily_submissions_at(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "state_code", "submissions"
     )
 
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        # Update mode emits the full running count of every window touched.
-        return merge_replace(current, batch, ["window_start", "state_code"])
+    def last_counts(stored: DataFrame) -> DataFrame:
+        # Update mode emits the full running count of every window touched, which only grows.
+        return stored.groupBy("window_start", "window_end", "state_code").agg(F.max("submissions").alias("submissions"))
 
-    _run(rows.writeStream.outputMode("update").foreachBatch(_keyed_sink(store, merge)), f"{root}/_progress")
-    return _rows(store.current(), rows)
+    return _drain(rows, f"{root}/daily", f"{root}/_progress", last_counts, mode="update")
 
 
 def stream_daily_submissions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -153,18 +131,16 @@ def stream_risk_alerts_at(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     root = root.rstrip("/")
-    store = VersionedTable(spark, f"{root}/alerts")
     # As for every submission's gold, a code that repeats joins each of its rows; one alert a bridge stays.
     tables = read_code_tables(spark, source_dir)
     arriving = read_stream(spark, source_dir, spec.INVENTORY, max_files_per_trigger)
     scored = gold_of(silver_of(arriving), tables)
     alerts = scored.where(F.col("risk") >= high_risk).select(spec.KEY, spec.EVENT_TIME, "state_code", "risk")
 
-    def merge(rows: DataFrame) -> DataFrame:
+    def earliest(rows: DataFrame) -> DataFrame:
         return earliest_records(rows, spec.KEY, spec.EVENT_TIME)
 
-    _run(alerts.writeStream.foreachBatch(_adding_sink(store, merge)), f"{root}/_progress")
-    return _rows(store.merged(merge), alerts)
+    return _drain(alerts, f"{root}/alerts", f"{root}/_progress", earliest)
 
 
 def stream_risk_alerts(spark: SparkSession, source_dir: str, root: str | None = None, high_risk: int = 12) -> DataFrame:
