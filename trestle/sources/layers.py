@@ -20,7 +20,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
@@ -164,7 +164,7 @@ def read_batches(spark: SparkSession, table: str, like: DataFrame, column: str =
     """
     names = [f"`{f.name}`" for f in like.schema.fields]
     try:
-        stored = spark.read.schema(like.schema.add(column, "string")).parquet(table)
+        stored = spark.read.schema(StructType([*like.schema.fields, StructField(column, StringType())])).parquet(table)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
