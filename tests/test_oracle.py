@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from trestle.plans import condition, history, inspection, investment, layers, outlook, profiling, quality, risk, workforce
+from trestle.plans import ageing, condition, history, inspection, investment, layers, outlook, profiling, quality, refresh, risk, workforce
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -14,6 +14,9 @@ CASES = {
     "deduplicate_inventory": (history.deduplicate_inventory, history.DEDUPLICATE_INVENTORY_SQL),
     "snapshot_diff": (history.snapshot_diff, history.SNAPSHOT_DIFF_SQL),
     "late_submission_report": (history.late_submission_report, history.LATE_SUBMISSION_REPORT_SQL),
+    "withdraw_load": (refresh.withdraw_load, refresh.WITHDRAW_LOAD_SQL),
+    "time_to_poor": (ageing.time_to_poor, ageing.TIME_TO_POOR_SQL),
+    "condition_forecast": (ageing.condition_forecast, ageing.CONDITION_FORECAST_SQL),
     "risk_by_material": (risk.risk_by_material, risk.RISK_BY_MATERIAL_SQL),
     "risk_by_age": (risk.risk_by_age, risk.RISK_BY_AGE_SQL),
     "risk_by_inspection_interval": (risk.risk_by_inspection_interval, risk.RISK_BY_INSPECTION_INTERVAL_SQL),

@@ -68,7 +68,15 @@ def test_submission_pairs_shuffle_rows_once(spark, sf001):
         assert _plan(df).count("Exchange hashpartitioning") == 1
 
 
-def test_model_answers_read_current_gold_once(spark, sf001):
-    for df in (models.bridge_segments(spark, sf001), models.poor_condition_model(spark, sf001)):
-        plan = _plan(df)
-        assert plan.count("SortMergeJoin") == 0
+def test_models_compute_features_once(spark, sf001, monkeypatch):
+    scans, stored = [], models.reliable_checkpoint
+
+    def counted(df):
+        scans.extend(_inventory_scans(_plan(df)))
+        return stored(df)
+
+    monkeypatch.setattr(models, "reliable_checkpoint", counted)
+    for model in (models.bridge_segments, models.poor_condition_model, models.traffic_forecast_model, models.risk_weight_calibration):
+        scans.clear()
+        answer = model(spark, sf001)
+        assert len(scans) == 1 and not _inventory_scans(_plan(answer))

@@ -156,14 +156,17 @@ INVESTMENT_BY_INSPECTION_YEAR_SQL = (
 )
 
 
+def _budget(positive: DataFrame, share: float) -> int:
+    """The share of all costs, rounded down; an exact rational product, so that it matches decimal arithmetic."""
+    return math.floor(Fraction(str(share)) * int(positive.agg(exact_sum(COST)).first()[0]))
+
+
 def budget_priority_list_of(current: DataFrame, budget_share: float = 0.1) -> DataFrame:
     c = F.col(COST)
     # The four needed columns of the positive-cost bridges, materialized once
     # on shared storage: both the budget total and the ranking read them.
     positive = reliable_checkpoint(current.where(c > 0).select("bridge_id", "state_code", "risk", COST))
-    positive_total = positive.agg(exact_sum(c).alias("t")).first()["t"]
-    # Exact rational product, so the floor matches decimal arithmetic.
-    budget = math.floor(Fraction(str(budget_share)) * int(positive_total or 0))
+    budget = _budget(positive, budget_share)
     # Only rows down to the risk at which the money ends are put in order.
     dearer = Window.partitionBy(F.lit(0)).orderBy(F.col("risk").desc()).rowsBetween(Window.unboundedPreceding, -1)
     per_risk = positive.where(F.col("risk").isNotNull()).groupBy("risk").agg(exact_sum(c).alias("cost"))
@@ -266,3 +269,42 @@ q AS (
 SELECT bridge_id, state_code, material_code, cost_local, side, peers, lower_quartile, upper_quartile
 FROM s WHERE side IS NOT NULL
 """
+
+
+# Classes of risk per money, as powers of this; only the class in which the money ends is put in order.
+PRICE_STEP = 1.01
+
+
+def best_risk_reduction_of(current: DataFrame, budget_share: float = 0.01) -> DataFrame:
+    positive = reliable_checkpoint(current.where(F.col(COST) > 0).select("bridge_id", "state_code", "risk", COST))
+    budget = _budget(positive, budget_share)
+    worth = F.col("risk") / F.col(COST)
+    priced = positive.where("risk > 0").withColumn("__class", F.floor(F.log(worth) / math.log(PRICE_STEP)))
+    better = Window.partitionBy(F.lit(0)).orderBy(F.col("__class").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    spent = priced.groupBy("__class").agg(exact_sum(COST).alias("cost")).withColumn("spent", F.sum("cost").over(better))
+    # The best class that can't be paid for as a whole; without one, everything is affordable.
+    last = spent.where(F.col("spent") > budget).orderBy(F.col("__class").desc()).first()
+    if last is None:
+        return priced.drop("__class")
+    left = budget - int(last["spent"] - last["cost"])
+    chosen = priced.where(F.col("__class") > last["__class"]).drop("__class")
+    ranked = running_total(
+        priced.where(F.col("__class") == last["__class"]).drop("__class"), [worth.desc(), F.col(COST), F.col("bridge_id")], COST, "__paid", "__place"
+    )
+    ranked = reliable_checkpoint(ranked)
+    best, rest = ranked.where(F.col("__paid") <= left).select(positive.columns), ranked.where(F.col("__paid") > left).select(positive.columns)
+    left -= int(best.agg(exact_sum(COST)).first()[0])
+    # What remains buys the cheapest others: once one doesn't fit, none does.
+    others = priced.where(F.col("__class") < last["__class"]).drop("__class").union(rest).where(F.col(COST) <= left)
+    filled = running_total(others, [F.col(COST), F.col("risk").desc(), F.col("bridge_id")], COST, "__paid", "__place")
+    return chosen.union(best).union(filled.where(F.col("__paid") <= left).select(positive.columns))
+
+
+def best_risk_reduction(spark: SparkSession, source_dir: str, budget_share: float = 0.01) -> DataFrame:
+    """Bridges to pay for so that a share of all costs removes as much risk as possible.
+
+    Bridges are taken by risk per money until one doesn't fit, then the cheapest
+    ones for the rest.  The total falls short of the best possible one by less
+    than the risk of a single bridge.
+    """
+    return best_risk_reduction_of(current_gold(spark, source_dir, ["state_code"]), budget_share)

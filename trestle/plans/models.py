@@ -42,6 +42,7 @@ from trestle.plans.layers import (
     silver_of,
 )
 from trestle.plans.sampling import sample_draw
+from trestle.session import reliable_checkpoint
 
 AS_OF_YEAR = 2025
 HOLDOUT = 0.2
@@ -71,7 +72,7 @@ def bridge_segments_of(current: DataFrame, k: int = 6) -> DataFrame:
     complete = reduce(and_, [F.col(c).isNotNull() for c in measures])
     known = {f"known_{c}": F.coalesce(F.col(c), F.lit(0)) for c in measures}
     known["known_daily_traffic"] = F.log1p(known["known_daily_traffic"])
-    feats = feats.withColumns(known)
+    feats = reliable_checkpoint(feats.withColumns(known))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(known), outputCol="raw"),
@@ -115,6 +116,8 @@ def poor_condition_model_of(rated_gold: DataFrame) -> DataFrame:
         ),
         LogisticRegression(featuresCol="features", labelCol="poor", maxIter=50, regParam=0.01),
     ]
+    # Every step of the fit reads these few columns, so they are computed once.
+    data = reliable_checkpoint(data)
     train = data.where(F.col("poor").isNotNull() & ~F.col("held_out"))
     model = Pipeline(stages=stages).fit(train)
     return model.transform(data).select(
@@ -169,6 +172,7 @@ def risk_weight_calibration_of(current: DataFrame) -> DataFrame:
         *[F.col(c).cast("string").alias(t) for t, c in CALIBRATED_TERMS.items()],
         *[F.col(c).alias(f"{t}_weight") for t, c in CURRENT_WEIGHT.items()],
     )
+    coded = reliable_checkpoint(coded)
     # The code vocabulary per term: a handful of rows per code table.
     levels = {}
     for t in CALIBRATED_TERMS:
@@ -226,6 +230,7 @@ def traffic_forecast_model_of(current: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=["log_daily", "year", "lanes", "truck", "state_vec"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="log_future", regParam=0.001),
     ]
+    data = reliable_checkpoint(data)
     train = data.where(F.col("log_future").isNotNull() & ~F.col("held_out"))
     model = Pipeline(stages=stages).fit(train)
     predicted = model.transform(data.withColumn("log_future", F.coalesce(F.col("log_future"), F.lit(0.0))))

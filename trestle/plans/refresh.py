@@ -16,7 +16,7 @@ from trestle.operators.records import latest_records
 from trestle.plans import spec
 from trestle.operators.lookup import sized_tables
 from trestle.plans.layers import build_gold, gold_of, inventory, read_code_tables, silver_of, validated_code_tables
-from trestle.session import new_shared_folder
+from trestle.session import new_shared_folder, reliable_checkpoint
 from trestle.sources.files import read_lookups
 from trestle.sources.layers import layer_manifest as manifest_of
 from trestle.sources.layers import (
@@ -83,6 +83,39 @@ def store_current_records(spark: SparkSession, source_dir: str, root: str | None
     return _stored(latest_by_bridge(rows), root, "current_records")
 
 
+def withdraw_load_at(
+    spark: SparkSession, source_dir: str, root: str, load_from: str = "2023-10-01", load_to: str = "2023-11-01"
+) -> DataFrame:
+    """Take submissions received from ``load_from`` until before ``load_to`` out of the stored current records.
+
+    Each bridge whose stored record belongs to the load falls back to its
+    newest submission outside it, or goes if it has none; these changes are
+    returned.  The table is replaced as a whole, so after a stop it is as
+    before, and withdrawing a load again changes nothing.
+    """
+    path = f"{root.rstrip('/')}/current_records"
+    rows, stored = inventory(spark, source_dir), read_layer(spark, path)
+    arrived = F.col(spec.ARRIVAL_TIME)
+    since, until = (F.lit(day).cast(stored.schema[spec.ARRIVAL_TIME].dataType) for day in (load_from, load_to))
+    in_load = F.coalesce((arrived >= since) & (arrived < until), F.lit(False))
+    taken = reliable_checkpoint(stored.where(in_load).select(F.col(spec.KEY).alias("key"), F.col(spec.EVENT_TIME).alias("withdrawn_submitted_at")))
+    same = F.col(spec.KEY).eqNullSafe(F.col("key"))
+    newest = reliable_checkpoint(latest_by_bridge(rows.where(~in_load).join(taken, same, "left_semi")))
+    restored = newest.select(spec.KEY, F.col(spec.EVENT_TIME).alias("restored_submitted_at"), F.lit("restored").alias("change"))
+    changes = taken.join(restored, same, "left").select(
+        F.col("key").alias(spec.KEY), F.coalesce("change", F.lit("removed")).alias("change"), "withdrawn_submitted_at", "restored_submitted_at"
+    )
+    write_layer(stored.where(~in_load).unionByName(newest, allowMissingColumns=True), path)
+    return changes
+
+
+def withdraw_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the current records, take one month's load back out, and return what changed."""
+    root = root or new_shared_folder(spark, "layers")
+    store_current_records(spark, source_dir, root)
+    return withdraw_load_at(spark, source_dir, root)
+
+
 def _stored(df: DataFrame, root: str, layer: str) -> DataFrame:
     path = f"{root.rstrip('/')}/{layer}"
     write_layer(df, path)
@@ -154,3 +187,13 @@ def incremental_gold_refresh_at(
 def incremental_gold_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Current gold built batch by batch in arrival order; one row per bridge."""
     return incremental_gold_refresh_at(spark, source_dir, root or new_shared_folder(spark, "current-gold"))
+
+
+WITHDRAW_LOAD_SQL = """
+WITH rows AS (SELECT *, coalesce(received_at >= '2023-10-01' AND received_at < '2023-11-01', false) AS taken FROM bridge_inventory),
+cur AS (SELECT * FROM rows QUALIFY row_number() OVER (PARTITION BY bridge_id ORDER BY submitted_at DESC) = 1),
+rest AS (SELECT bridge_id, max(submitted_at) AS newest FROM rows WHERE NOT taken GROUP BY bridge_id)
+SELECT cur.bridge_id, CASE WHEN rest.bridge_id IS NULL THEN 'removed' ELSE 'restored' END AS change,
+       submitted_at AS withdrawn_submitted_at, newest AS restored_submitted_at
+FROM cur LEFT JOIN rest USING (bridge_id) WHERE taken
+"""

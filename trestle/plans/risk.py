@@ -8,12 +8,26 @@ state holding a tenth of the rows, say) are combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trestle.operators.aggregates import risk_statistics
+from trestle.operators.clusters import density_clusters
 from trestle.operators.lookup import broadcast_if_small
-from trestle.plans.layers import WITH_CURRENT, WITH_GOLD, build_gold, current_gold, state_names
+from trestle.plans.layers import (
+    GOLD_INPUTS,
+    WITH_CURRENT,
+    WITH_GOLD,
+    build_gold,
+    current_gold,
+    current_records_of,
+    gold_of,
+    inventory,
+    read_code_tables,
+    silver_of,
+    state_names,
+)
+from trestle.session import reliable_checkpoint
 from trestle.sources.tables import read_table
 
 
@@ -149,3 +163,34 @@ RISKIEST_PER_STATE_SQL = (
     "bridge_id, structure_number, state_code, material_name, risk, cost_local FROM cur WHERE risk IS NOT NULL "
     "QUALIFY rank <= 10"
 )
+
+
+# Degrees written as a plain decimal number.
+DEGREES = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+
+
+def _degrees(column: str, limit: int) -> Column:
+    text = F.regexp_replace(column, r"^\s+|\s+$", "")
+    value = F.when(text.rlike(DEGREES), text.cast("double"))
+    return F.when(F.abs(value) <= limit, value)
+
+
+def risk_clusters(
+    spark: SparkSession, source_dir: str, high_risk: int = 12, radius_km: float = 5, min_bridges: int = 3
+) -> DataFrame:
+    """Current high-risk bridges that lie close together, so that one crew or project can deal with them.
+
+    Clusters grow through bridges with ``min_bridges`` such bridges within
+    ``radius_km`` (``is_core``), also across state borders; lone bridges have no row.
+    """
+    # Silver leaves coordinates out under their own names.
+    needed = [*GOLD_INPUTS, "state_code", "latitude", "longitude"]
+    current = current_records_of(inventory(spark, source_dir), needed).withColumns(
+        {"__latitude": _degrees("latitude", 90), "__longitude": _degrees("longitude", 180)}
+    )
+    gold = gold_of(silver_of(current, report=False), read_code_tables(spark, source_dir), validate=True)
+    risky = gold.where((F.col("risk") >= high_risk) & F.col("__latitude").isNotNull() & F.col("__longitude").isNotNull())
+    risky = risky.select("bridge_id", "state_code", "risk", F.col("__latitude").alias("latitude"), F.col("__longitude").alias("longitude"))
+    risky = reliable_checkpoint(risky)
+    clusters = density_clusters(risky, "bridge_id", radius_km, min_bridges)
+    return clusters.join(risky, "bridge_id").select("bridge_id", "cluster_id", "is_core", "state_code", "risk")
