@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from trestle.llm.languages import LETTERS, document_languages, forward, learn, predict_languages, vocabulary
+from trestle.llm.languages import LETTERS, document_languages, forward, held_out, learn, predict_languages, train_languages, vocabulary
 from trestle.llm.toxicity import document_toxicity, remove_toxic, score_toxicity, swap_groups, train_toxicity
 from trestle.llm.words import scan_words
 
@@ -97,3 +97,16 @@ def test_odd_rows_have_a_score(spark):
     assert remove_toxic(docs.limit(0), model).count() == 0
     assert remove_toxic(docs, train_toxicity(docs, labels.limit(0))).columns == docs.columns
     assert docs.select(F.count("*")).first()[0] == 3
+
+
+def test_languages_without_spaces(spark):
+    # Sentences put together for the test from common words.
+    words = {
+        "zh": "我们 今天 在 学校 学习 中国 历史 他们 喜欢 吃 苹果 明天 去 北京 工作 这个 问题 很 重要 没有 时间".split(),
+        "ja": "私たち は 今日 学校 で 日本 の 歴史 を 勉強 します 彼 リンゴ が 好き です 明日 東京 に 行きます 時間".split(),
+    }
+    pick = random.Random(4)
+    rows = [(i, "".join(pick.choices(words[lang], k=40)) + "。", lang) for i, lang in enumerate(["zh", "ja"] * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = predict_languages(docs, train_languages(docs, vocabulary())).where(held_out(F.col("doc_id"))).collect()
+    assert len(got) > 10 and all(r.lang_pred == r.lang for r in got)

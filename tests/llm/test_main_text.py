@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 from trestle.llm.main_text import extract, extract_main_text, page_texts
 
@@ -47,6 +48,33 @@ def test_wrappers_named_like_asides():
     assert extract(f'<div class="social"><p>{LONG}</p><p>{LONG}</p></div><div class="ad"><p>Buy</p></div>') == blocks(LONG, LONG)
 
 
+def test_text_is_kept_whatever_the_markup():
+    # Pages made up for the test.
+    around = f"<body><article><p>{LONG}</p>%s<p>{LONG}</p></article></body>"
+    for block in (
+        '<h2 id="related-work">Kept</h2>', '<h2 id="social-impact">Kept</h2>', '<p class="share-price">Kept</p>', '<section id="reviews">Kept</section>',
+        '<p title="the hidden truth">Kept</p>', '<p class="mt-2 hidden sm:block">Kept</p>', "<p title='it's fine'>Kept</p>", '<p><a href="x"">Kept</a></p>',
+        '<div class="section-header"><h2>Kept</h2></div>', '<section id="market-share"><p>Kept</p></section>',
+    ):
+        assert extract(around % block) == blocks(LONG, "Kept", LONG), block
+    for block in (
+        "<p hidden>No</p>", '<div style="display: none">No</div>', '<div class="related-posts">No</div>', '<div id="shareButtons">No</div>',
+        '<div class="comments-area">No</div>', '<form><label>No</label></form>', '<div class="newsletter-signup">No</div>', '<ul class="social-links"><li>No</ul>',
+    ):
+        assert extract(around % block) == blocks(LONG, LONG), block
+    form = f'<form id="aspnetForm"><div class="menu"><a href=x>No</a></div>{around % ""}</form>'
+    assert extract(form) == blocks(LONG, LONG)
+    assert extract(f'<form id="aspnetForm"><div><p>{LONG}</p><p>{LONG}</p></div></form>') == blocks(LONG, LONG)
+
+
+def test_time_grows_with_length():
+    # Markup made up for the test; each kind took at least quadratic time once.
+    for piece, end in (("<b>", "</b>"), ("<b>x", "</i>"), ("<div>x", "</div>"), ("<li><b>", "</b>"), ("<b><p>x</p>", ""), ("<a title='", ""), ('<a ="', ">")):
+        started = time.process_time()
+        extract(piece * 20_000 + "text" + end * 20_000)
+        assert time.process_time() - started < 10, piece
+
+
 def test_sections_without_article():
     # Page made up for the test.
     links = "<ul><li><a href=x>One</a><li><a href=y>Two</a></ul>"

@@ -19,9 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trestle.llm.carried import carry, restored
 from trestle.sources.tables import table_path
 
 LENGTH = 10
@@ -132,11 +133,8 @@ def mark_contamination(
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents in which no window of the benchmark occurs, with their own columns."""
-    return mark_contamination(docs, benchmark, length).where(F.size("_spans") == 0).select(*map(_named, docs.columns))
-
-
-def _named(column: str) -> Column:
-    return F.col(f"`{column}`")
+    marked = mark_contamination(carry(docs, "text"), benchmark, length)
+    return restored(marked.where(F.size("_spans") == 0).drop("_words", "_spans", "_items"), docs)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, length: int = LENGTH) -> DataFrame:

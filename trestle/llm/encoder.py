@@ -10,13 +10,28 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 CUT = re.compile(r" (?=\S)")
 _LOOSE_BLANK = re.compile(r" \s| \Z")
 
 
+def runs_of_texts(column: pa.Array, texts: int = 1024, size: int = 2 << 20) -> Iterator[slice]:
+    """Runs of at most so many texts, and about so many bytes (a longer text alone)."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        last = min(first + texts, max(first + 1, int(np.searchsorted(ends, before + size, side="right"))))
+        yield slice(first, last)
+        first = last
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -44,7 +59,7 @@ class TextEncoder:
 
     def encode_whole(self, texts: Sequence[str]) -> list[bytes]:
         """Ids straight from the tokenizer."""
-        coded = self.tokenizer.encode_batch(list(texts), add_special_tokens=False)
+        coded = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (c.ids for c in coded)]
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:

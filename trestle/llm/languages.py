@@ -17,6 +17,7 @@ import base64
 import os
 import string
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,12 +26,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trestle.llm.carried import carry, restored
 from trestle.llm.words import WordRule, WordSlice, scan_words, word_slices
 from trestle.sources.tables import table_path
 
 DOCUMENTS = 400
 ROUNDS = 4
-LONGEST_PIECE = 8
+# Longer words, as in scripts without spaces, are read in stretches of so many bytes.
 LONGEST_WORD = 40
 TOGETHER = 20_000
 UNKNOWN = "und"
@@ -42,7 +44,7 @@ def vocabulary(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = N
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         pieces = {base64.b64decode(line.split()[0]).strip().lower() for line in file if line.strip()}
     every = {bytes([b]) for b in range(256)}
-    return sorted(every | {p for p in pieces if 0 < len(p) <= LONGEST_PIECE and LETTERS.inside[list(p)].all()})
+    return sorted(every | {p for p in pieces if p and LETTERS.inside[list(p)].all()})
 
 
 def _piece_hashes(pieces: list[bytes]) -> np.ndarray:
@@ -60,6 +62,8 @@ class LanguageModel:
     languages: list[str]
     hashes: np.ndarray
     probabilities: np.ndarray
+    #: Bytes of the longest piece.
+    longest: int
 
     def places(self, part: WordSlice, start: np.ndarray, length: int) -> np.ndarray:
         """Number of the piece that stands at ``start``; the number of pieces if none does."""
@@ -72,7 +76,7 @@ def _lattice(model: LanguageModel, part: WordSlice, start: np.ndarray, sizes: np
     """Pieces in the words at ``start``, sorted by descending size: (end, length, words, piece numbers)."""
     for end in range(1, int(sizes[0]) + 1 if len(sizes) else 1):
         words = int(np.searchsorted(-sizes, -end, side="right"))
-        for length in range(1, min(end, LONGEST_PIECE) + 1):
+        for length in range(1, min(end, model.longest) + 1):
             yield end, length, words, model.places(part, start[:words] + end - length, length)
 
 
@@ -94,17 +98,20 @@ def learn(words: dict[str, dict[bytes, int]], pieces: list[bytes], rounds: int =
     lengths = np.array([len(p) for p in pieces])[order]
     # Short pieces first get more weight, so that every word can be cut.
     first = np.repeat((0.2 ** lengths / (0.2 ** lengths).sum())[:, None], len(languages), axis=1)
-    model = LanguageModel(languages, hashes[order], first)
+    longest = int(lengths.max(initial=0))
+    model = LanguageModel(languages, hashes[order], first, longest)
     every = sorted({w for counts in words.values() for w in counts}, key=lambda w: (-len(w), w))
     counts = np.array([[words[k].get(w, 0) for k in languages] for w in every], float)
     for _ in range(rounds if every else 0):
         expected = np.zeros((len(pieces) + 1, len(languages)))
         for at in range(0, len(every), TOGETHER):
             some = every[at : at + TOGETHER]
-            part = next(word_slices(pa.array([b" ".join(some)]).cast(pa.string()), LETTERS, 1 << 40))
+            # Stretches of long words may cut characters, so they are no texts.
+            line = np.frombuffer(b" ".join(some), np.uint8)
+            part = scan_words(line, np.array([0, len(line)]), LETTERS)
             _expect(model, part, counts[at : at + TOGETHER], expected)
         smoothed = expected[:-1] + 0.01
-        model = LanguageModel(languages, model.hashes, smoothed / smoothed.sum(axis=0))
+        model = LanguageModel(languages, model.hashes, smoothed / smoothed.sum(axis=0), longest)
     return model
 
 
@@ -137,16 +144,21 @@ def held_out(doc_id: Column) -> Column:
 def train_languages(docs: DataFrame, pieces: list[bytes], documents: int = DOCUMENTS) -> LanguageModel:
     """Learn from ``documents`` labelled texts of each language, chosen by a hash of their id."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
+    # Few texts are ranked: those whose hash is low enough for twice as many as wanted.
+    sizes = known.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_texts"))
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("_row"))
-    chosen = known.select("lang", "doc_id", F.xxhash64("doc_id", "text").alias("_row")).withColumn("_rank", rank)
+    likely = known.join(F.broadcast(sizes), F.col("lang") == F.col("_lang")).where(share * F.col("_texts") <= 2 * documents)
+    chosen = likely.select("lang", "doc_id", F.xxhash64("doc_id", "text").alias("_row")).withColumn("_rank", rank)
     chosen = chosen.where(F.col("_rank") <= documents).select("lang", "_row").distinct()
     texts = known.select("text", F.xxhash64("doc_id", "text").alias("_row")).join(F.broadcast(chosen), "_row")
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = texts.select("lang", F.explode(F.regexp_extract_all(lower, F.lit(r"[a-z\x{80}-\x{10FFFF}]+"), F.lit(0))).alias("word"))
     found: dict[str, dict[bytes, int]] = {}
     for lang, word, count in words.groupBy("lang", "word").agg(F.count(F.lit(1))).toLocalIterator():
-        if len(word.encode()) <= LONGEST_WORD:
-            found.setdefault(lang, {})[word.encode()] = count
+        counts, letters = found.setdefault(lang, Counter()), word.encode()
+        for at in range(0, len(letters), LONGEST_WORD):
+            counts[letters[at : at + LONGEST_WORD]] += count
     return learn(found, pieces)
 
 
@@ -198,6 +210,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``und`` with score 0 stands for texts that are null or have no letter, and
     for all texts if the model knows no language.  Ties go to the first name.
+    Columns that ``docs`` has under these names are replaced.
     """
     shared, name = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
@@ -215,14 +228,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             new = [pa.array(np.concatenate(x) if x else [], k) for x, k in ((best, pa.string()), (scores, pa.float64()))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *new], schema=batch.schema)
 
-    wanted = docs.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    wanted = carry(docs, "text").withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     if not model.languages:
-        return wanted
+        return restored(wanted, docs, "lang_pred", "score")
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     scored = wanted.mapInArrow(run, wanted.schema)
-    return scored.withColumns({
+    scored = scored.withColumns({
         "lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN), "score": F.when(letters, F.col("score")).otherwise(0.0)
     })
+    return restored(scored, docs, "lang_pred", "score")
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,13 @@ from trestle.sources.tables import table_path
 
 #: Elements whose whole content is never text of the article.
 DROPPED = frozenset(
-    "aside audio button canvas datalist dialog embed fieldset footer form frame frameset head header iframe input map menu "
+    "aside audio button canvas datalist dialog embed fieldset footer frame frameset head header iframe input map menu "
     "nav noscript object script select style svg template textarea title video".split()
 )
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol "
-    "p pre section summary table tbody td tfoot th thead tr ul".split()
+    "form p pre section summary table tbody td tfoot th thead tr ul".split()
 ) | DROPPED
 #: Elements without content.
 VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
@@ -36,27 +37,42 @@ ENDED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dd": ({"dd", "dt"}, {"dl"}), "dt": ({"dd", "dt"}, {"dl"}),
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
-#: Words in class or id that mark other things than the article.
-ASIDE = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|disclaimer|footer|gdpr|header|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notification|popup|promo\w*|recommended|related|replies|"
-    r"reviews|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])",
-    re.IGNORECASE,
+NONE: tuple[set[str], set[str]] = (set(), set())
+#: Words that say what an element is, if its name ends with them.
+ASIDE = frozenset(
+    "ad ads advert advertisement advertisements advertising adverts banner banners breadcrumb breadcrumbs comment commentlist comments "
+    "consent cookie cookies disclaimer disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices "
+    "notification notifications popup promo promos promotion promotions replies sidebar sponsor sponsored sponsors subscribe toolbar "
+    "widget widgets".split()
 )
-#: Names that say how a page is laid out, not what an element holds.
-LAYOUT = re.compile(r"(?<![a-z])(?:has|with|no|fixed)-[\w-]*", re.IGNORECASE)
-ROLES = re.compile(r"role\s*=\s*[\"']?(alert|banner|complementary|contentinfo|dialog|form|menu|menubar|navigation|search)\b", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
-NAMED = re.compile(r"(?:^|\s)(?:class|id)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
+#: Words that do so only if nothing but words of a page's layout stands beside them.
+ASIDE_ALONE = frozenset("recommended related share sharing social".split())
+#: Words of a page's layout, which say nothing about the content.
+LAYOUT = frozenset(
+    "area article articles bar block body bottom box button buttons column container content count cta embed entry float form global "
+    "group holder icons inner item items left link links list main mobile module news now outer page panel post posts primary rail "
+    "region right row secondary section signup site slot sticky stories story thread title top unit wrap wrapper".split()
+)
+#: Words with which a name tells how a page is laid out, not what an element holds.
+ARRANGED = frozenset("fixed has no with".split())
+#: What a header may belong to without being the page's.
+PARTS = frozenset("article chapter content entry post section story".split())
+#: Elements of an article's own text: only their class is judged, not the id that links lead to.
+TEXT = frozenset("blockquote dd dt figure h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
+WHOLE = frozenset("article body html main".split())
+ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
+WORDS = re.compile("[A-Z]?[a-z]+(?<=..)|[A-Z]{2,}")
+#: A quote opens a value only after an equals sign.
+ATTRIBUTE = re.compile(r"([^\s=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.DOTALL
 )
 
 
 class Node:
     """An element with its points and the text blocks directly below it."""
 
-    __slots__ = ("tag", "parent", "dropped", "link", "points", "chars", "linked", "children", "never", "named", "paragraph")
+    __slots__ = ("tag", "parent", "dropped", "link", "points", "chars", "linked", "children", "never", "named", "paragraph", "block")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
@@ -65,6 +81,8 @@ class Node:
         self.children: list[Node | str] = []
         self.never, self.paragraph = False, False
         self.named: Named | None = None
+        #: The innermost block that holds the element's text.
+        self.block: Node = self if tag in BLOCKS or parent is None else parent.block
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.chars) if self.chars else 0.0
@@ -79,19 +97,32 @@ class Node:
                 waiting.extend(reversed(child.children))
 
 
-def _aside(tag: str, attributes: str) -> bool:
-    """Whether the element is none of the article's, whatever its name."""
+@lru_cache(maxsize=10_000)
+def _asides(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether the element is none of the article's in any case, and whether it is not unless it holds the article."""
     if tag in DROPPED:
-        return True
-    if not attributes:
-        return False
-    return bool(HIDDEN.search(attributes) or (tag not in ("html", "body", "article", "main") and ROLES.search(attributes)))
-
-
-def _named_aside(tag: str, attributes: str) -> bool:
-    if not attributes or tag in ("html", "body", "article", "main"):
+        return True, False
+    given = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
+    style = "".join(given.get("style", "").lower().split())
+    if "hidden" in given or "display:none" in style or given.get("aria-hidden", "").lower() == "true":
+        return True, False
+    if tag in WHOLE:
+        return False, False
+    if given.get("role", "").lower() in ROLES - {"form"}:
+        return True, False
+    names = [*given.get("class", "").split(), *([] if tag in TEXT else given.get("id", "").split())]
+    return False, tag == "form" or given.get("role") == "form" or any(map(_names_aside, names))
+
+
+def _names_aside(name: str) -> bool:
+    words = [word.lower() for word in WORDS.findall(name)]
+    if not ARRANGED.isdisjoint(words):
         return False
-    return bool(ASIDE.search(LAYOUT.sub("", " ".join(NAMED.findall(attributes)).replace("_", "-"))))
+    while words and words[-1] in LAYOUT:
+        words.pop()
+    if words and words[-1] in ASIDE:
+        return words[-1] != "header" or PARTS.isdisjoint(words)
+    return any(word in ASIDE_ALONE for word in words) and all(word in ASIDE_ALONE or word in LAYOUT for word in words)
 
 
 class Named:
@@ -134,6 +165,7 @@ def parse(page: str, wrappers: frozenset[int] | None = None) -> Node:
     marked: dict[str, tuple[int, list[Named | None]]] = {}
     chars = 0
     root = node = Node("html", None, False)
+    every, opened = [root], {"html": [root]}
     pending: list[tuple[str, bool]] = []
     at = 0
 
@@ -144,19 +176,20 @@ def parse(page: str, wrappers: frozenset[int] | None = None) -> Node:
             links = " ".join(html.unescape("".join(p[0] for p in pending if p[1])).split())
             pending.clear()
             if text:
-                holder = node
-                while holder.tag not in BLOCKS and holder.parent is not None:
-                    holder = holder.parent
+                holder = node.block
                 holder.children.append(text)
-                points = 1 + text.count(",") + min(len(text) / 100, 3)
-                share, above = 1.0, holder if holder.tag not in ("p", "pre") else holder.parent or holder
-                for ancestor in _line(holder):
-                    ancestor.chars += len(text)
-                    ancestor.linked += len(links)
-                while above is not None:
-                    above.points += points * share
-                    share *= 0.5
-                    above = above.parent
+                holder.chars += len(text)
+                holder.linked += len(links)
+                above = holder if holder.tag not in ("p", "pre") else holder.parent or holder
+                above.points += 1 + text.count(",") + min(len(text) / 100, 3)
+
+    def end(last: Node) -> Node:
+        """Close ``last`` and all that is open in it."""
+        inner = node
+        while inner is not last.parent and inner.parent is not None:
+            opened[inner.tag].pop()
+            inner = inner.parent
+        return inner
 
     while at < len(page):
         found = MARKUP.search(page, at)
@@ -174,25 +207,26 @@ def parse(page: str, wrappers: frozenset[int] | None = None) -> Node:
         if not tag:
             continue
         if found[1]:
-            opened = next((n for n in _line(node) if n.tag == tag), None)
             if tag in BLOCKS and not node.dropped:
                 flush()
-            if opened is not None and opened.parent is not None and _may_close(node, opened):
-                node = opened.parent
+            # The end tag of an inline element doesn't reach out of the block it stands in.
+            if opened.get(tag) and (tag in BLOCKS or opened[tag][-1].block is node.block):
+                node = end(opened[tag][-1])
             continue
         if tag in BLOCKS:
             flush()
-            node = _implied_end(node, tag)
+            ended = ENDED_BY.get(tag, NONE)[0] | {"p"}
+            last = _implied_end(node, tag) if any(opened.get(t) for t in ended) else None
+            node = end(last) if last is not None else node
         elif tag == "br" and not node.dropped:
             pending.append((" ", False))
         if tag in VOID or tag in ("html", "body"):
             continue
         if tag in RAW:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            closing = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at)
+            at = closing.end() if closing else len(page)
             continue
-        never = node.never or _aside(tag, found[3])
-        aside = not never and _named_aside(tag, found[3])
+        never, aside = (True, False) if node.never else _asides(tag, found[3])
         child = Node(tag, node, node.dropped or never or (aside and found.start() not in (wrappers or ())))
         child.never, child.named, child.paragraph = never, node.named, node.paragraph or tag == "p"
         if aside and wrappers is None:
@@ -207,8 +241,15 @@ def parse(page: str, wrappers: frozenset[int] | None = None) -> Node:
         if child.dropped and not node.dropped:
             flush()
         node.children.append(child)
+        every.append(child)
+        opened.setdefault(tag, []).append(child)
         node = child
     flush()
+    # Elements pass on what they hold, and half of their points.
+    for inner in reversed(every[1:]):
+        inner.parent.chars += inner.chars
+        inner.parent.linked += inner.linked
+        inner.parent.points += inner.points / 2
     found_wrappers = _wrappers(named, marked, chars) if named else None
     return parse(page, found_wrappers) if found_wrappers else root
 
@@ -219,25 +260,17 @@ def _line(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
-def _may_close(node: Node, opened: Node) -> bool:
-    """An end tag of an inline element doesn't reach out of the block it stands in."""
-    return opened.tag in BLOCKS or all(n.tag not in BLOCKS for n in _line(node) if n is not opened and _inside(n, opened))
-
-
-def _inside(node: Node, outer: Node) -> bool:
-    return any(n is outer for n in _line(node.parent))
-
-
-def _implied_end(node: Node, tag: str) -> Node:
-    """Close elements whose end tag was left out before ``tag``."""
-    ended, stop = ENDED_BY.get(tag, (set(), set()))
-    last = None
-    for open_node in _line(node):
-        if open_node.tag in ended or open_node.tag == "p":
-            last = open_node
-        elif open_node.tag in stop or (open_node.tag in BLOCKS and not ended):
+def _implied_end(node: Node, tag: str) -> Node | None:
+    """The outermost element whose end tag was left out before ``tag``."""
+    ended, stop = ENDED_BY.get(tag, NONE)
+    last, block = None, node.block
+    while block.parent is not None:
+        if block.tag in ended or block.tag == "p":
+            last = block
+        elif block.tag in stop or not ended:
             break
-    return last.parent if last is not None and last.parent is not None else node
+        block = block.parent.block
+    return last
 
 
 def extract(page: str | None) -> str:
@@ -251,8 +284,7 @@ def extract(page: str | None) -> str:
         nodes.append(node)
         waiting.extend(c for c in reversed(node.children) if isinstance(c, Node) and not c.dropped and c.chars)
     best = max(nodes, key=Node.score)
-    while best.parent is not None and best.tag not in ("article", "main") and any(n.tag in ("article", "main") for n in _line(best.parent)):
-        best = best.parent
+    best = next((n for n in _line(best) if n.tag in ("article", "main")), best)
     kept = list(best.blocks())
     if not any(n.tag in ("article", "main") for n in _line(best)):
         while best.parent is not None and _unlinked(best.parent):

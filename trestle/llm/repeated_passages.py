@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trestle.llm.carried import carry, restored
 from trestle.llm.words import SPACED_WORDS, WordSlice, concatenated_ranges, runs_of, word_slices
 from trestle.session import new_shared_folder
 from trestle.sources.tables import table_path
@@ -74,7 +75,7 @@ def _runs(length: int):
                 chosen = starts[np.isin(hashes[place].view(np.int64), wanted)]
                 text = np.searchsorted(part.first, chosen, side="right") - 1
                 columns = {
-                    "_row": batch.column("_row").take(pa.array(text + part.row)),
+                    "number": batch.column("number").take(pa.array(text + part.row)),
                     "start": pa.array(chosen - part.first[text], pa.int64()),
                     "run": pa.array(runs_of(part.hashes, length, stream=21)[chosen].view(np.int64)),
                 }
@@ -132,18 +133,22 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     null and has no words.  A row that repeats another counts as a second
     occurrence, so a copied text of ``length`` words or more goes from both.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    keyed = carry(docs, "doc_id", "text").withColumn("_row", F.xxhash64("doc_id", "text"))
     texts = keyed.select("_row", "text").where(F.length("text") >= 2 * length - 1)
-    anchors = _stored(texts.mapInArrow(_anchors(length), "_row long, anchors array<long>"), "anchors")
-    each = anchors.select("_row", F.explode("anchors").alias("anchor"))
+    # Runs name their text by a small number, which takes less space than its hash.
+    anchors = texts.mapInArrow(_anchors(length), "_row long, anchors array<long>").withColumn("number", F.monotonically_increasing_id())
+    anchors = _stored(anchors, "anchors")
+    numbers = anchors.groupBy("_row").agg(F.min("number").alias("number"))
+    each = anchors.select("_row", "number", F.explode("anchors").alias("anchor"))
     repeated = each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    wanted = each.join(repeated, "anchor").groupBy("_row").agg(F.collect_set("anchor").alias("anchors"))
-    runs = _stored(texts.join(wanted, "_row").mapInArrow(_runs(length), "_row long, start long, run long"), "runs")
+    wanted = each.join(repeated, "anchor").groupBy("_row").agg(F.min("number").alias("number"), F.collect_set("anchor").alias("anchors"))
+    runs = _stored(texts.join(wanted, "_row").mapInArrow(_runs(length), "number long, start long, run long"), "runs")
     twice = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
-    starts = runs.join(twice, "run").groupBy("_row").agg(F.collect_set("start").alias("_starts"))
+    starts = runs.join(twice, "run").groupBy("number").agg(F.collect_set("start").alias("_starts"))
+    starts = starts.join(numbers, "number").drop("number")
     marked = keyed.join(starts, "_row", "left").select(*keyed.columns, "_starts")
     counted = marked.select("*", F.lit(0).cast("long").alias("_words"), F.lit(0).cast("long").alias("_removed"))
-    return counted.mapInArrow(_cut(length), counted.drop("_starts", "_row").schema)
+    return restored(counted.mapInArrow(_cut(length), counted.drop("_starts", "_row").schema), docs, "_words", "_removed")
 
 
 def document_passages(spark: SparkSession, source_dir: str) -> DataFrame:

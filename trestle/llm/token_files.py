@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trestle.llm.encoder import shared_encoder, tokenizer_file
+from trestle.llm.encoder import runs_of_texts, shared_encoder, tokenizer_file
 from trestle.session import new_shared_folder
 from trestle.sources.tables import table_path
 
@@ -141,8 +141,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
+            for run in runs_of_texts(batch.column(1)):
+                part = batch.slice(run.start, run.stop - run.start)
                 coded = encoder.encode([t or "" for t in part.column(1).to_pylist()])
                 for doc_id, ids in zip(part.column(0).to_pylist(), coded, strict=True):
                     doc_ids.append(doc_id)

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trestle.llm.carried import carry, restored
 from trestle.llm.words import PLAIN_WORDS, WordSlice, word_slices
 from trestle.sources.tables import table_path
 
@@ -184,7 +185,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "_toxicity") -> DataFrame:
-    """``docs`` with all its columns and the score ``name`` (0 to 1); null counts as an empty text."""
+    """``docs`` with all its other columns and the score ``name`` (0 to 1); null counts as an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,13 +193,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "_toxicity
             scores = pa.array(shared.value.scores(batch.column("text")), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], schema=batch.schema)
 
-    wanted = docs.select("*", F.lit(0.0).alias(name))
-    return wanted.mapInArrow(run, wanted.schema)
+    wanted = carry(docs, "text").withColumn(name, F.lit(0.0))
+    return restored(wanted.mapInArrow(run, wanted.schema), docs, name)
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """The documents that score below ``toxic_from``, with their own columns."""
-    return score_toxicity(docs, model).where(F.col("_toxicity") < toxic_from).drop("_toxicity")
+    scored = score_toxicity(carry(docs, "text"), model)
+    return restored(scored.where(F.col("_toxicity") < toxic_from).drop("_toxicity"), docs)
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
