@@ -22,28 +22,39 @@ from trestle.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that a classifier fitted to the stored labels calls toxic."""
+    """Leave out documents that a classifier fitted to the stored labels calls toxic.
+
+    Null and empty texts count as empty and are scored like others; repeated rows get equal scores.
+    """
     return remove_toxic(docs, train_toxicity(docs, spark.read.parquet(table_path(sf_dir, "labels"))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose shingles are the same to 80 percent or more."""
+    """Keep one document of each group whose shingles are the same to 80 percent or more.
+
+    Null and empty texts all stay; of repeated rows one does.
+    """
     return remove_near_duplicates(docs, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take passages that occur more than once out of the texts."""
+    """Take passages that occur more than once out of the texts; ``n_chars``, if there is one, follows.
+
+    All rows stay, and nulls stay null.  Repeated rows count as repeated passages.
+    """
     cut = remove_repeated_passages(docs)
+    if "n_chars" not in docs.columns:
+        return cut.select(docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold a passage of the benchmark."""
+    """Leave out documents that hold a passage of the benchmark; null and empty texts hold none."""
     return remove_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each text and what they decode to."""
+    """Token ids of each text and what they decode to; a null text has none, and repeated rows stay."""
     return encode_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
