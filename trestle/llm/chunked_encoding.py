@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from trestle.llm.encoder import CUT, TextEncoder, shared_encoder, tokenizer_file
+from trestle.llm.encoder import CUT, TextEncoder, tokenizer_file
 from trestle.llm.words import seeds, text_buffers
 from trestle.sources.tables import table_path
 
@@ -49,7 +49,7 @@ def chunk_ends(data: np.ndarray, mean: int = MEAN_CHUNK, window: int = WINDOW) -
 class ChunkStore:
     """Encodes texts chunk by chunk; keeps up to ``remembered`` chunks of earlier texts."""
 
-    def __init__(self, encoder: TextEncoder, remembered: int = 60_000) -> None:
+    def __init__(self, encoder: TextEncoder, remembered: int = 40_000) -> None:
         self.encoder, self.remembered = encoder, remembered
         self.chunks: dict[bytes, tuple[str, bytes | None, str]] = {}
 
@@ -115,7 +115,8 @@ class ChunkStore:
 
 @lru_cache(maxsize=2)
 def _shared_store(definition: str) -> ChunkStore:
-    return ChunkStore(shared_encoder(definition))
+    # Chunks take most of what is met again, so fewer words are kept beside them.
+    return ChunkStore(TextEncoder(definition, remembered=250_000))
 
 
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
@@ -147,6 +148,8 @@ def _coder(spark: SparkSession, definition: str, digest: bool):
     shared = spark.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused; what tasks of other operators took goes back first.
+        pa.default_memory_pool().release_unused()
         store = _shared_store(shared.value)
         decode = store.encoder.tokenizer.decode
         for batch in batches:
