@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from trestle.plans import ageing, condition, history, inspection, investment, layers, outlook, profiling, quality, refresh, risk, workforce
+from trestle.streaming import inventory as streams
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -61,6 +62,7 @@ CASES = {
     "inspection_assignments": (workforce.inspection_assignments, workforce.INSPECTION_ASSIGNMENTS_SQL),
     "years_until_poor": (outlook.years_until_poor, outlook.YEARS_UNTIL_POOR_SQL),
     "risk_score_validation": (outlook.risk_score_validation, outlook.RISK_SCORE_VALIDATION_SQL),
+    "silent_bridges": (streams.silent_bridges, streams.SILENT_BRIDGES_SQL),
     "risk_history": (outlook.risk_history, outlook.RISK_HISTORY_SQL),
 }
 

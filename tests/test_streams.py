@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trestle.plans import layers, spec
+from tests.oracle import assert_same, duck
 from trestle.streaming import inventory as streams
 
 
@@ -87,3 +88,14 @@ def test_risk_alerts_keep_earliest(spark, sf0001, arriving, scratch):
     first = gold.groupBy(spec.KEY).agg(F.min(F.struct(spec.EVENT_TIME, "state_code", "risk")).alias("f"))
     want = first.select(spec.KEY, "f.*")
     assert _bag(out) == _bag(want)
+
+
+def test_late_rows_correct_silences(spark, sf0001, arriving, scratch):
+    src, release = arriving
+    root = f"{scratch}/silences-job"
+    release([1, 3])
+    before = _bag(streams.silent_bridges_at(spark, src, root, max_files_per_trigger=1))
+    release([0, 2])
+    after = streams.silent_bridges_at(spark, src, root, max_files_per_trigger=1)
+    assert_same(after, duck(sf0001), streams.SILENT_BRIDGES_SQL)
+    assert before - _bag(after)

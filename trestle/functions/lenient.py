@@ -91,3 +91,14 @@ def rating(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True for text that is empty or white space only (NULL stays NULL)."""
     return F.regexp_like(_as_text(c), F.lit(r"^\s*$"))
+
+
+# Degrees written as a plain decimal number.
+DEGREES = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+
+
+def degrees(column: str, limit: int) -> Column:
+    """Degrees within ``limit`` either way when the trimmed text is a plain decimal number, else NULL."""
+    text = F.regexp_replace(column, r"^\s+|\s+$", "")
+    value = F.when(text.rlike(DEGREES), text.cast("double"))
+    return F.when(F.abs(value) <= limit, value)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trestle.functions.lenient import degrees
 from trestle.operators.aggregates import risk_statistics
 from trestle.operators.clusters import density_clusters
 from trestle.operators.lookup import broadcast_if_small
@@ -165,16 +166,6 @@ RISKIEST_PER_STATE_SQL = (
 )
 
 
-# Degrees written as a plain decimal number.
-DEGREES = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-
-
-def _degrees(column: str, limit: int) -> Column:
-    text = F.regexp_replace(column, r"^\s+|\s+$", "")
-    value = F.when(text.rlike(DEGREES), text.cast("double"))
-    return F.when(F.abs(value) <= limit, value)
-
-
 def risk_clusters(
     spark: SparkSession, source_dir: str, high_risk: int = 12, radius_km: float = 5, min_bridges: int = 3
 ) -> DataFrame:
@@ -186,7 +177,7 @@ def risk_clusters(
     # Silver leaves coordinates out under their own names.
     needed = [*GOLD_INPUTS, "state_code", "latitude", "longitude"]
     current = current_records_of(inventory(spark, source_dir), needed).withColumns(
-        {"__latitude": _degrees("latitude", 90), "__longitude": _degrees("longitude", 180)}
+        {"__latitude": degrees("latitude", 90), "__longitude": degrees("longitude", 180)}
     )
     gold = gold_of(silver_of(current, report=False), read_code_tables(spark, source_dir), validate=True)
     risky = gold.where((F.col("risk") >= high_risk) & F.col("__latitude").isNotNull() & F.col("__longitude").isNotNull())

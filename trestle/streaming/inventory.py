@@ -14,8 +14,10 @@ repeats rows:
   grows with the calendar, not with the data); readers take each day's last count.
 * ``stream_risk_alerts``: scoring with stream-static broadcast joins, then the
   earliest high-risk submission per bridge.
+* ``silent_bridges``: bridges that did not report again within their inspection
+  interval; the stored silences are replaced after each run, since late rows correct them.
 
-The last three store each batch as a partition of a Parquet table and aggregate
+The last four store each batch as a partition of a Parquet table and aggregate
 by key when it is read.  When Spark replays the last batch on restart, its
 partition is replaced.
 """
@@ -27,11 +29,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trestle.operators.records import earliest_records, latest_records
+from trestle.functions.calendar import LONGEST_INTERVAL
+from trestle.functions.lenient import lenient_int
+from trestle.operators.records import earliest_records, latest_records, successive_pairs
 from trestle.plans import spec
-from trestle.plans.layers import GOLD_SQL, gold_of, read_code_tables, silver_of
+from trestle.plans.layers import GOLD_SQL, gold_of, lenient_sql, read_code_tables, silver_of
 from trestle.session import new_shared_folder
-from trestle.sources.layers import read_batches, write_batch
+from trestle.sources.layers import read_batches, read_layer, write_batch, write_layer
 from trestle.sources.tables import table_path
 
 
@@ -148,6 +152,49 @@ def stream_risk_alerts(spark: SparkSession, source_dir: str, root: str | None =
     return stream_risk_alerts_at(spark, source_dir, root or new_shared_folder(spark, "stream-alerts"), high_risk)
 
 
+def silences_of(submissions: DataFrame) -> DataFrame:
+    """Submissions whose bridge missed the deadline they set for the next one.
+
+    The deadline lies one inspection interval after the submission.  It is
+    missed when it passes before the bridge's next submission or, without one,
+    before the last arrival of any bridge.
+    """
+    months = lenient_int("inspection_months")
+    deadline = F.col(spec.EVENT_TIME) + F.make_ym_interval(F.lit(0), months)
+    deadline = F.when((months > 0) & (months <= LONGEST_INTERVAL), deadline)
+    rows = submissions.select(spec.KEY, spec.EVENT_TIME, "state_code", deadline.alias("silent_from"))
+    pairs = successive_pairs(rows, spec.KEY, spec.EVENT_TIME, ["state_code", "silent_from"])
+    resumed = pairs.where(F.col("prev_silent_from") < F.col(spec.EVENT_TIME)).select(
+        spec.KEY,
+        F.col(f"prev_{spec.EVENT_TIME}").alias(spec.EVENT_TIME),
+        F.col("prev_state_code").alias("state_code"),
+        F.col("prev_silent_from").alias("silent_from"),
+        F.col(spec.EVENT_TIME).alias("resumed_at"),
+    )
+    last_arrival = submissions.agg(F.max("received_at")).scalar()
+    silent = latest_records(rows, spec.KEY, spec.EVENT_TIME).where(F.col("silent_from") < last_arrival)
+    return resumed.unionByName(silent, allowMissingColumns=True)
+
+
+def silent_bridges_at(
+    spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    root = root.rstrip("/")
+    arriving = read_stream(spark, source_dir, spec.INVENTORY, max_files_per_trigger)
+    arriving = arriving.select(spec.KEY, spec.EVENT_TIME, "state_code", "inspection_months", "received_at")
+
+    def once(rows: DataFrame) -> DataFrame:
+        return latest_records(rows, [spec.KEY, spec.EVENT_TIME], "received_at")
+
+    submissions = _drain(arriving, f"{root}/submissions", f"{root}/_progress", once)
+    write_layer(silences_of(submissions), f"{root}/silences")
+    return read_layer(spark, f"{root}/silences")
+
+
+def silent_bridges(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Bridges that stopped reporting within their own inspection interval, from a stream with late rows."""
+    return silent_bridges_at(spark, source_dir, root or new_shared_folder(spark, "stream-silences"))
+
 
 # Reference SQL (DuckDB dialect): what each stream holds once drained.
 STREAM_DAILY_SUBMISSIONS_SQL = (
@@ -165,3 +212,15 @@ def _alerts_sql() -> str:
 
 
 STREAM_RISK_ALERTS_SQL = _alerts_sql()
+SILENT_BRIDGES_SQL = f"""
+WITH s AS (
+    SELECT DISTINCT bridge_id, submitted_at, state_code, {lenient_sql('inspection_months')} AS months FROM bridge_inventory
+), d AS (
+    SELECT bridge_id, submitted_at, state_code,
+           CASE WHEN months BETWEEN 1 AND {LONGEST_INTERVAL} THEN submitted_at + to_months(months) END AS silent_from,
+           lead(submitted_at) OVER (PARTITION BY bridge_id ORDER BY submitted_at) AS resumed_at
+    FROM s
+)
+SELECT bridge_id, submitted_at, state_code, silent_from, resumed_at FROM d
+WHERE silent_from < coalesce(resumed_at, (SELECT max(received_at) FROM bridge_inventory))
+"""
