@@ -88,7 +88,9 @@ def inspection_tours_of(assigned: DataFrame) -> DataFrame:
     without coordinates come last, without a distance.
     """
     columns = assigned.select("bridge_id", "state_code", "inspector_id", "latitude", "longitude")
-    tours = columns.groupBy("inspector_id").applyInPandas(
+    # Tours take long for their few bytes; a stated count keeps Spark from merging them into one task.
+    tasks = int(assigned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tours = columns.repartition(tasks, "inspector_id").groupBy("inspector_id").applyInPandas(
         _visits, "bridge_id long, state_code int, inspector_id long, stop int, leg_km double"
     )
     # Pandas has no null of its own for distances.
