@@ -106,3 +106,14 @@ def test_components_of_chains_and_stars(spark, size):
 def test_stored_documents(spark, sf0001):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     assert sorted(map(tuple, document_groups(spark, sf0001).collect())) == compare(rows)
+
+
+def test_one_link_between_crowded_groups(spark):
+    # Texts made up for the test: beginnings of one text, long ones and short ones, of which only two are similar enough.
+    rows = []
+    for name in (110, 119, 127, 154):
+        words = [f"f{name}w{i}" for i in range(218)]
+        rows += [(name * 1000 + i, " ".join(words[: n + 4])) for i, n in enumerate([*range(156, 171), *range(200, 215)])]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted(map(tuple, got.select("doc_id", "n_shingles", "component_id", "kept").collect()))
+    assert got == compare(rows) and sum(kept for *_, kept in got) == 4

@@ -9,18 +9,17 @@ shingles reaches a threshold; linked documents form groups.
    combines a band of the first collection with one of the second, so 2 x 10
    bands serve 100 tables.  Only bands that occur in two sets at least are
    combined, which leaves nothing of most documents.
-3. In each bucket every set is compared with a hub, the set that shares most
-   buckets with others (the original among its edited copies), and in small
-   buckets with all others.  The work is linear in a bucket's size.
+3. In small buckets every set is compared with all others, in large ones with a
+   hub, the set that shares most tables with others (the original among its
+   edited copies).  The work is linear in a bucket's size.
 4. Candidate pairs with far fewer equal minhashes than similar sets have are
    discarded; the others are confirmed on the full sets of both texts.  Groups
    are the connected components of the confirmed links.
-5. In large buckets similar sets may still be apart.  There each set is compared
-   with two more hubs, unless they are in its group by now.  These sets are also
-   dealt anew by 64 keys of 12 of the same minhashes each.  Two sets with a
-   similarity of 85 percent share one of these with a probability of 97 percent
-   (99.9 at 90 percent), while sets that only have a passage in common rarely
-   do, so the new buckets are small, and the work stays linear.
+5. In large buckets similar sets may still be apart.  Those sets meet by their
+   shingles: two similar sets have one in common among the rarest of each, so no
+   pair is missed however large the bucket.  Shingles that occur in one group
+   only link nothing new and are left out, and with them nearly all of a set
+   that has much text of its own.
 
 Set identities have 64 bits: among n different sets, two are taken for equal
 with probability n * n / 2**65.
@@ -29,12 +28,11 @@ with probability n * n / 2**65.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trestle.llm.carried import carry, restored
@@ -47,10 +45,6 @@ PERCENT = 85
 BANDS = 10
 ROWS = 3
 SMALL = 12
-HUBS = 32
-# Tables of longer keys for large buckets, and minhashes in a key.
-TABLES = 64
-KEY = 12
 # Texts are found by a broadcast list up to this many (16 bytes each), by a shuffle beyond.
 FEW = 1_000_000
 
@@ -93,53 +87,81 @@ def shingle_signatures(docs: DataFrame, count: int = 2 * BANDS * ROWS) -> DataFr
     return docs.mapInArrow(run, "doc_id long, row long, n_shingles long, set_id long, minhashes array<int>")
 
 
-def _sized(keys: DataFrame) -> DataFrame:
-    """The sets in buckets with several components: ``set_id``, ``root`` and its ``buckets`` (``key`` and ``size``).
+def _buckets(sets: DataFrame) -> DataFrame:
+    """Sets that share a band of each collection with others: ``set_id``, ``hubs`` of its large buckets, ``keys`` of small ones.
 
-    Equal buckets count once.  A set has few buckets, so they stay together in its row.
+    Equal buckets count once.
     """
-    buckets = keys.groupBy("key").agg(
-        F.count(F.lit(1)).alias("size"), F.min("root").alias("least"), F.max("root").alias("most"), F.bit_xor(F.xxhash64("set_id")).alias("members")
-    )
-    buckets = buckets.where("least < most").groupBy("size", "members").agg(F.min("key").alias("key")).drop("members")
-    return keys.join(buckets, "key").groupBy("set_id", "root").agg(F.collect_list(F.struct("key", "size")).alias("buckets"))
-
-
-def _buckets(sets: DataFrame) -> DataFrame:
-    """Buckets of sets that share a band of each collection."""
     bands = F.transform(F.sequence(F.lit(0), F.lit(2 * BANDS - 1)), lambda i: F.xxhash64(F.slice("minhashes", i * ROWS + 1, ROWS)))
     band = sets.select("set_id", F.posexplode(bands).alias("band", "value"))
     shared = band.groupBy("band", "value").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").drop("sets")
     hits = band.join(shared, ["band", "value"]).groupBy("set_id")
     side = lambda test: F.collect_list(F.when(test, F.struct("band", "value")))
     hits = hits.agg(side(F.col("band") < BANDS).alias("a"), side(F.col("band") >= BANDS).alias("b"))
-    keys = hits.select("set_id", F.explode("a").alias("a"), "b").select("set_id", "a", F.explode("b").alias("b"))
-    return _sized(keys.select("set_id", F.col("set_id").alias("root"), F.xxhash64("a", "b").alias("key")))
-
-
-def _finer_buckets(sets: DataFrame) -> DataFrame:
-    """Buckets of sets that agree in all minhashes of a longer key; ``sets`` has ``set_id``, ``root`` and ``minhashes``."""
-    places = [np.argsort(seeds(2 * BANDS * ROWS, 40 + t))[:KEY].tolist() for t in range(TABLES)]
-    dealt = sets.select("set_id", "root", "minhashes", F.posexplode(F.lit(places)).alias("table", "places"))
-    key = F.xxhash64("table", F.transform("places", lambda i: F.get("minhashes", i)))
-    return _sized(dealt.select("set_id", "root", key.alias("key")))
-
-
-def _candidates(members: DataFrame, hubs_each: int = HUBS) -> DataFrame:
-    """Pairs ``a`` < ``b`` of sets to compare, of different components; large buckets have up to ``hubs_each`` hubs."""
-    weight = F.aggregate("buckets", F.lit(0).cast("long"), lambda total, bucket: total + bucket["size"])
-    buckets = members.select("set_id", "root", weight.alias("weight"), F.inline("buckets"))
-    part = lambda other: F.pmod(F.xxhash64("set_id", "key", F.lit(other)), F.lit(hubs_each)).alias("part")
-    large = buckets.where(F.col("size") > SMALL)
-    hubs = reliable_checkpoint(large.groupBy("key", part(0)).agg(F.max(F.struct("weight", "set_id", "root")).alias("hub")))
-    first = hubs.groupBy("key").agg(F.max("hub").alias("hub"))
-    small = buckets.where(F.col("size") <= SMALL).select("key", "set_id", "root")
-    others = small.select("key", F.struct(F.lit(0).cast("long").alias("weight"), "set_id", "root").alias("hub"))
-    large = large.select("key", "set_id", "root", part(1))
-    met = [large.join(hubs, ["key", "part"])] if hubs_each > 1 else []
-    met += [large.join(first, "key"), small.join(others, "key").where("set_id < hub.set_id")]
-    pairs = reduce(DataFrame.union, (m.where("root <> hub.root").select("set_id", F.col("hub.set_id").alias("hub")) for m in met))
-    return pairs.select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
+    hits = hits.withColumn("weight", F.size("a") * F.size("b"))
+    keys = hits.select("set_id", "weight", F.explode("a").alias("a"), "b").select("set_id", "weight", "a", F.explode("b").alias("b"))
+    keys = keys.select("set_id", "weight", F.xxhash64("a", "b").alias("key"))
+    buckets = keys.groupBy("key").agg(
+        F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("members"), F.max(F.struct("weight", "set_id")).alias("hub")
+    )
+    buckets = buckets.where("size > 1").groupBy("size", "members").agg(F.min("key").alias("key"), F.max("hub.set_id").alias("hub"))
+    large = F.col("size") > SMALL
+    mine = keys.join(buckets.drop("members"), "key").groupBy("set_id")
+    return mine.agg(F.collect_set(F.when(large, F.col("hub"))).alias("hubs"), F.collect_list(F.when(~large, F.col("key"))).alias("keys"))
+
+
+def _candidates(buckets: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of sets to compare: each with its hubs, and with all others in small buckets."""
+    small = buckets.select("set_id", F.explode("keys").alias("key"))
+    others = small.select(F.col("set_id").alias("other"), "key")
+    pairs = small.join(others, "key").where("set_id < other").select("set_id", "other")
+    pairs = pairs.union(buckets.select("set_id", F.explode("hubs").alias("other")).where("set_id <> other"))
+    return pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
+
+
+def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """``set_id`` and ``root`` of the sets whose large buckets hold other groups than their own."""
+    crowded = buckets.where("size(hubs) > 0").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    crowded = crowded.select("set_id", F.coalesce("root", "set_id").alias("root"), F.explode("hubs").alias("hub"))
+    mixed = crowded.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    return crowded.join(mixed, "hub", "left_semi").select("set_id", "root").distinct()
+
+
+def _sharing_rare_shingles(sets: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of ``sets`` (``set_id``, ``root``) of different groups; no pair that is similar enough is missing.
+
+    Of n shingles similar sets share at least ``percent``.  So if both put
+    their shingles in the same order, they share one of the first
+    n - n * percent / 100 + 1.  Those that no other group has come first and
+    need no comparison, then the rarest.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in word_slices(batch.column("text"), LOWER_SPACED_WORDS):
+                found = shingle_sets(part)
+                sizes = np.array([len(s) for s in found])
+                rows = pa.array(np.repeat(np.arange(len(found)) + part.row, sizes))
+                columns = {k: batch.column(k).take(rows) for k in ("set_id", "root")}
+                columns |= {"n": pa.array(np.repeat(sizes, sizes)), "shingle": pa.array(np.concatenate(found).view(np.int64))}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    texts = _texts(sets.select("set_id"), docs, members).join(sets, "set_id").select("set_id", "root", "text")
+    every = texts.mapInArrow(run, "set_id long, root long, n long, shingle long")
+    same = Window.partitionBy("shingle")
+    every = every.select("*", F.min("root").over(same).alias("least"), F.max("root").over(same).alias("most"), F.count(F.lit(1)).over(same).alias("sets"))
+    shared = every.where("least < most").groupBy("set_id", "root", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
+    first = F.size("shared") + 1 - F.ceil(F.col("n") * percent / 100).cast("int")
+    shared = shared.where(first > 0).select("set_id", "root", "n", F.size("shared").alias("m"), F.explode(F.slice("shared", 1, first)).alias("s"))
+    shared = reliable_checkpoint(shared.select("set_id", "root", "n", "m", F.col("s.shingle").alias("shingle")))
+    # The largest group of a shingle meets the others, but not itself.
+    groups = shared.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("sets")).groupBy("shingle")
+    groups = groups.agg(F.max(F.struct("sets", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    fewer = shared.join(groups.drop("groups"), "shingle").where("root <> main").drop("main")
+    others = shared.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("set_id", "root", "n", "m")])
+    enough = (100 + percent) * F.least("m", "other_m") >= percent * (F.col("n") + F.col("other_n"))
+    pairs = fewer.join(others, "shingle").where((F.col("root") != F.col("other_root")) & enough)
+    return pairs.select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")).distinct()
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -156,13 +178,17 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.aggregate(same, F.lit(0), lambda total, one: total + one) >= least).select("a", "b")
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+def _texts(wanted: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``text`` of one document for each wanted ``set_id``."""
     wanted = reliable_checkpoint(members.join(wanted, "set_id").select("set_id", "row"))
     few = wanted.count() <= FEW
     texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row"))
-    texts = texts.join(F.broadcast(wanted) if few else wanted, "row").dropDuplicates(["row"]).drop("row")
+    return texts.join(F.broadcast(wanted) if few else wanted, "row").dropDuplicates(["row"]).drop("row")
+
+
+def _confirm(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), docs, members)
     left, right = (texts.select(F.col("set_id").alias(k), F.col("text").alias(f"{k}_text")) for k in "ab")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,16 +227,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = full.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.min("row").alias("row"))
     sets = full.select("set_id", "minhashes").dropDuplicates(["set_id"])
     buckets = reliable_checkpoint(_buckets(sets))
-    links = _confirm(reliable_checkpoint(_likely(_candidates(buckets, 1), sets, percent)), docs, members, percent)
+    links = _confirm(reliable_checkpoint(_likely(_candidates(buckets), sets, percent)), docs, members, percent)
     roots = connected_components(links)
-    crowded = buckets.select("set_id", F.filter("buckets", lambda bucket: bucket["size"] > SMALL).alias("buckets")).where("size(buckets) > 0")
-    crowded = crowded.join(roots, crowded["set_id"] == roots["node"], "left").select("set_id", F.coalesce("root", "set_id").alias("root"), "buckets")
-    # Sets whose large buckets hold nothing but their own group have nobody left to meet.
-    again = reliable_checkpoint(_sized(crowded.select("set_id", "root", F.explode("buckets.key").alias("key"))))
-    finer = reliable_checkpoint(_finer_buckets(sets.join(again.select("set_id", "root"), "set_id")))
-    apart = _candidates(again.union(finer))
-    apart = reliable_checkpoint(_likely(apart, sets, percent))
-    more = _confirm(apart, docs, members, percent)
+    unsettled = reliable_checkpoint(_unsettled(buckets, roots))
+    apart = _sharing_rare_shingles(unsettled, docs, members, percent)
+    more = _confirm(reliable_checkpoint(_likely(apart, sets, percent)), docs, members, percent)
     # Only whole groups are linked now, so the groups stand for their members.
     for side in "ab":
         more = more.join(roots.withColumnRenamed("node", side), side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
