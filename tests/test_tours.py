@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import numpy as np
+
 from trestle.functions.lenient import degrees
 from trestle.plans import layers, tours, workforce
 
@@ -54,3 +56,20 @@ def test_unplaced_and_repeated_places(spark):
     assert check([r for r in got if r.inspector_id == 1], places) == 5
     assert [(r.bridge_id, r.stop, r.leg_km) for r in got if r.inspector_id == 2] == [(1, 1, None)]
     assert tours.inspection_tours_of(df.where("false")).count() == 0
+
+
+def test_distances_are_worked_out_once(monkeypatch):
+    pick = np.random.default_rng(3)
+    points = tours._on_sphere(pick.uniform(30, 32, 80), pick.uniform(-90, -88, 80))
+    km_of, sizes = tours._km, []
+
+    def counted(a, b):
+        found = km_of(a, b)
+        sizes.append(found.size)
+        return found
+
+    monkeypatch.setattr(tours, "_km", counted)
+    order = tours.short_tour(points)
+    assert sorted(order) == [*range(80)] and sum(sizes) < 2 * 80 * 80
+    monkeypatch.setattr(tours, "KEPT_PLACES", 10)
+    assert tours.short_tour(points).tolist() == order.tolist()

@@ -17,6 +17,8 @@ from trestle.plans.workforce import inspection_assignments
 EARTH_RADIUS_KM = 6371.0
 # A change of the order must save more than this.
 LEAST_GAIN_KM = 0.0005
+# Distances between so many places are worked out once and kept (32 MB), those of longer tours each time.
+KEPT_PLACES = 2000
 
 
 def _km(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -34,34 +36,36 @@ def short_tour(points: np.ndarray) -> np.ndarray:
 
     Starts at the edge, always goes on to the nearest place left, then reverses
     runs of stops while that saves ``LEAST_GAIN_KM``.  The tour is open: it
-    need not return.  Memory grows with the number of places, time with its square.
+    need not return.  Memory grows with the number of places beyond a fixed
+    table of distances, time with its square.
     """
     n = len(points)
+    table = np.array([_km(points, point) for point in points]) if n <= KEPT_PLACES else None
+    km = lambda place, others: _km(points[others], points[place]) if table is None else table[place, others]
     order, left = [], np.arange(n)
     here = int(np.argmax(np.linalg.norm(points - points.mean(axis=0), axis=1))) if n else 0
     while len(left):
-        nearest = int(np.argmin(_km(points[left], points[here]))) if order else here
+        nearest = int(np.argmin(km(here, left))) if order else here
         here = int(left[nearest])
         order.append(here)
         left = np.delete(left, nearest)
     order = np.array(order, int)
 
+    legs = _km(points[order[:-1]], points[order[1:]])
     improved = n > 2
     while improved:
         improved = False
         for first in range(n - 1):
             # Reversing first..last replaces the legs before first and after last; an open end has none.
-            path = points[order]
-            lasts = np.arange(first + 1, n)
-            gain = np.zeros(len(lasts))
-            if first:
-                gain += _km(path[first - 1], path[first]) - _km(path[first - 1], path[lasts])
-            inner = lasts[:-1]
-            gain[:-1] += _km(path[inner], path[inner + 1]) - _km(path[first], path[inner + 1])
-            best = int(np.argmax(gain))
+            gain = legs[first - 1] - km(order[first - 1], order[first + 1 :]) if first else np.zeros(n - 1)
+            gain[:-1] += legs[first + 1 :] - km(order[first], order[first + 2 :])
+            best = int(gain.argmax())
             if gain[best] > LEAST_GAIN_KM:
-                last = int(lasts[best])
+                last = first + 1 + best
                 order[first : last + 1] = order[first : last + 1][::-1].copy()
+                changed = slice(max(first - 1, 0), last + 1)
+                stops = points[order[changed.start : last + 2]]
+                legs[changed] = _km(stops[:-1], stops[1:])
                 improved = True
     return order
 
@@ -100,7 +104,6 @@ def inspection_tours_of(assigned: DataFrame) -> DataFrame:
 def inspection_tours(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """A short visiting order for every inspector's bridges that are overdue or due within a year."""
     assigned = inspection_assignments(spark, source_dir, as_of).where("assigned").select("bridge_id", "state_code", "inspector_id")
-    places = current_records_of(inventory(spark, source_dir), ["latitude", "longitude"]).select(
-        "bridge_id", degrees("latitude", 90).alias("latitude"), degrees("longitude", 180).alias("longitude")
-    )
-    return inspection_tours_of(assigned.join(places, "bridge_id"))
+    places = current_records_of(inventory(spark, source_dir), ["latitude", "longitude"]).drop("submitted_at")
+    placed = assigned.join(places, "bridge_id")
+    return inspection_tours_of(placed.withColumns({"latitude": degrees("latitude", 90), "longitude": degrees("longitude", 180)}))
