@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from trestle.operators.clusters import density_clusters
+from trestle.operators.clusters import _in_cells, density_clusters
 from trestle.plans import risk
 from trestle.plans.layers import current_gold
 
@@ -66,3 +66,9 @@ def test_stored_high_risk_bridges(spark, sf001):
     got = risk.risk_clusters(spark, sf001, high_risk=8, radius_km=40).collect()
     assert want and {r.bridge_id: (r.cluster_id, r.is_core) for r in got} == want
     assert all((r.risk, r.state_code) == (risky[r.bridge_id].risk, risky[r.bridge_id].state_code) for r in got)
+
+
+def test_rows_are_sent_to_few_cells(spark):
+    rows = [(i, 6371 * np.cos(i), 6371 * np.sin(i), 0.0) for i in range(200)]
+    placed = spark.createDataFrame([tuple(map(float, r)) for r in rows], "first double, x double, y double, z double")
+    assert 200 <= _in_cells(placed, 5.0).count() <= 8 * 200

@@ -29,8 +29,9 @@ from trestle.session import reliable_checkpoint
 
 EARTH_KM = 6371.0
 AXES = ("x", "y", "z")
-# Cubes up to two steps away may hold near rows.
-STEPS = [list(step) for step in product(range(-2, 3), repeat=3)]
+CELLS = ["x_cell", "y_cell", "z_cell"]
+# Cubes up to two steps away may hold near rows; one direction of each pair is enough.
+STEPS = [list(step) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
 # Each refinement cuts a cube's edge into so many parts.
 PARTS = 4
 
@@ -46,23 +47,35 @@ def _cube(side: float) -> Column:
     return F.array(*[F.floor(F.col(a) / side) for a in AXES])
 
 
-def _around(rows: DataFrame, side: float) -> DataFrame:
-    """Each row once for every cube around its own that the earth's surface may cross, as ``beside``."""
+def _on_surface(cube: list[Column], side: float) -> Column:
+    """Whether the earth's surface may cross the cube."""
+    return F.abs(F.sqrt(sum(((c + 0.5) * side) ** 2 for c in cube)) - EARTH_KM) <= side
+
+
+def _around(cubes: DataFrame, side: float) -> DataFrame:
+    """Each cube with those ``beside`` it, each pair once."""
     beside = F.zip_with("cube", F.col("step"), lambda c, s: c + s)
-    rows = rows.select("*", F.explode(F.lit(STEPS)).alias("step")).withColumn("beside", beside).drop("step")
-    squares = F.transform("beside", lambda c: ((c + 0.5) * side) ** 2)
-    middle = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, s: total + s))
-    return rows.where(F.abs(middle - EARTH_KM) <= side)
+    cubes = cubes.select("*", F.explode(F.lit(STEPS)).alias("step")).withColumn("beside", beside).drop("step")
+    return cubes.where(_on_surface([F.col("beside")[i] for i in range(3)], side))
 
 
 def _distance(other: str) -> Column:
     return F.sqrt(sum((F.col(a) - F.col(f"{other}.{a}")) ** 2 for a in AXES))
 
 
-def _near(rows: DataFrame, others: DataFrame, side: float, reach: float) -> DataFrame:
+def _in_cells(rows: DataFrame, reach: float) -> DataFrame:
+    """Each row once for every cell, twice as wide as ``reach``, that may hold something near it: two along each axis."""
+    wide, margin = 2 * reach, reach * (1 + 1e-9)
+    for a, c in zip(AXES, CELLS, strict=True):
+        rows = rows.select("*", F.explode(F.sequence(F.floor((F.col(a) - margin) / wide), F.floor((F.col(a) + margin) / wide))).alias(c))
+    return rows.where(_on_surface([F.col(c) for c in CELLS], wide))
+
+
+def _near(rows: DataFrame, others: DataFrame, reach: float) -> DataFrame:
     """Rows with each of the ``others`` (a struct) near them and its ``distance``."""
-    others = others.select(F.col("cube").alias("beside"), F.struct(*[c for c in others.columns if c != "cube"]).alias("other"))
-    met = _around(rows, side).join(others, "beside").withColumn("distance", _distance("other"))
+    cells = [F.floor(F.col(a) / (2 * reach)).alias(c) for a, c in zip(AXES, CELLS, strict=True)]
+    others = others.select(*cells, F.struct(*others.columns).alias("other"))
+    met = _in_cells(rows.select("first", *AXES), reach).join(others, CELLS).withColumn("distance", _distance("other"))
     return met.where(F.col("distance") <= reach)
 
 
@@ -70,8 +83,8 @@ def _linked_cubes(core: DataFrame, side: float, reach: float) -> DataFrame:
     """Pairs ``a``, ``b`` of cubes, named by their smallest key, that hold two near core rows."""
     cubes = core.select("cube", "node").distinct()
     around = _around(cubes, side).select(F.col("node").alias("a"), "beside")
-    pairs = around.join(cubes.select(F.col("cube").alias("beside"), F.col("node").alias("b")), "beside").where("a < b")
-    open_pairs = pairs.select("a", "b", F.lit(0).alias("a_part"), F.lit(0).alias("b_part"))
+    pairs = around.join(cubes.select(F.col("cube").alias("beside"), F.col("node").alias("b")), "beside")
+    open_pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(0).alias("a_part"), F.lit(0).alias("b_part"))
     part, links = F.lit(0), None
     for level in count():
         finer = F.xxhash64(_cube(side / PARTS**level))
@@ -113,7 +126,7 @@ def density_clusters(points: DataFrame, key: str, radius_km: float, least: int)
     sizes = spots.groupBy("cube").agg(F.sum("rows").alias("together"))
     sized = spots.join(sizes, "cube")
     sparse = sized.where(F.col("together") < least).drop("together")
-    counted = _near(sparse, spots, side, reach).groupBy("first").agg(F.sum("other.rows").alias("near"))
+    counted = _near(sparse, spots.drop("cube"), reach).groupBy("first").agg(F.sum("other.rows").alias("near"))
     dense = counted.where(F.col("near") >= least).select("first")
     core = sized.where(F.col("together") >= least).drop("together").unionByName(sparse.join(dense, "first", "left_semi"))
     nodes = core.groupBy("cube").agg(F.min("first").alias("node"))
@@ -121,7 +134,7 @@ def density_clusters(points: DataFrame, key: str, radius_km: float, least: int)
     roots = connected_components(_linked_cubes(core, side, reach))
     core = core.join(roots, "node", "left").select("cube", "first", *AXES, F.coalesce("root", "node").alias("cluster_id"))
     core = reliable_checkpoint(core)
-    edge = _near(sparse.join(core.select("first"), "first", "left_anti"), core, side, reach)
+    edge = _near(sparse.join(core.select("first"), "first", "left_anti"), core.drop("cube"), reach)
     nearest = F.min(F.struct(F.round("distance", 9).alias("distance"), "other.first", "other.cluster_id")).alias("nearest")
     edge = edge.groupBy(*AXES).agg(nearest).select(*AXES, "nearest.cluster_id", F.lit(False).alias("is_core"))
     placed = core.select(*AXES, "cluster_id", F.lit(True).alias("is_core")).union(edge)
