@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trestle.operators.columns import sanitize_names
 from trestle.operators.records import latest_records
 from trestle.plans import spec
-from trestle.operators.lookup import sized_tables
+from trestle.operators.lookup import broadcast_if_small, sized_tables
 from trestle.plans.layers import build_gold, gold_of, inventory, read_code_tables, silver_of, validated_code_tables
 from trestle.session import new_shared_folder, reliable_checkpoint
 from trestle.sources.files import read_lookups
@@ -83,6 +83,11 @@ def store_current_records(spark: SparkSession, source_dir: str, root: str | None
     return _stored(latest_by_bridge(rows), root, "current_records")
 
 
+# Bridges whose record is withdrawn are sent to all tasks up to this many (some 50 bytes each), so that
+# submissions of other bridges are left out where they are read.
+MAX_SENT_BRIDGES = 5_000_000
+
+
 def withdraw_load_at(
     spark: SparkSession, source_dir: str, root: str, load_from: str = "2023-10-01", load_to: str = "2023-11-01"
 ) -> DataFrame:
@@ -100,7 +105,8 @@ def withdraw_load_at(
     in_load = F.coalesce((arrived >= since) & (arrived < until), F.lit(False))
     taken = reliable_checkpoint(stored.where(in_load).select(F.col(spec.KEY).alias("key"), F.col(spec.EVENT_TIME).alias("withdrawn_submitted_at")))
     same = F.col(spec.KEY).eqNullSafe(F.col("key"))
-    newest = reliable_checkpoint(latest_by_bridge(rows.where(~in_load).join(taken, same, "left_semi")))
+    withdrawn = broadcast_if_small(taken.select("key"), MAX_SENT_BRIDGES)
+    newest = reliable_checkpoint(latest_by_bridge(rows.where(~in_load).join(withdrawn, same, "left_semi")))
     restored = newest.select(spec.KEY, F.col(spec.EVENT_TIME).alias("restored_submitted_at"), F.lit("restored").alias("change"))
     changes = taken.join(restored, same, "left").select(
         F.col("key").alias(spec.KEY), F.coalesce("change", F.lit("removed")).alias("change"), "withdrawn_submitted_at", "restored_submitted_at"
