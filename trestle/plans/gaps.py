@@ -16,9 +16,9 @@ from trestle.sources.layers import read_layer, write_layer
 RECOVERED = {"year_built": "ITEM27", "material_code": "ITEM43A", "inspection_date": "ITEM90", "cost": "ITEM94"}
 
 
-def _known(value: Column, column: str) -> Column:
-    """The value if it says something: 0 stands for unknown, except as a material."""
-    return F.when(value >= 0 if column == "material_code" else value > 0, value)
+def _known(value: Column) -> Column:
+    """Whether the value of the row's column says something: 0 stands for unknown, except as a material."""
+    return F.coalesce((value > 0) | ((value == 0) & (F.col("column_name") == "material_code")), F.lit(False))
 
 
 def gap_fills_of(current: DataFrame, exports: DataFrame) -> DataFrame:
@@ -28,25 +28,17 @@ def gap_fills_of(current: DataFrame, exports: DataFrame) -> DataFrame:
     They are reduced to one row per structure and item before the join, so
     structures that are exported many times cost no more there.
     """
-    values = [F.struct(F.lit(c).alias("column_name"), _known(lenient_int(i), c).alias("value")) for c, i in RECOVERED.items()]
-    exported = exports.select(
-        lenient_int("ITEM1").alias("state_code"), normalized_number(F.col("ITEM8")).alias("number"), F.explode(F.array(*values)).alias("v")
-    ).select("state_code", "number", "v.*")
-    exported = exported.where("number <> '' AND value IS NOT NULL").groupBy("state_code", "number", "column_name")
+    values = [F.struct(F.lit(c).alias("column_name"), F.col(i).alias("text")) for c, i in RECOVERED.items()]
+    exported = exports.select(lenient_int("ITEM1").alias("state_code"), normalized_number(F.col("ITEM8")).alias("number"), F.array(*values).alias("values"))
+    exported = exported.where("number <> ''").select("state_code", "number", F.inline("values"))
+    exported = exported.select("state_code", "number", "column_name", lenient_int("text").alias("value"))
+    exported = exported.where(_known(F.col("value"))).groupBy("state_code", "number", "column_name")
     agreed = exported.agg(F.min("value").alias("new_value"), F.max("value").alias("largest")).where("new_value = largest")
 
-    recorded = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(c).cast("string").alias("old_value"),
-            _known(lenient_int(c), c).isNull().alias("unknown"),
-        )
-        for c in RECOVERED
-    ]
-    gaps = current.select(
-        spec.KEY, "state_code", normalized_number(F.col("structure_number")).alias("number"), F.explode(F.array(*recorded)).alias("r")
-    ).select(spec.KEY, "state_code", "number", "r.*")
-    filled = gaps.where("unknown").join(agreed, ["state_code", "number", "column_name"])
+    recorded = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("old_value")) for c in RECOVERED]
+    gaps = current.select(spec.KEY, "state_code", "structure_number", F.inline(F.array(*recorded))).where(~_known(lenient_int("old_value")))
+    gaps = gaps.withColumn("number", normalized_number(F.col("structure_number")))
+    filled = gaps.join(agreed, ["state_code", "number", "column_name"])
     return filled.select(spec.KEY, "column_name", "old_value", "new_value")
 
 
