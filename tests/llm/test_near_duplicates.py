@@ -8,6 +8,7 @@ import re
 import pytest
 
 from corpus_pipeline import drop_near_duplicates
+from trestle.llm import near_duplicates
 from trestle.llm.near_duplicates import connected_components, document_groups, near_duplicate_groups, remove_near_duplicates
 
 
@@ -117,3 +118,16 @@ def test_one_link_between_crowded_groups(spark):
     got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
     got = sorted(map(tuple, got.select("doc_id", "n_shingles", "component_id", "kept").collect()))
     assert got == compare(rows) and sum(kept for *_, kept in got) == 4
+
+
+def test_copies_edited_in_different_places(spark, monkeypatch):
+    # Texts made up for the test: copies of one text in which up to nine words give way to one of a few others.
+    pick = random.Random(9)
+    words, others = [f"w{i}" for i in range(150)], ["one", "two", "three"]
+    texts = [{pick.randrange(150): pick.choice(others) for _ in range(pick.randrange(10))} for _ in range(400)]
+    rows = [(i, " ".join(edits.get(k, word) for k, word in enumerate(words))) for i, edits in enumerate(texts)]
+    confirm, compared = near_duplicates._confirm, []
+    monkeypatch.setattr(near_duplicates, "_confirm", lambda pairs, *more: compared.append(pairs.count()) or confirm(pairs, *more))
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.select("doc_id", "n_shingles", "component_id", "kept").collect())) == compare(rows)
+    assert sum(compared) < 4 * len(rows), compared

@@ -12,9 +12,9 @@ shingles reaches a threshold; linked documents form groups.
 3. In small buckets every set is compared with all others, in large ones with a
    hub, the set that shares most tables with others (the original among its
    edited copies).  The work is linear in a bucket's size.
-4. Candidate pairs with far fewer equal minhashes than similar sets have are
-   discarded; the others are confirmed on the full sets of both texts.  Groups
-   are the connected components of the confirmed links.
+4. Candidate pairs that differ in more shingles than similar sets do are
+   discarded without reading their texts; the others are confirmed on the full
+   sets of both.  Groups are the connected components of the confirmed links.
 5. In large buckets similar sets may still be apart.  Those sets meet by their
    shingles: two similar sets have one in common among the rarest of each, so no
    pair is missed however large the bucket.  Shingles that occur in one group
@@ -28,11 +28,13 @@ with probability n * n / 2**65.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import sqrt
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trestle.llm.carried import carry, restored
@@ -45,6 +47,7 @@ PERCENT = 85
 BANDS = 10
 ROWS = 3
 SMALL = 12
+CLASSES = 1024
 # Texts are found by a broadcast list up to this many (16 bytes each), by a shuffle beyond.
 FEW = 1_000_000
 
@@ -65,26 +68,45 @@ def _minhashes(sets: list[np.ndarray], count: int) -> np.ndarray:
     return values
 
 
+def _parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set a row of ``CLASSES`` bits: whether it has an odd number of the shingles of that class.
+
+    A shingle that only one of two sets has changes one bit, so the sets
+    differ in at least as many shingles as their rows in bits.
+    """
+    rows = []
+    for at in range(0, len(sets), 256):
+        some = sets[at : at + 256]
+        classes = np.concatenate(some) % np.uint64(CLASSES)
+        own = np.repeat(np.arange(len(some)), [len(s) for s in some]) * CLASSES + classes.astype(np.int64)
+        odd = np.bincount(own, minlength=len(some) * CLASSES) & 1
+        rows.append(np.packbits(odd.astype(bool)).view(np.int64).reshape(len(some), -1))
+    return np.concatenate(rows)
+
+
 def shingle_signatures(docs: DataFrame, count: int = 2 * BANDS * ROWS) -> DataFrame:
-    """Per document ``row`` (a hash of id and text), ``n_shingles``, ``set_id`` and ``minhashes`` (null without words)."""
+    """Per document ``row`` (a hash of id and text), ``n_shingles``, ``set_id``, ``minhashes`` and ``parities`` (null without words)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in word_slices(batch.column("text"), LOWER_SPACED_WORDS):
                 sets = shingle_sets(part)
                 full = [i for i, s in enumerate(sets) if len(s)]
-                values = dict(zip(full, _minhashes([sets[i] for i in full], count), strict=True)) if full else {}
+                some = [sets[i] for i in full]
+                values = dict(zip(full, _minhashes(some, count), strict=True)) if full else {}
+                parities = dict(zip(full, _parities(some), strict=True)) if full else {}
                 columns = {
                     "doc_id": batch.column("doc_id").slice(part.row, len(sets)),
                     "row": batch.column("row").slice(part.row, len(sets)),
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "set_id": pa.array([_identity(s) if len(s) else None for s in sets], pa.int64()),
                     "minhashes": pa.array([values.get(i) for i in range(len(sets))], pa.list_(pa.int32())),
+                    "parities": pa.array([parities.get(i) for i in range(len(sets))], pa.list_(pa.int64())),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    return docs.mapInArrow(run, "doc_id long, row long, n_shingles long, set_id long, minhashes array<int>")
+    return docs.mapInArrow(run, "doc_id long, row long, n_shingles long, set_id long, minhashes array<int>, parities array<long>")
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
@@ -127,13 +149,21 @@ def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     return crowded.join(mixed, "hub", "left_semi").select("set_id", "root").distinct()
 
 
+def _near(percent: int, one: str, other: str, total: Column) -> Column:
+    """False if the two columns of parities show that sets of ``total`` shingles together aren't similar enough."""
+    bits = [F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(CLASSES // 64)]
+    return (100 + percent) * reduce(add, bits) <= (100 - percent) * total
+
+
 def _sharing_rare_shingles(sets: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ``sets`` (``set_id``, ``root``) of different groups; no pair that is similar enough is missing.
+    """Pairs ``a`` < ``b`` of ``sets`` (``set_id``, ``root``, ``parities``) of different groups; no pair that is similar enough is missing.
 
     Of n shingles similar sets share at least ``percent``.  So if both put
     their shingles in the same order, they share one of the first
     n - n * percent / 100 + 1.  Those that no other group has come first and
-    need no comparison, then the rarest.
+    need no comparison, then the rarest.  From the first one that two sets
+    share, each must have as many left as similar sets of their sizes share;
+    copies that were each edited in other places don't.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,35 +176,39 @@ def _sharing_rare_shingles(sets: DataFrame, docs: DataFrame, members: DataFrame,
                 columns |= {"n": pa.array(np.repeat(sizes, sizes)), "shingle": pa.array(np.concatenate(found).view(np.int64))}
                 yield pa.RecordBatch.from_pydict(columns)
 
-    texts = _texts(sets.select("set_id"), docs, members).join(sets, "set_id").select("set_id", "root", "text")
+    texts = _texts(sets.select("set_id"), docs, members).join(sets.drop("parities"), "set_id").select("set_id", "root", "text")
     every = texts.mapInArrow(run, "set_id long, root long, n long, shingle long")
     same = Window.partitionBy("shingle")
     every = every.select("*", F.min("root").over(same).alias("least"), F.max("root").over(same).alias("most"), F.count(F.lit(1)).over(same).alias("sets"))
-    shared = every.where("least < most").groupBy("set_id", "root", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
+    shared = every.where("least < most").groupBy("set_id").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
     first = F.size("shared") + 1 - F.ceil(F.col("n") * percent / 100).cast("int")
-    shared = shared.where(first > 0).select("set_id", "root", "n", F.size("shared").alias("m"), F.explode(F.slice("shared", 1, first)).alias("s"))
-    shared = reliable_checkpoint(shared.select("set_id", "root", "n", "m", F.col("s.shingle").alias("shingle")))
+    shared = shared.where(first > 0).join(sets, "set_id")
+    shared = shared.select("set_id", "root", "n", "parities", F.size("shared").alias("m"), F.posexplode(F.slice("shared", 1, first)).alias("at", "s"))
+    shared = reliable_checkpoint(shared.select("set_id", "root", "n", "parities", (F.col("m") - F.col("at")).alias("left"), F.col("s.shingle").alias("shingle")))
     # The largest group of a shingle meets the others, but not itself.
     groups = shared.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("sets")).groupBy("shingle")
     groups = groups.agg(F.max(F.struct("sets", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     fewer = shared.join(groups.drop("groups"), "shingle").where("root <> main").drop("main")
-    others = shared.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("set_id", "root", "n", "m")])
-    enough = (100 + percent) * F.least("m", "other_m") >= percent * (F.col("n") + F.col("other_n"))
+    others = shared.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("set_id", "root", "n", "parities", "left")])
+    total = F.col("n") + F.col("other_n")
+    enough = ((100 + percent) * F.least("left", "other_left") >= percent * total) & _near(percent, "parities", "other_parities", total)
     pairs = fewer.join(others, "shingle").where((F.col("root") != F.col("other_root")) & enough)
     return pairs.select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")).distinct()
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that have about as many minhashes in common as similar sets do.
+    """The pairs that differ in few parities, and have about as many minhashes in common as similar sets do.
 
     Texts that share a passage and little else are left out without reading
-    them.  Of pairs that are similar enough, fewer than one in a million is.
+    them.  Parities lose no pair that is similar enough, but tell long texts
+    apart badly; minhashes do that, and lose fewer than one in a million.
     """
     share, count = percent / 100, 2 * BANDS * ROWS
     least = count * share - 5.5 * sqrt(count * share * (1 - share))
-    left, right = (sets.select(F.col("set_id").alias(k), F.col("minhashes").alias(f"{k}_minhashes")) for k in "ab")
+    left, right = (sets.select(*[F.col(c).alias(f"{k}_{c}") for c in sets.columns]).withColumnRenamed(f"{k}_set_id", k) for k in "ab")
     same = F.zip_with("a_minhashes", "b_minhashes", lambda x, y: (x == y).cast("int"))
     both = pairs.join(left, "a").join(right, "b")
+    both = both.where(_near(percent, "a_parities", "b_parities", F.col("a_n_shingles") + F.col("b_n_shingles")))
     return both.where(F.aggregate(same, F.lit(0), lambda total, one: total + one) >= least).select("a", "b")
 
 
@@ -225,11 +259,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     signed = reliable_checkpoint(shingle_signatures(docs))
     full = signed.where("set_id is not null")
     members = full.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.min("row").alias("row"))
-    sets = full.select("set_id", "minhashes").dropDuplicates(["set_id"])
+    sets = full.select("set_id", "n_shingles", "minhashes", "parities").dropDuplicates(["set_id"])
     buckets = reliable_checkpoint(_buckets(sets))
     links = _confirm(reliable_checkpoint(_likely(_candidates(buckets), sets, percent)), docs, members, percent)
     roots = connected_components(links)
-    unsettled = reliable_checkpoint(_unsettled(buckets, roots))
+    unsettled = reliable_checkpoint(_unsettled(buckets, roots).join(sets.select("set_id", "parities"), "set_id"))
     apart = _sharing_rare_shingles(unsettled, docs, members, percent)
     more = _confirm(reliable_checkpoint(_likely(apart, sets, percent)), docs, members, percent)
     # Only whole groups are linked now, so the groups stand for their members.
@@ -241,7 +275,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     placed = placed.select("set_id", "first_id", F.coalesce("top", "root").alias("root"))
     groups = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = placed.join(groups, "root").select("set_id", "component_id")
-    result = signed.drop("minhashes").join(groups, "set_id", "left")
+    result = signed.drop("minhashes", "parities").join(groups, "set_id", "left")
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return result.select(
         "doc_id", "row", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
