@@ -6,10 +6,12 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 
 from trestle.llm.repeated_passages import document_passages, remove_repeated_passages
+from trestle.session import shared_dir
 
 
 def compare(rows, length):
@@ -50,3 +52,13 @@ def test_stored_documents(spark, sf001):
     want = [(d, n, gone, sha256(kept.encode()).hexdigest()) for d, n, gone, kept in compare(rows, 35)]
     assert sorted(map(tuple, document_passages(spark, sf001).collect())) == sorted(want)
     assert sum(w[2] for w in want) > 1000
+
+
+def test_intermediate_runs_are_not_kept(spark):
+    # Texts made up for the test: the second begins with the first.
+    text = " ".join(f"w{i}" for i in range(80))
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "trestle"
+    before = set(folder.glob("*"))
+    result = remove_repeated_passages(spark.createDataFrame([(1, text), (2, f"{text} end")], "doc_id long, text string"))
+    assert not [p for p in set(folder.glob("*")) - before if p.name.startswith(("anchors-", "runs-"))]
+    assert {r.doc_id: r._removed for r in result.collect()} == {1: 80, 2: 80}

@@ -14,7 +14,7 @@ equal with probability n * n / 2**65.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from trestle.llm.carried import carry, restored
 from trestle.llm.words import SPACED_WORDS, WordSlice, concatenated_ranges, runs_of, word_slices
-from trestle.session import new_shared_folder
+from trestle.session import stored_table, temporary_tables
 from trestle.sources.tables import table_path
 
 LENGTH = 35
@@ -119,11 +119,19 @@ def _cut(length: int):
     return run
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write to the session's shared folder and read back, so that nothing is computed twice."""
-    path = new_shared_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _repeated_starts(texts: DataFrame, length: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``_row`` of each text that holds repeated runs, and their ``_starts``."""
+    # Runs name their text by a small number, which takes less space than its hash.
+    anchors = texts.mapInArrow(_anchors(length), "_row long, anchors array<long>").withColumn("number", F.monotonically_increasing_id())
+    anchors = stored(anchors, "anchors")
+    numbers = anchors.groupBy("_row").agg(F.min("number").alias("number"))
+    each = anchors.select("_row", "number", F.explode("anchors").alias("anchor"))
+    repeated = each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    wanted = each.join(repeated, "anchor").groupBy("_row").agg(F.min("number").alias("number"), F.collect_set("anchor").alias("anchors"))
+    runs = stored(texts.join(wanted, "_row").mapInArrow(_runs(length), "number long, start long, run long"), "runs")
+    twice = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
+    starts = runs.join(twice, "run").groupBy("number").agg(F.collect_set("start").alias("_starts"))
+    return starts.join(numbers, "number").select("_row", "_starts")
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -135,17 +143,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     """
     keyed = carry(docs, "doc_id", "text").withColumn("_row", F.xxhash64("doc_id", "text"))
     texts = keyed.select("_row", "text").where(F.length("text") >= 2 * length - 1)
-    # Runs name their text by a small number, which takes less space than its hash.
-    anchors = texts.mapInArrow(_anchors(length), "_row long, anchors array<long>").withColumn("number", F.monotonically_increasing_id())
-    anchors = _stored(anchors, "anchors")
-    numbers = anchors.groupBy("_row").agg(F.min("number").alias("number"))
-    each = anchors.select("_row", "number", F.explode("anchors").alias("anchor"))
-    repeated = each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    wanted = each.join(repeated, "anchor").groupBy("_row").agg(F.min("number").alias("number"), F.collect_set("anchor").alias("anchors"))
-    runs = _stored(texts.join(wanted, "_row").mapInArrow(_runs(length), "number long, start long, run long"), "runs")
-    twice = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
-    starts = runs.join(twice, "run").groupBy("number").agg(F.collect_set("start").alias("_starts"))
-    starts = starts.join(numbers, "number").drop("number")
+    # Anchors and runs take as much space as the texts, so they go before the texts are dealt out again.
+    with temporary_tables(docs.sparkSession) as stored:
+        starts = stored_table(_repeated_starts(texts, length, stored), "repeated-starts")
     marked = keyed.join(starts, "_row", "left").select(*keyed.columns, "_starts")
     counted = marked.select("*", F.lit(0).cast("long").alias("_words"), F.lit(0).cast("long").alias("_removed"))
     return restored(counted.mapInArrow(_cut(length), counted.drop("_starts", "_row").schema), docs, "_words", "_removed")
