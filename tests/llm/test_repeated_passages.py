@@ -8,9 +8,10 @@ from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
-from trestle.llm.repeated_passages import document_passages, remove_repeated_passages
+from trestle.llm.repeated_passages import _cut, document_passages, remove_repeated_passages
 from trestle.session import shared_dir
 
 
@@ -62,3 +63,15 @@ def test_intermediate_runs_are_not_kept(spark):
     result = remove_repeated_passages(spark.createDataFrame([(1, text), (2, f"{text} end")], "doc_id long, text string"))
     assert not [p for p in set(folder.glob("*")) - before if p.name.startswith(("anchors-", "runs-"))]
     assert {r.doc_id: r._removed for r in result.collect()} == {1: 80, 2: 80}
+
+
+def test_cut_texts_are_handed_on_in_parts():
+    # Texts made up for the test: eight of half a megabyte in one batch.
+    text = "word " * 100_000
+    columns = {"doc_id": list(range(8)), "text": [text] * 8, "_starts": pa.array([[0]] + [None] * 7, pa.list_(pa.int64()))}
+    batch = pa.RecordBatch.from_pydict(columns | {"_words": [0] * 8, "_removed": [0] * 8})
+    parts = list(_cut(35)(iter([batch])))
+    assert max(p.num_rows for p in parts) <= 2
+    whole = pa.Table.from_batches(parts)
+    assert whole["doc_id"].to_pylist() == list(range(8))
+    assert whole["_removed"].to_pylist() == [35] + [0] * 7

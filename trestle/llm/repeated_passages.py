@@ -89,9 +89,11 @@ def _cut(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, words, removed = [], [], []
+            names = [n for n in batch.schema.names if n not in ("_starts", "_row")]
             column, starts = batch.column("text"), batch.column("_starts")
+            # A batch may hold thousands of long texts, so each part is handed on as soon as it is cut.
             for part in word_slices(column, SPACED_WORDS):
+                texts, words, removed = [], [], []
                 for i, (a, b) in enumerate(zip(part.first.tolist(), part.first[1:].tolist(), strict=False)):
                     row, gone = part.row + i, np.zeros(b - a + 1, np.int64)
                     words.append(b - a)
@@ -112,9 +114,9 @@ def _cut(length: int):
                     pieces.append(part.data[last:stop].tobytes())
                     texts.append(b"".join(pieces).decode())
                     removed.append(int(gone.sum()))
-            new = {"text": pa.array(texts, pa.string()), "_words": pa.array(words, pa.int64()), "_removed": pa.array(removed, pa.int64())}
-            names = [n for n in batch.schema.names if n not in ("_starts", "_row")]
-            yield pa.RecordBatch.from_arrays([new[n].cast(batch.schema.field(n).type) if n in new else batch.column(n) for n in names], names)
+                new = {"text": pa.array(texts, pa.string()), "_words": pa.array(words, pa.int64()), "_removed": pa.array(removed, pa.int64())}
+                rows = batch.slice(part.row, len(texts))
+                yield pa.RecordBatch.from_arrays([new[n].cast(rows.schema.field(n).type) if n in new else rows.column(n) for n in names], names)
 
     return run
 

@@ -120,6 +120,8 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
 
 def word_slices(column: pa.Array, rule: WordRule, size: int = SLICE_BYTES) -> Iterator[WordSlice]:
     """The column's words, for runs of texts of about ``size`` bytes (a longer text alone)."""
+    # Workers are reused; what earlier batches and tasks took goes back first.
+    pa.default_memory_pool().release_unused()
     data, offsets = text_buffers(column)
     row, last = 0, len(offsets) - 1
     while row < last:
