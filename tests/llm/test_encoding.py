@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from trestle.llm.chunked_encoding import ChunkStore, digest_encodings, document_encodings, encode_documents
-from trestle.llm.encoder import TextEncoder, tokenizer_file
+from trestle.llm.encoder import TextEncoder, shared_encoder, tokenizer_file
 from trestle.llm.token_files import document_token_files, pack, read_token_files, unpack, write_token_files
 
 # Texts made up for the test: white space, accents, added tokens and repeats.
@@ -42,6 +42,22 @@ def test_chunks_join_exactly(name):
         assert store.encode([t.encode() for t in texts]) == encoder.encode_whole(texts)
 
 
+def test_letters_are_encoded_once_whatever_follows_them(monkeypatch):
+    # Words made up for the test: bytes of every kind, apostrophes, marks and line ends after letters.
+    encoder = shared_encoder(tokenizer_file("byte_bpe_50k.json"))
+    pick = random.Random(3)
+    letters = ["ab", "É", "straße", "ÀÖ", "dž", "Ġ", "×", "ª", "µm", "жук", "e\u0301", "\u00ad", *map(chr, range(0xC0, 0x250))]
+    words = [pick.choice(letters) + pick.choice(letters) + pick.choice(["", ",", "'s", "'S", ".\nAb", "3", "\t", "\xa0", "\x1c"]) for _ in range(6000)]
+    texts = [" ".join(words[i : i + 50]) for i in range(0, len(words), 50)] + [t for t in ODD if t is not None]
+    for _ in range(3):
+        assert encoder.encode(texts) == encoder.encode_whole(texts)
+    encoder.encode(["a zyxwvut", "a ,"])
+    whole = []
+    monkeypatch.setattr(encoder, "encode_whole", lambda texts, old=encoder.encode_whole: whole.extend(texts) or old(texts))
+    encoder.encode(["a zyxwvut, qponmlk."])
+    assert [t for t in whole if "zyx" in t or "qpo" in t] == []
+
+
 def test_digests_and_decoding(spark):
     rows = [(i, t, 0) for i, t in enumerate(ODD)] + [(0, "", 0), (None, "no id", 0)]
     docs = spark.createDataFrame(rows, SCHEMA)

@@ -7,6 +7,7 @@ there.  Pieces are remembered; only new ones reach the tokenizer.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -19,6 +20,10 @@ import pyarrow.compute as pc
 
 CUT = re.compile(r" (?=\S)")
 _LOOSE_BLANK = re.compile(r" \s| \Z")
+# Latin letters up to the word's end or a character of ASCII that is no letter.
+_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\x00-@\[-`{-\x7F]|\Z)")
+# Byte-level tokenizers write each byte as a character: a blank as U+0120, invisible ones from 128 on as these.
+_BYTE_CHARACTERS = {byte: byte + 162 for byte in range(128, 161)} | {173: 323}
 
 
 def runs_of_texts(column: pa.Array, texts: int = 1024, size: int = 2 << 20) -> Iterator[slice]:
@@ -89,10 +94,76 @@ class TextEncoder:
         return coded
 
 
+class ByteEncoder(TextEncoder):
+    """Encodes with a tokenizer that changes no character and takes a blank and the letters after it as one piece of bytes.
+
+    Words that occur once take most of the time.  Here their letters go
+    straight to the tokenizer's model, and are known again whatever
+    punctuation follows them.
+    """
+
+    def __init__(self, definition: str, remembered: int = 500_000) -> None:
+        super().__init__(definition, remembered)
+        self.model = self.tokenizer.model
+        self.endings: dict[str, bytes] = {}
+
+    @staticmethod
+    def suits(definition: str) -> bool:
+        rules = json.loads(definition)
+        splitting = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        return rules["normalizer"] is None and splitting.items() <= (rules["pre_tokenizer"] or {}).items()
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text, equal to those of ``encode_whole``."""
+        coded = []
+        for text in texts:
+            if self.has_added_token(text):
+                coded += self.encode_whole([text])
+                continue
+            words = CUT.split(text) if _LOOSE_BLANK.search(text) else text.split(" ")
+            ids = list(map(self.pieces.get, words))
+            ids[0] = self.encode_whole(words[:1])[0]
+            for i in [i for i, found in enumerate(ids) if found is None]:
+                ids[i] = self._word(words[i])
+            coded.append(b"".join(ids))
+            for kept in (self.pieces, self.once, self.endings):
+                if len(kept) > self.remembered:
+                    kept.clear()
+        return coded
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word with a blank before it."""
+        ids = self.pieces.get(word)
+        if ids is not None:
+            return ids
+        ids = self.once.pop(word, None)
+        if ids is not None:
+            self.pieces[word] = ids
+            return ids
+        letters = _LETTERS.match(word)
+        if letters is None:
+            ids = self.encode_whole([f" {word}"])[0]
+        elif letters.end() < len(word):
+            ids = self._word(letters[0]) + self._ending(word[letters.end() :])
+        else:
+            piece = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            found = [token.id for token in self.model.tokenize(f"\u0120{piece}")]
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self.once[word] = ids
+        return ids
+
+    def _ending(self, text: str) -> bytes:
+        """Ids of what follows a word's first letters."""
+        ids = self.endings.get(text)
+        if ids is None:
+            ids = self.endings[text] = self.encode_whole([text])[0]
+        return ids
+
+
 @lru_cache(maxsize=2)
 def shared_encoder(definition: str) -> TextEncoder:
     """The worker's encoder for a tokenizer, kept between tasks."""
-    return TextEncoder(definition)
+    return (ByteEncoder if ByteEncoder.suits(definition) else TextEncoder)(definition)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
