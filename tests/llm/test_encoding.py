@@ -8,11 +8,12 @@ import zlib
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from trestle.llm.chunked_encoding import ChunkStore, digest_encodings, document_encodings, encode_documents
-from trestle.llm.encoder import TextEncoder, tokenizer_file
+from trestle.llm.encoder import ColumnEncoder, TextEncoder, tokenizer_file
 from trestle.llm.token_files import document_token_files, pack, read_token_files, unpack, write_token_files
 
 # Texts made up for the test: white space, accents, added tokens and repeats.
@@ -42,6 +43,31 @@ def test_chunks_join_exactly(name):
         assert store.encode([t.encode() for t in texts]) == encoder.encode_whole(texts)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_columns_encode_as_whole_texts(name):
+    # Words made up for the test: letters of several scripts, marks, contractions and white space of every kind.
+    encoder = ColumnEncoder(tokenizer_file(name), remembered=300, longest=12)
+    pick = random.Random(3)
+    letters = ["ab", "É", "straße", "×", "ª", "жук", "e\u0301", "\u00ad", "ქარ", "かな", "“", "12", *map(chr, range(0xC0, 0x500, 7))]
+    marks = ["", ",", "'s", "'S", "'ll", ".\nAb", "3", "\t", "\xa0", "\x1c", "\u2003", "\u3000", "\x85", " ", "  ", " \n ", "\n\n"]
+    words = [pick.choice(letters) + pick.choice(letters) + pick.choice(marks) for _ in range(9000)]
+    texts = [pick.choice(["", " "]).join(words[i : i + 9]) for i in range(0, 3000, 9)]
+    texts += [" ".join(words[i : i + 50]) + pick.choice(marks) for i in range(3000, 9000, 50)] + ODD + ["", None]
+    want = [c.ids for c in reference(name).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    for start, stop in [(0, 200), (100, len(texts)), (0, len(texts)), (5, 5), (len(texts) - 2, len(texts))]:
+        assert encoder.encode(pa.array(texts)[start:stop]).to_pylist() == want[start:stop]
+    assert len(encoder.pieces) == len(encoder.ids) == len(encoder.met_again)
+
+
+def test_words_are_known_again_whatever_follows_them(monkeypatch):
+    encoder = ColumnEncoder(tokenizer_file("byte_bpe_50k.json"))
+    encoder.encode(pa.array(["so zyxwvut éàçñ, жук."]))
+    seen = []
+    monkeypatch.setattr(encoder.encoder, "encode_whole", lambda texts, old=encoder.encoder.encode_whole: seen.extend(texts) or old(texts))
+    encoder.encode(pa.array(["so, zyxwvut. éàçñ жук, zyxwvut"]))
+    assert seen == []
+
+
 def test_digests_and_decoding(spark):
     rows = [(i, t, 0) for i, t in enumerate(ODD)] + [(0, "", 0), (None, "no id", 0)]
     docs = spark.createDataFrame(rows, SCHEMA)

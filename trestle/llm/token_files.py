@@ -130,12 +130,15 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = shared_encoder(shared.value), np.array([end_id], "<u4").tobytes()
+        # Workers are reused; what tasks of other operators took goes back first.
+        pa.default_memory_pool().release_unused()
+        encoder, end = shared_encoder(shared.value), np.array([end_id], np.uint32)
         partition, number, before, held, doc_ids, size = TaskContext.get().partitionId(), 0, 0, [], [], 0
 
         def segment() -> pa.RecordBatch:
-            lengths = [len(ids) // 4 for ids in held]
-            row = [partition, number, before, sum(lengths), list(doc_ids), lengths, pack(np.frombuffer(b"".join(held), "<u4"))]
+            lengths = [len(ids) + 1 for ids in held]
+            values = np.concatenate([part for ids in held for part in (ids, end)])
+            row = [partition, number, before, sum(lengths), list(doc_ids), lengths, pack(values)]
             kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
             names = [field.split()[0] for field in SEGMENT.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names)
@@ -143,11 +146,12 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
         for batch in batches:
             for run in runs_of_texts(batch.column(1)):
                 part = batch.slice(run.start, run.stop - run.start)
-                coded = encoder.encode([t or "" for t in part.column(1).to_pylist()])
-                for doc_id, ids in zip(part.column(0).to_pylist(), coded, strict=True):
+                coded = encoder.encode(part.column(1))
+                every, ends = coded.values.to_numpy(), coded.offsets.to_numpy()[1:-1]
+                for doc_id, ids in zip(part.column(0).to_pylist(), np.split(every, ends), strict=True):
                     doc_ids.append(doc_id)
-                    held.append(ids + end)
-                    size += len(held[-1]) // 4
+                    held.append(ids)
+                    size += len(ids) + 1
                     if size >= SEGMENT_VALUES:
                         yield segment()
                         number, before, held, doc_ids, size = number + 1, before + size, [], [], 0
